@@ -12,6 +12,7 @@ from fieldsurvey.functions.columns import (
     mean_of,
     order_position,
     percent,
+    pick,
     queued,
     weekday_name,
     whole_round,
@@ -30,6 +31,7 @@ __all__ = [
     "mean_of",
     "order_position",
     "percent",
+    "pick",
     "queued",
     "sequential_number",
     "weekday_name",

@@ -30,10 +30,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def pick(values: Sequence[str], position: Column) -> Column:
+    """The value at a 1-based position of a fixed list; NULL for NULL or out of range.
+
+    ``get`` with a 0-based index is used because ``element_at`` over a literal
+    array returns the last element for a NULL position.
+    """
+    return F.get(F.array(*[F.lit(v) for v in values]), position - 1)
+
+
 def weekday_name(ts: Column | str) -> Column:
     """English full day name of the timestamp's calendar date."""
-    names = F.array(*[F.lit(n) for n in DAY_NAMES_FROM_SUNDAY])
-    return F.element_at(names, F.dayofweek(_c(ts)))
+    return pick(DAY_NAMES_FROM_SUNDAY, F.dayofweek(_c(ts)))
 
 
 def hour_label(ts: Column | str) -> Column:
@@ -44,11 +52,10 @@ def hour_label(ts: Column | str) -> Column:
 def date_label(ts: Column | str) -> Column:
     """A label such as ``6 January 2022``."""
     ts = _c(ts)
-    months = F.array(*[F.lit(m) for m in MONTH_NAMES])
     return F.concat_ws(
         " ",
         F.dayofmonth(ts).cast("string"),
-        F.element_at(months, F.month(ts)),
+        pick(MONTH_NAMES, F.month(ts)),
         F.lpad(F.year(ts).cast("string"), 4, "0"),
     )
 

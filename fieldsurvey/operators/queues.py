@@ -14,6 +14,7 @@ from fieldsurvey.functions import (
     hour_label,
     mean_of,
     order_position,
+    pick,
     queued,
     weekday_name,
     whole_round,
@@ -275,16 +276,13 @@ def shared_tap_queue_profile(visits: DataFrame, src: DataFrame) -> DataFrame:
     per_day = tap_visits.groupBy("source_id", F.dayofweek("time_of_record").alias("_dow")).agg(
         F.count(F.lit(1)).alias("_visits"), F.sum(q).alias("_sum"), F.count(q).alias("_n")
     )
-    day_position = order_position(
-        F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES_FROM_SUNDAY]), F.col("_dow")),
-        DAY_NAMES_FROM_MONDAY,
-    )
+    day = pick(DAY_NAMES_FROM_SUNDAY, F.col("_dow"))
     candidate = F.when(
         F.col("_n") > 0,
         F.struct(
             mean_of(F.col("_sum"), F.col("_n")).alias("mean"),
-            (-day_position).alias("earlier"),
-            F.col("_dow").alias("dow"),
+            (-order_position(day, DAY_NAMES_FROM_MONDAY)).alias("earlier"),
+            day.alias("day"),
         ),
     )
     per_source = per_day.groupBy("source_id").agg(
@@ -296,9 +294,7 @@ def shared_tap_queue_profile(visits: DataFrame, src: DataFrame) -> DataFrame:
         "source_id",
         F.col("n_visits").cast("bigint"),
         "avg_queue",
-        F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES_FROM_SUNDAY]), F.col("_best.dow")).alias(
-            "busiest_day"
-        ),
+        F.when(F.col("_best").isNotNull(), F.col("_best.day")).alias("busiest_day"),
     )
 
 
