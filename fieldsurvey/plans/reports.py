@@ -14,6 +14,10 @@ from fieldsurvey.operators import access, approx, audit, cleaning, locations, pl
 from fieldsurvey.plans import jobs
 from fieldsurvey.session import join_path, new_work_folder
 from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, table_inventory as inventory
+from fieldsurvey.sources.schemas import PROJECT_UPDATES, VISITS, WATER_QUALITY
+from fieldsurvey.streaming import updates as update_stream
+from fieldsurvey.streaming import visits as visit_stream
+from fieldsurvey.streaming.common import latest_rows, read_stream, run, start_append, start_changelog, table_glob
 
 # Mail domain of the staff addresses.
 EMAIL_DOMAIN = "water.example.org"
@@ -378,3 +382,77 @@ def approx_distinct_sources_per_surveyor(spark: SparkSession, folder: str) -> Da
 
 def approx_queue_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_queue_quantiles_by_hour(*_t(spark, folder, "visits"))
+
+
+# Streams: each reads its table as a stream of arriving files, runs until the
+# available input is consumed, and returns the resulting table.
+
+
+def _stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+    return read_stream(spark, table_glob(folder, table), schema)
+
+
+def visits_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "visits_stream_ingest")
+    target = join_path(work, "visits")
+    rows = visit_stream.distinct_visits(_stream(spark, folder, "visits", VISITS))
+    run(start_append(rows, target, join_path(work, "_checkpoint")))
+    return spark.read.schema(VISITS).parquet(target)
+
+
+def _changelog_table(spark, updates, label, keys, values):
+    work = new_work_folder(spark, label)
+    log = join_path(work, "changelog")
+    run(start_changelog(updates, log, join_path(work, "_checkpoint")))
+    return latest_rows(spark, log, keys, values)
+
+
+def queue_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
+    updates = visit_stream.hourly_queue_updates(_stream(spark, folder, "visits", VISITS))
+    latest = _changelog_table(
+        spark, updates, "queue_by_hour_stream", ["hour_of_day"], ["n_queues", "queue_total"]
+    )
+    return visit_stream.hourly_queue_table(latest)
+
+
+def daily_queue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    updates = visit_stream.daily_queue_updates(_stream(spark, folder, "visits", VISITS))
+    latest = _changelog_table(
+        spark, updates, "daily_queue_stream", ["visit_date"], ["n_visits", "n_queued", "queue_total"]
+    )
+    return visit_stream.daily_queue_table(latest)
+
+
+def surveyor_daily_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
+    updates = visit_stream.surveyor_daily_updates(_stream(spark, folder, "visits", VISITS))
+    return _changelog_table(
+        spark,
+        updates,
+        "surveyor_daily_activity_stream",
+        ["assigned_employee_id", "visit_date"],
+        ["n_visits", "total_queue"],
+    )
+
+
+def scores_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "scores_stream_enrich")
+    (visits,) = _t(spark, folder, "visits")
+    scores = visit_stream.distinct_scores(_stream(spark, folder, "water_quality", WATER_QUALITY))
+    enriched = join_path(work, "enriched_scores")
+    run(start_append(visit_stream.enrich_scores(scores, visits), enriched, join_path(work, "_checkpoint_enriched")))
+    run(
+        start_append(
+            visit_stream.orphan_scores(scores, visits),
+            join_path(work, "quarantine"),
+            join_path(work, "_checkpoint_quarantine"),
+        )
+    )
+    return spark.read.parquet(enriched)
+
+
+def project_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "project_updates_stream")
+    (src,) = _t(spark, folder, "water_source")
+    arriving = _stream(spark, folder, "project_updates", PROJECT_UPDATES)
+    run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint")))
+    return update_stream.project_status(spark, work)
