@@ -183,3 +183,29 @@ def apply_project_updates_job(
         planning.merge_project_updates(projects, latest), join_path(target_folder, "project_progress")
     )
     return UpdateOutputs(latest, rejected, merged)
+
+
+def _quarantine_condition_sql(table: str) -> str:
+    conds = []
+    if table == "visits":
+        conds.append("time_in_queue < 0")
+    if table == "water_quality":
+        conds.append("(subjective_quality_score IS NOT NULL AND "
+                     "(subjective_quality_score < 1 OR subjective_quality_score > 10))")
+    for column, ref_table, ref_column, _ in _REFERENCE_RULES.get(table, []):
+        conds.append(
+            f"({column} IS NOT NULL AND {column} NOT IN "
+            f"(SELECT {ref_column} FROM {ref_table} WHERE {ref_column} IS NOT NULL))"
+        )
+    return " OR ".join(conds) if conds else "FALSE"
+
+
+INGEST_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates_dropped, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {_quarantine_condition_sql(t)}) "
+    f"AS rows_quarantined, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE NOT ({_quarantine_condition_sql(t)}) "
+    f"OR ({_quarantine_condition_sql(t)}) IS NULL) AS rows_written"
+    for t in SURVEY_SCHEMAS
+)
