@@ -51,10 +51,22 @@ def scan_table(
     """
     if schema is None:
         return spark.read.parquet(path)
-    check_schema(spark.read.parquet(path).schema, schema, name or path)
+    check_schema(_stored_schema(spark, path), schema, name or path)
     return spark.read.schema(schema).parquet(path)
 
 
+_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    # Stored tables are immutable (a new version is written to a new path), so
+    # one footer read per path and application is enough.
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
