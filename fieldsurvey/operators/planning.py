@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import SOURCE_TYPES, folded, mean_of, percent, queued, sequential_number, whole_round
@@ -647,3 +647,67 @@ PROVINCE_ACCESS_SUMMARY_SQL = (
     + _FIRST_VISIT_SITES_SQL
     + " WHERE v.visit_count = 1 AND l.province_name IS NOT NULL GROUP BY 1"
 )
+
+
+def river_reliance_by_province(visits: DataFrame, loc: DataFrame, src: DataFrame) -> DataFrame:
+    """Per province, river sources and the people relying on them among first
+    visits, ranked: where to send water trucks and well-drilling crews first."""
+    rows = first_visit_sites(visits, loc, src).where(F.col("province_name").isNotNull())
+    river = folded("type_of_water_source") == "river"
+    people = F.col("number_of_people_served")
+    agg = rows.groupBy("province_name").agg(
+        F.count(F.when(river, 1)).alias("n_river_sources"),
+        F.coalesce(F.sum(F.when(river, people)), F.lit(0)).cast("bigint").alias("people_on_rivers"),
+        F.sum(people).alias("_people"),
+    )
+    by_people = Window.orderBy(F.col("people_on_rivers").desc())
+    return agg.select(
+        "province_name",
+        "n_river_sources",
+        "people_on_rivers",
+        percent(F.col("people_on_rivers"), F.col("_people")).alias("pct_people_on_rivers"),
+        F.rank().over(by_people).cast("int").alias("river_rank"),
+    )
+
+
+RIVER_RELIANCE_BY_PROVINCE_SQL = (
+    "WITH a AS (SELECT l.province_name, "
+    "count(CASE WHEN lower(trim(ws.type_of_water_source, ' ')) = 'river' THEN 1 END) AS n_river_sources, "
+    "CAST(coalesce(sum(CASE WHEN lower(trim(ws.type_of_water_source, ' ')) = 'river' "
+    "THEN ws.number_of_people_served END), 0) AS BIGINT) AS people_on_rivers, "
+    "sum(ws.number_of_people_served) AS people "
+    + _FIRST_VISIT_SITES_SQL
+    + " WHERE v.visit_count = 1 AND l.province_name IS NOT NULL GROUP BY 1) "
+    "SELECT province_name, n_river_sources, people_on_rivers, "
+    "100 * people_on_rivers / NULLIF(people, 0) AS pct_people_on_rivers, "
+    "CAST(rank() OVER (ORDER BY people_on_rivers DESC) AS INTEGER) AS river_rank FROM a"
+)
+
+
+def shared_tap_crowding_by_town(visits: DataFrame, loc: DataFrame, src: DataFrame) -> DataFrame:
+    """Per town, first-visited shared taps, the people on them, people per tap
+    and the mean queue: towns where many people share few taps."""
+    rows = first_visit_sites(visits, loc, src).where(
+        (folded("type_of_water_source") == "shared_tap")
+        & F.col("province_name").isNotNull()
+        & F.col("town_name").isNotNull()
+    )
+    people = F.col("number_of_people_served")
+    q = queued()
+    return rows.groupBy("province_name", "town_name").agg(
+        F.count(F.lit(1)).alias("n_shared_taps"),
+        F.coalesce(F.sum(people), F.lit(0)).cast("bigint").alias("people_on_shared_taps"),
+        mean_of(F.sum(people), F.count(people)).alias("avg_people_per_tap"),
+        mean_of(F.sum(q), F.count(q)).alias("avg_queue"),
+    )
+
+
+SHARED_TAP_CROWDING_BY_TOWN_SQL = (
+    "SELECT l.province_name, l.town_name, count(*) AS n_shared_taps, "
+    "CAST(coalesce(sum(ws.number_of_people_served), 0) AS BIGINT) AS people_on_shared_taps, "
+    "sum(ws.number_of_people_served) / NULLIF(count(ws.number_of_people_served), 0) AS avg_people_per_tap, "
+    "sum(NULLIF(v.time_in_queue, 0)) / NULLIF(count(NULLIF(v.time_in_queue, 0)), 0) AS avg_queue "
+    + _FIRST_VISIT_SITES_SQL
+    + " WHERE v.visit_count = 1 AND lower(trim(ws.type_of_water_source, ' ')) = 'shared_tap' "
+    "AND l.province_name IS NOT NULL AND l.town_name IS NOT NULL GROUP BY 1, 2"
+)

@@ -456,3 +456,11 @@ def project_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     arriving = _stream(spark, folder, "project_updates", PROJECT_UPDATES)
     run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint")))
     return update_stream.project_status(spark, work)
+
+
+def river_reliance_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.river_reliance_by_province(*_t(spark, folder, "visits", "locations", "water_source"))
+
+
+def shared_tap_crowding_by_town(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.shared_tap_crowding_by_town(*_t(spark, folder, "visits", "locations", "water_source"))

@@ -89,6 +89,8 @@ CASES = {
     "surveyor_daily_activity_stream": visit_stream.SURVEYOR_DAILY_TABLE_SQL,
     "scores_stream_enrich": visit_stream.ENRICHED_SCORES_SQL,
     "project_updates_stream": planning.APPLY_PROJECT_UPDATES_SQL,
+    "river_reliance_by_province": planning.RIVER_RELIANCE_BY_PROVINCE_SQL,
+    "shared_tap_crowding_by_town": planning.SHARED_TAP_CROWDING_BY_TOWN_SQL,
 }
 
 DATA_SETS = ["sf0.01", "odd"]
