@@ -59,6 +59,10 @@ COMBINED_ANALYSIS_SQL = (
 def source_share(combined: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole-number percentage of people on each of the five source types per group.
 
+    ``combined`` needs ``source_type``, ``number_of_people_served`` and the
+    group keys: ``share_rows`` (first visits with site and source) or
+    ``combined_analysis``.
+
     One aggregate computes the five type sums and the total together, so the
     total is never joined back. Types are compared trimmed and ignoring case;
     the total includes every type; NULL group keys drop out.
@@ -83,6 +87,17 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def share_rows(visits: DataFrame, loc: DataFrame, src: DataFrame) -> DataFrame:
+    """First visits with the place and source columns the share reports need.
+
+    Well tests are not joined: they do not change the shares, and a repeated
+    test row would otherwise multiply its source's people.
+    """
+    return first_visit_sites(visits, loc, src).select(
+        F.col("type_of_water_source").alias("source_type"), "town_name", "province_name", "number_of_people_served"
+    )
+
+
 def province_source_share(combined: DataFrame) -> DataFrame:
     """Per province, the percentage of people served by each source type."""
     return source_share(combined, ["province_name"])
@@ -101,9 +116,11 @@ def _source_share_sql(keys: str) -> str:
         for t in SOURCE_TYPES
     )
     where = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
-    return (
-        f"WITH c AS ({COMBINED_ANALYSIS_SQL}) SELECT {keys}, {cells} FROM c WHERE {where} GROUP BY {keys}"
+    rows = (
+        "SELECT ws.type_of_water_source AS source_type, l.town_name, l.province_name, "
+        "ws.number_of_people_served " + _FIRST_VISIT_SITES_SQL + " WHERE v.visit_count = 1"
     )
+    return f"WITH c AS ({rows}) SELECT {keys}, {cells} FROM c WHERE {where} GROUP BY {keys}"
 
 
 PROVINCE_SOURCE_SHARE_SQL = _source_share_sql("province_name")

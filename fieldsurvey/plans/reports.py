@@ -290,21 +290,20 @@ def combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return named_view(planning.combined_analysis(visits, poll, loc, src), "combined_analysis_table")
 
 
-def _combined(spark: SparkSession, folder: str) -> DataFrame:
-    visits, poll, loc, src = _t(spark, folder, "visits", "well_pollution", "locations", "water_source")
-    return planning.combined_analysis(visits, poll, loc, src)
+def _share_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.share_rows(*_t(spark, folder, "visits", "locations", "water_source"))
 
 
 def province_source_share(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.province_source_share(_combined(spark, folder))
+    return planning.province_source_share(_share_rows(spark, folder))
 
 
 def town_source_share(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.town_source_share(_combined(spark, folder))
+    return planning.town_source_share(_share_rows(spark, folder))
 
 
 def broken_tap_share(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.broken_tap_share(planning.town_source_share(_combined(spark, folder)))
+    return planning.broken_tap_share(planning.town_source_share(_share_rows(spark, folder)))
 
 
 def source_site_details(spark: SparkSession, folder: str) -> DataFrame:
