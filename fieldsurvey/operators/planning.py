@@ -449,6 +449,10 @@ def classify_updates(updates: DataFrame, src: DataFrame) -> DataFrame:
     )
 
 
+# The columns that make two updates the same update (a re-sent update differs only in update_id).
+UPDATE_CONTENT = ["source_id", "improvement", "source_status", "date_of_completion", "comments", "updated_at"]
+
+
 def latest_valid_updates(classified: DataFrame) -> DataFrame:
     """Each source's latest valid update and its number of distinct valid updates.
 
@@ -458,8 +462,7 @@ def latest_valid_updates(classified: DataFrame) -> DataFrame:
     updates is reduced by map-side partial aggregation.
     """
     valid = classified.where(F.col("reject_reason").isNull())
-    content = ["source_id", "improvement", "source_status", "date_of_completion", "comments", "updated_at"]
-    collapsed = valid.groupBy(*content).agg(
+    collapsed = valid.groupBy(*UPDATE_CONTENT).agg(
         F.max("update_id").alias("update_id"), F.first("canonical_status").alias("canonical_status")
     )
     latest = collapsed.groupBy("source_id").agg(

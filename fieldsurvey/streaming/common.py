@@ -79,9 +79,10 @@ def latest_rows(spark: SparkSession, log_path: str, keys: Sequence[str], values:
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run(query: StreamingQuery) -> None:
-    """Wait for an available-now query to finish; re-raise its failure."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+def run(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for available-now queries to finish; re-raise the first failure."""
+    for query in [queries] if isinstance(queries, StreamingQuery) else queries:
+        query.awaitTermination()
+        error = query.exception()
+        if error is not None:
+            raise error

@@ -1,67 +1,77 @@
 """Applying repair teams' status updates as they arrive.
 
-Each micro-batch is classified (invalid updates go to a quarantine log with
-the reason), appended to the update history, and merged into the project
-status table by recomputing the latest valid update of every source the
-batch touched. The status table is stored as a change log keyed by
-``source_id``; a replayed batch writes identical rows again, and update ids
-are unique, so nothing is applied twice.
+Three streaming queries share the update feed:
+
+* the latest valid update per source: a streaming max over
+  (updated_at, update_id, fields), whose state is one row per source;
+* the number of distinct valid updates per source: a streaming
+  de-duplication on the update's content (state spread by content, so a
+  source with very many updates is not held by one task) followed by a count;
+* the rejected updates with their reason, appended by the exactly-once file
+  sink.
+
+The two aggregates go to change logs keyed by ``source_id``; the project
+status table is their latest rows joined on ``source_id``. The max over all
+copies of a re-sent update equals the max over collapsed updates (a collapsed
+update keeps its greatest ``update_id``), so arrival order, batch sizes and
+restarts do not change the result.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldsurvey.operators.planning import classify_updates, latest_valid_updates
+from fieldsurvey.operators.planning import UPDATE_CONTENT, classify_updates
 from fieldsurvey.session import join_path
-from fieldsurvey.streaming.common import latest_rows
+from fieldsurvey.streaming.common import latest_rows, start_append, start_changelog
 
-STATUS_COLUMNS = ["improvement", "source_status", "date_of_completion", "comments", "updated_at", "n_updates"]
+STATUS_FIELDS = ["improvement", "source_status", "date_of_completion", "comments", "updated_at"]
 
 
 def start_project_updates_stream(
-    updates: DataFrame, src: DataFrame, target_folder: str, checkpoint_path: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the merge of arriving updates into ``<target>/project_status``.
-
-    ``<target>/history`` keeps every classified update and
-    ``<target>/rejected`` the invalid ones with ``reject_reason``.
-    """
-    history_path = join_path(target_folder, "history")
-    rejected_path = join_path(target_folder, "rejected")
-    status_path = join_path(target_folder, "project_status")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = classify_updates(batch, src).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        classified.write.mode("append").parquet(history_path)
-        classified.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(rejected_path)
-        touched = classified.where(F.col("reject_reason").isNull()).select("source_id").distinct()
-        history = (
-            spark.read.parquet(history_path)
-            .join(touched, "source_id", "left_semi")
-            .dropDuplicates(["update_id"])
-            .drop("batch_id")
-        )
-        latest_valid_updates(history).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append"
-        ).parquet(status_path)
-        classified.unpersist()
-
-    writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    updates: DataFrame, src: DataFrame, target_folder: str, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start the three queries writing below ``target_folder``."""
+    classified = classify_updates(updates, src)
+    valid = classified.where(F.col("reject_reason").isNull())
+    latest = valid.groupBy("source_id").agg(
+        F.max(
+            F.struct(
+                "updated_at",
+                "update_id",
+                "improvement",
+                F.col("canonical_status").alias("source_status"),
+                "date_of_completion",
+                "comments",
+            )
+        ).alias("latest")
+    )
+    counts = valid.dropDuplicates(UPDATE_CONTENT).groupBy("source_id").agg(F.count(F.lit(1)).alias("n_updates"))
+    rejected = classified.where(F.col("reject_reason").isNotNull()).drop("canonical_status")
+    return [
+        start_changelog(
+            latest, join_path(target_folder, "latest_log"), join_path(checkpoint_root, "latest"), available_now
+        ),
+        start_changelog(
+            counts, join_path(target_folder, "count_log"), join_path(checkpoint_root, "count"), available_now
+        ),
+        start_append(
+            rejected, join_path(target_folder, "rejected"), join_path(checkpoint_root, "rejected"), available_now
+        ),
+    ]
 
 
 def project_status(spark: SparkSession, target_folder: str) -> DataFrame:
-    """The current status table: each source's latest merged row."""
-    return latest_rows(spark, join_path(target_folder, "project_status"), ["source_id"], STATUS_COLUMNS)
+    """The current status table: per source, its latest valid update and update count."""
+    latest = latest_rows(spark, join_path(target_folder, "latest_log"), ["source_id"], ["latest"])
+    counts = latest_rows(spark, join_path(target_folder, "count_log"), ["source_id"], ["n_updates"])
+    return latest.join(counts, "source_id").select(
+        "source_id", *[F.col(f"latest.{c}").alias(c) for c in STATUS_FIELDS], "n_updates"
+    )
 
 
 def rejected_updates(spark: SparkSession, target_folder: str) -> DataFrame:
-    """Invalid updates with their reason, each update once."""
-    return spark.read.parquet(join_path(target_folder, "rejected")).dropDuplicates(["update_id"]).drop("batch_id")
+    """Invalid updates with their reason."""
+    return spark.read.parquet(join_path(target_folder, "rejected"))

@@ -116,4 +116,4 @@ def test_project_updates_stream_equals_batch(spark, folder):
     assert rows_of(got) == rows_of(planning.apply_project_updates(updates, src))
     rejected = update_stream.rejected_updates(spark, out)
     want_rejected = planning.classify_updates(updates, src).where(F.col("reject_reason").isNotNull())
-    assert rejected.count() == want_rejected.count()
+    assert rows_of(rejected.drop("canonical_status")) == rows_of(want_rejected.drop("canonical_status"))
