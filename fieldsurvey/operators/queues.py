@@ -185,9 +185,7 @@ def visits_per_weekday_ordered(visits: DataFrame) -> DataFrame:
     per_day = visits.groupBy(weekday_name("time_of_record").alias("day_of_week")).agg(
         F.count(F.lit(1)).alias("n_visits")
     )
-    return per_day.withColumn(
-        "sort_position", order_position("day_of_week", DAY_NAMES_FROM_MONDAY)
-    ).orderBy("sort_position")
+    return order_by_list(per_day, "day_of_week", DAY_NAMES_FROM_MONDAY)
 
 
 VISITS_PER_WEEKDAY_ORDERED_SQL = """
@@ -212,10 +210,24 @@ SELECT assigned_employee_id, count(*) AS number_of_visits FROM visits GROUP BY a
 """
 
 
-def employee_visit_top_k(visits: DataFrame, k: int = 3) -> DataFrame:
-    """Visit counts of the ``k`` lowest surveyor ids (NULL sorts lowest)."""
+def employee_visit_top_k(visits: DataFrame, k: int = 3, by: str = "id") -> DataFrame:
+    """Visit counts of the ``k`` lowest surveyor ids (NULL sorts lowest), or
+    with ``by="visits"`` of the ``k`` busiest ids (ties by id). A distributed
+    top-k over the per-id counts."""
     counts = visits.groupBy("assigned_employee_id").agg(F.count(F.lit(1)).alias("number_of_visits"))
-    return counts.orderBy(F.col("assigned_employee_id").asc_nulls_first()).limit(k)
+    if by == "id":
+        order = [F.col("assigned_employee_id").asc_nulls_first()]
+    elif by == "visits":
+        order = [F.col("number_of_visits").desc(), F.col("assigned_employee_id").asc_nulls_first()]
+    else:
+        raise ValueError("by must be 'id' or 'visits'")
+    return counts.orderBy(*order).limit(k)
+
+
+def order_by_list(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """``df`` sorted by the position of ``column`` in ``values``, returned as
+    ``sort_position`` (values outside the list and NULL get 0 and come first)."""
+    return df.withColumn("sort_position", order_position(column, values)).orderBy("sort_position")
 
 
 EMPLOYEE_VISIT_TOP_K_SQL = """

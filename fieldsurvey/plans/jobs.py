@@ -8,6 +8,7 @@ from storage, which also cuts the lineage of later steps.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,9 @@ def check_rows(table: str, distinct_rows: DataFrame, raw: dict[str, DataFrame])
     )
 
 
-def ingest_survey_tables(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
+def ingest_survey_tables(
+    spark: SparkSession, source_folder: str, target_folder: str, parallel_tables: int = 4
+) -> DataFrame:
     """Load the nine raw tables with their declared schemas, drop exact repeats,
     quarantine rows breaking references or value ranges, and write
     ``<target>/clean/<table>`` and ``<target>/quarantine/<table>``.
@@ -78,32 +81,36 @@ def ingest_survey_tables(spark: SparkSession, source_folder: str, target_folder:
     rows_quarantined and rows_written per table.
     """
     raw = {name: read_table(spark, source_folder, name) for name in SURVEY_SCHEMAS}
-    reports = []
-    for name, table in raw.items():
+
+    def process(name: str) -> DataFrame:
+        table = raw[name]
         checked = check_rows(name, table.dropDuplicates(), raw).persist(StorageLevel.MEMORY_AND_DISK)
-        clean = write_table(
-            checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"),
-            join_path(target_folder, "clean", name),
-        )
-        quarantined = write_table(
-            checked.where(F.col("quarantine_reason").isNotNull()), join_path(target_folder, "quarantine", name)
-        )
-        checked.unpersist()
-        reports.append((name, table, clean, quarantined))
-    rows = []
-    for name, table, clean, quarantined in reports:
+        try:
+            clean = write_table(
+                checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"),
+                join_path(target_folder, "clean", name),
+            )
+            quarantined = write_table(
+                checked.where(F.col("quarantine_reason").isNotNull()),
+                join_path(target_folder, "quarantine", name),
+            )
+        finally:
+            checked.unpersist()
         # Each count is a scalar subquery: three one-row aggregates, no join.
         written = clean.agg(F.count(F.lit(1))).scalar()
         held = quarantined.agg(F.count(F.lit(1))).scalar()
-        rows.append(
-            table.agg(F.count(F.lit(1)).alias("rows_read")).select(
-                F.lit(name).alias("table_name"),
-                "rows_read",
-                (F.col("rows_read") - written - held).alias("duplicates_dropped"),
-                held.alias("rows_quarantined"),
-                written.alias("rows_written"),
-            )
+        return table.agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(name).alias("table_name"),
+            "rows_read",
+            (F.col("rows_read") - written - held).alias("duplicates_dropped"),
+            held.alias("rows_quarantined"),
+            written.alias("rows_written"),
         )
+
+    # The tables are independent, so their jobs are submitted concurrently;
+    # small tables then no longer wait for the large ones.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        rows = list(pool.map(process, raw))
     report = rows[0]
     for r in rows[1:]:
         report = report.unionByName(r)

@@ -258,3 +258,24 @@ def test_location_share_sums_to_100(spark):
         S.LOCATIONS,
     )
     assert abs(sum(r.pct for r in locations.location_type_share(loc).collect()) - 100) < 1e-9
+
+
+def test_top_k_by_id_or_by_visits(spark):
+    rows = [(i, "L", "S", TS(2024, 1, 1), 1, 0, e) for i, e in enumerate([None, 5, 5, 5, 2, 9, 9])]
+    v = visits_df(spark, rows)
+    assert [r.assigned_employee_id for r in queues.employee_visit_top_k(v, 3).collect()] == [None, 2, 5]
+    assert [r.assigned_employee_id for r in queues.employee_visit_top_k(v, 2, by="visits").collect()] == [5, 9]
+
+
+def test_order_by_list_puts_unlisted_first(spark):
+    df = spark.createDataFrame([("b",), ("x",), ("a",), (None,)], "c string")
+    out = queues.order_by_list(df, "c", ["a", "b"]).collect()
+    assert [r.sort_position for r in out] == [0, 0, 1, 2]
+    assert [r.c for r in out][2:] == ["a", "b"]
+
+
+def test_busiest_surveyors_keep_boundary_ties(spark):
+    rows = [(i, "L", "S", TS(2024, 1, 1), 1, 0, e) for i, e in enumerate([1, 1, 1, 2, 2, 3, 3, 4, None, None, None, None])]
+    emp = spark.createDataFrame([(1, "A B", None, None, "Field Surveyor", "T")], S.EMPLOYEE)
+    got = {(r.assigned_employee_id, r.employee_name, r.visit_rank) for r in queues.busiest_surveyors(visits_df(spark, rows), emp, 2).collect()}
+    assert got == {(1, "A B", 1), (2, None, 2), (3, None, 2)}
