@@ -434,9 +434,17 @@ def _canonical_status(status: Column) -> Column:
     return expr
 
 
-def classify_updates(updates: DataFrame, src: DataFrame) -> DataFrame:
-    """Updates with ``canonical_status`` and ``reject_reason`` (NULL when valid)."""
-    known = src.select("source_id").distinct().withColumn("_known", F.lit(True))
+def known_source_ids(src: DataFrame) -> DataFrame:
+    """The distinct source ids, the reference set that updates are checked against."""
+    return src.select("source_id").distinct()
+
+
+def classify_updates(updates: DataFrame, src: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Updates with ``canonical_status`` and ``reject_reason`` (NULL when valid).
+
+    ``known`` may pass a precomputed (for example cached) ``known_source_ids``.
+    """
+    known = (known if known is not None else known_source_ids(src)).withColumn("_known", F.lit(True))
     tagged = updates.join(known, "source_id", "left").withColumn(
         "canonical_status", _canonical_status(F.col("source_status"))
     )

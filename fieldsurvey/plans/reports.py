@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsurvey.operators import access, approx, audit, cleaning, locations, planning, queues, water_sources
@@ -435,17 +436,25 @@ def surveyor_daily_activity_stream(spark: SparkSession, folder: str) -> DataFram
 
 def scores_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "scores_stream_enrich")
-    (visits,) = _t(spark, folder, "visits")
-    scores = visit_stream.distinct_scores(_stream(spark, folder, "water_quality", WATER_QUALITY))
-    enriched = join_path(work, "enriched_scores")
-    run(start_append(visit_stream.enrich_scores(scores, visits), enriched, join_path(work, "_checkpoint_enriched")))
-    run(
-        start_append(
-            visit_stream.orphan_scores(scores, visits),
-            join_path(work, "quarantine"),
-            join_path(work, "_checkpoint_quarantine"),
+    # The static side is de-duplicated once and cached for every micro-batch.
+    visits = visit_stream.visit_keys(*_t(spark, folder, "visits")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = visit_stream.distinct_scores(_stream(spark, folder, "water_quality", WATER_QUALITY))
+        enriched = join_path(work, "enriched_scores")
+        run(
+            [
+                start_append(
+                    visit_stream.enrich_scores(scores, visits), enriched, join_path(work, "_checkpoint_enriched")
+                ),
+                start_append(
+                    visit_stream.orphan_scores(scores, visits),
+                    join_path(work, "quarantine"),
+                    join_path(work, "_checkpoint_quarantine"),
+                ),
+            ]
         )
-    )
+    finally:
+        visits.unpersist()
     return spark.read.parquet(enriched)
 
 
@@ -453,7 +462,11 @@ def project_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "project_updates_stream")
     (src,) = _t(spark, folder, "water_source")
     arriving = _stream(spark, folder, "project_updates", PROJECT_UPDATES)
-    run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint")))
+    known = planning.known_source_ids(src).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint"), known=known))
+    finally:
+        known.unpersist()
     return update_stream.project_status(spark, work)
 
 

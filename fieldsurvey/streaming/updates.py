@@ -31,10 +31,20 @@ STATUS_FIELDS = ["improvement", "source_status", "date_of_completion", "comments
 
 
 def start_project_updates_stream(
-    updates: DataFrame, src: DataFrame, target_folder: str, checkpoint_root: str, available_now: bool = True
+    updates: DataFrame,
+    src: DataFrame,
+    target_folder: str,
+    checkpoint_root: str,
+    available_now: bool = True,
+    known: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Start the three queries writing below ``target_folder``."""
-    classified = classify_updates(updates, src)
+    """Start the three queries writing below ``target_folder``.
+
+    Each micro-batch checks its updates against the known source ids; pass a
+    cached ``known_source_ids(src)`` as ``known`` so they are not recomputed
+    for every batch.
+    """
+    classified = classify_updates(updates, src, known)
     valid = classified.where(F.col("reject_reason").isNull())
     latest = valid.groupBy("source_id").agg(
         F.max(

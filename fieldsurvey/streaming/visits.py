@@ -100,19 +100,27 @@ def distinct_scores(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates()
 
 
-def enrich_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
-    """Scores joined to their visit (a stream-static inner join on ``record_id``)."""
-    v = visits.select("record_id", "source_id", "assigned_employee_id", "time_of_record").dropDuplicates(
+def visit_keys(visits: DataFrame) -> DataFrame:
+    """One row per record id with the visit columns a score is enriched with
+    (rows sharing a record id are copies)."""
+    return visits.select("record_id", "source_id", "assigned_employee_id", "time_of_record").dropDuplicates(
         ["record_id"]
     )
-    return scores.join(v, "record_id").select(
+
+
+def enrich_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
+    """Scores joined to their visit (a stream-static inner join on ``record_id``).
+
+    ``visits`` must hold one row per record id, such as ``visit_keys``.
+    """
+    return scores.join(visits, "record_id").select(
         "record_id", "subjective_quality_score", "visit_count", "source_id", "assigned_employee_id", "time_of_record"
     )
 
 
 def orphan_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
-    """Scores whose record has no visit, for the quarantine table."""
-    return scores.join(visits.select("record_id").distinct(), "record_id", "left_anti").withColumn(
+    """Scores whose record has no visit, for the quarantine table (``visits`` as in ``enrich_scores``)."""
+    return scores.join(visits.select("record_id"), "record_id", "left_anti").withColumn(
         "quarantine_reason", F.lit("unknown_record")
     )
 
