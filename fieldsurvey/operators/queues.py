@@ -332,3 +332,41 @@ FROM (SELECT source_id, count(*) AS n_visits,
       FROM v GROUP BY source_id) s
 LEFT JOIN b ON b.source_id = s.source_id AND b.rn = 1
 """
+
+
+def tanker_schedule_by_town(visits: DataFrame, loc: DataFrame, src: DataFrame) -> DataFrame:
+    """Per province, town, weekday and hour, visits to shared taps and their
+    mean non-zero queue: when and where extra water tankers help most.
+
+    Shared taps are sources with any row typed 'shared_tap' (a semi join, so
+    repeated source rows do not multiply visits); every visit counts, and
+    visits without a known site drop out.
+    """
+    taps = src.where(folded("type_of_water_source") == "shared_tap").select("source_id")
+    tap_visits = visits.join(taps, "source_id", "left_semi").join(
+        loc.select("location_id", "province_name", "town_name").dropDuplicates(["location_id"]), "location_id"
+    )
+    q = queued()
+    return (
+        tap_visits.where(F.col("province_name").isNotNull() & F.col("town_name").isNotNull())
+        .groupBy(
+            "province_name",
+            "town_name",
+            weekday_name("time_of_record").alias("day_of_week"),
+            hour_label("time_of_record").alias("hour_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_visits"), mean_of(F.sum(q), F.count(q)).alias("avg_queue"))
+    )
+
+
+TANKER_SCHEDULE_BY_TOWN_SQL = """
+WITH taps AS (
+  SELECT DISTINCT source_id FROM water_source WHERE lower(trim(type_of_water_source, ' ')) = 'shared_tap'
+), l AS (SELECT DISTINCT location_id, province_name, town_name FROM locations)
+SELECT l.province_name, l.town_name, dayname(v.time_of_record) AS day_of_week,
+       strftime(v.time_of_record, '%H:00') AS hour_of_day, count(*) AS n_visits,
+       sum(NULLIF(v.time_in_queue, 0)) / NULLIF(count(NULLIF(v.time_in_queue, 0)), 0) AS avg_queue
+FROM visits v JOIN l ON l.location_id = v.location_id
+WHERE v.source_id IN (SELECT source_id FROM taps) AND l.province_name IS NOT NULL AND l.town_name IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

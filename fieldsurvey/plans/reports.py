@@ -476,3 +476,7 @@ def river_reliance_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_tap_crowding_by_town(spark: SparkSession, folder: str) -> DataFrame:
     return planning.shared_tap_crowding_by_town(*_t(spark, folder, "visits", "locations", "water_source"))
+
+
+def tanker_schedule_by_town(spark: SparkSession, folder: str) -> DataFrame:
+    return queues.tanker_schedule_by_town(*_t(spark, folder, "visits", "locations", "water_source"))

@@ -91,6 +91,7 @@ CASES = {
     "project_updates_stream": planning.APPLY_PROJECT_UPDATES_SQL,
     "river_reliance_by_province": planning.RIVER_RELIANCE_BY_PROVINCE_SQL,
     "shared_tap_crowding_by_town": planning.SHARED_TAP_CROWDING_BY_TOWN_SQL,
+    "tanker_schedule_by_town": queues.TANKER_SCHEDULE_BY_TOWN_SQL,
 }
 
 DATA_SETS = ["sf0.01", "odd"]

@@ -1,5 +1,9 @@
 """Hand-written rows for the edge cases that the stored tables may not reach:
-NULLs, ties, boundaries and empty groups."""
+NULLs, ties, boundaries and empty groups.
+
+All names, phone numbers, addresses and resident statements below are made
+up for the tests.
+"""
 
 import datetime as dt
 
