@@ -65,18 +65,46 @@ FROM d
 """
 
 
+def _ordered_sum(values: F.Column) -> F.Column:
+    # Sum in ascending order, so the result does not depend on row order.
+    return F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, v: acc + v)
+
+
 def access_trend_slope(gwa: DataFrame) -> DataFrame:
-    """Least-squares slope of basic access against year, per country, in points per year."""
+    """Least-squares slope of basic access against year, per country, in points per year.
+
+    slope = (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2). The year sums are exact integers;
+    the two sums involving access values are taken in ascending order of the
+    summands so they are reproducible. After repeats are removed a country has
+    at most one row per year, so the per-country lists are bounded by the
+    number of years.
+    """
     rows = _distinct_measured(gwa)
-    return rows.groupBy("name").agg(
+    agg = rows.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.when(F.countDistinct("year") >= 2, F.regr_slope("wat_bas_r", "year")).alias("slope"),
+        F.sum(F.col("year").cast("bigint")).alias("_sx"),
+        F.sum(F.col("year").cast("bigint") * F.col("year")).alias("_sxx"),
+        _ordered_sum(F.collect_list("wat_bas_r")).alias("_sy"),
+        _ordered_sum(F.collect_list(F.col("year") * F.col("wat_bas_r"))).alias("_sxy"),
+        F.countDistinct("year").alias("_years"),
+    )
+    numerator = F.col("n_years") * F.col("_sxy") - F.col("_sx") * F.col("_sy")
+    denominator = (F.col("n_years") * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double")
+    return agg.select(
+        "name", "n_years", F.when(F.col("_years") >= 2, numerator / denominator).alias("slope")
     )
 
 
 ACCESS_TREND_SLOPE_SQL = """
-WITH d AS (SELECT DISTINCT * FROM global_water_access WHERE wat_bas_r IS NOT NULL)
-SELECT name, count(*) AS n_years,
-       CASE WHEN count(DISTINCT year) >= 2 THEN regr_slope(wat_bas_r, year) END AS slope
-FROM d GROUP BY name
+WITH d AS (SELECT DISTINCT * FROM global_water_access WHERE wat_bas_r IS NOT NULL),
+a AS (
+  SELECT name, count(*) AS n, sum(CAST(year AS BIGINT)) AS sx, sum(CAST(year AS BIGINT) * year) AS sxx,
+         list_reduce(list_sort(list(wat_bas_r)), lambda acc, v: acc + v, 0.0) AS sy,
+         list_reduce(list_sort(list(year * wat_bas_r)), lambda acc, v: acc + v, 0.0) AS sxy,
+         count(DISTINCT year) AS years
+  FROM d GROUP BY name
+)
+SELECT name, n AS n_years,
+       CASE WHEN years >= 2 THEN (n * sxy - sx * sy) / CAST(n * sxx - sx * sx AS DOUBLE) END AS slope
+FROM a
 """

@@ -283,3 +283,18 @@ def test_busiest_surveyors_keep_boundary_ties(spark):
     emp = spark.createDataFrame([(1, "A B", None, None, "Field Surveyor", "T")], S.EMPLOYEE)
     got = {(r.assigned_employee_id, r.employee_name, r.visit_rank) for r in queues.busiest_surveyors(visits_df(spark, rows), emp, 2).collect()}
     assert got == {(1, "A B", 1), (2, None, 2), (3, None, 2)}
+
+
+def test_trend_slope_matches_least_squares(spark):
+    import numpy as np
+
+    pts = [(2000, 1.0), (2001, 3.0), (2003, 7.5), (2010, 20.25)]
+    gwa = spark.createDataFrame(
+        [("C", y, 1.0, w) for y, w in pts] + [("C", 2000, 1.0, 1.0), ("D", 2005, 1.0, 4.0), ("E", 2006, 1.0, None)],
+        S.GLOBAL_WATER_ACCESS,
+    )
+    got = {r.name: (r.n_years, r.slope) for r in access.access_trend_slope(gwa).collect()}
+    want = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0]
+    assert got["C"][0] == 4 and abs(got["C"][1] - want) < 1e-9
+    assert got["D"] == (1, None)
+    assert "E" not in got
