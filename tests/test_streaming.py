@@ -117,3 +117,52 @@ def test_project_updates_stream_equals_batch(spark, folder):
     rejected = update_stream.rejected_updates(spark, out)
     want_rejected = planning.classify_updates(updates, src).where(F.col("reject_reason").isNotNull())
     assert rows_of(rejected.drop("canonical_status")) == rows_of(want_rejected.drop("canonical_status"))
+
+
+def test_surveyor_daily_and_score_enrichment_restart(spark, folder):
+    work = tempfile.mkdtemp(prefix="activity-stream-")
+    visits = read_table(spark, folder, "visits")
+    chunks = _chunks(visits, 4, "record_id")
+
+    def start_activity(path):
+        stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=1)
+        return start_changelog(
+            visit_stream.surveyor_daily_updates(stream), os.path.join(work, "activity"), os.path.join(work, "ck1")
+        )
+
+    _restarting_run(start_activity, os.path.join(work, "landing-a"), chunks)
+    got = latest_rows(
+        spark, os.path.join(work, "activity"), ["assigned_employee_id", "visit_date"], ["n_visits", "total_queue"]
+    )
+    d = visits.distinct().where(F.col("assigned_employee_id").isNotNull())
+    want = d.groupBy("assigned_employee_id", F.to_date("time_of_record").alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.coalesce(F.sum("time_in_queue"), F.lit(0)).alias("total_queue")
+    )
+    assert rows_of(got) == rows_of(want)
+
+    scores = read_table(spark, folder, "water_quality")
+    keys = visit_stream.visit_keys(visits)
+    enriched, orphans = os.path.join(work, "enriched"), os.path.join(work, "orphans")
+
+    def start_scores(path):
+        stream = visit_stream.distinct_scores(read_stream(spark, path, S.WATER_QUALITY, max_files_per_trigger=1))
+        return [
+            start_append(visit_stream.enrich_scores(stream, keys), enriched, os.path.join(work, "ck2")),
+            start_append(visit_stream.orphan_scores(stream, keys), orphans, os.path.join(work, "ck3")),
+        ]
+
+    _restarting_run(start_scores, os.path.join(work, "landing-s"), _chunks(scores, 4, "record_id"))
+    want_enriched = scores.distinct().join(keys, "record_id")
+    assert rows_of(spark.read.parquet(enriched)) == rows_of(want_enriched.select(*spark.read.parquet(enriched).columns))
+    assert spark.read.parquet(orphans).count() == scores.distinct().join(keys, "record_id", "left_anti").count()
+
+
+def test_replayed_batch_leaves_the_table_unchanged(spark):
+    work = tempfile.mkdtemp(prefix="changelog-")
+    log = os.path.join(work, "log")
+    first = spark.createDataFrame([("a", 1, 0), ("b", 2, 0)], "k string, v int, batch_id bigint")
+    second = spark.createDataFrame([("a", 5, 1)], "k string, v int, batch_id bigint")
+    for batch in (first, second, second):  # the second batch is replayed once
+        batch.write.mode("append").parquet(log)
+    got = {r.k: r.v for r in latest_rows(spark, log, ["k"], ["v"]).collect()}
+    assert got == {"a": 5, "b": 2}
