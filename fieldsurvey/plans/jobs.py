@@ -11,9 +11,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldsurvey.operators import cleaning, planning
 from fieldsurvey.session import join_path
@@ -26,8 +26,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Quarantine rules of the ingest: (table, rule name, kind, column, referenced table, referenced column).
-# Kind "ref" means the column must be NULL or present in the referenced table.
+# Reference rules of the ingest, per table: (column, referenced table,
+# referenced column, rule name). The column must be NULL or present there.
 _REFERENCE_RULES = {
     "visits": [
         ("location_id", "locations", "location_id", "unknown_location"),
@@ -40,7 +40,7 @@ _REFERENCE_RULES = {
 }
 
 
-def _range_rules(table: str) -> list[tuple[str, F.Column]]:
+def _range_rules(table: str) -> list[tuple[str, Column]]:
     if table == "visits":
         return [("negative_queue", F.col("time_in_queue") < 0)]
     if table == "water_quality":
