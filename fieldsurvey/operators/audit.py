@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import folded, mean_of
+from fieldsurvey.session import materialize
 from fieldsurvey.sources import named_view
 
 
@@ -164,10 +165,14 @@ def audit_suspect_evidence(
     """From audit to evidence: mismatched records, suspects above the mean,
     and the suspects' statements mentioning ``keyword``.
 
-    The mismatched records and the suspect list are published as temporary
-    views (``incorrect_records`` and ``suspect_list``) for follow-up SQL.
+    The mismatched records are computed once and stored (three branches read
+    them: the counts, their mean and the evidence), then published with the
+    suspect list as temporary views (``incorrect_records`` and
+    ``suspect_list``) for follow-up SQL.
     """
-    incorrect = named_view(incorrect_records(audit, visits, qual, emp), f"{view_prefix}incorrect_records")
+    incorrect = named_view(
+        materialize(incorrect_records(audit, visits, qual, emp)), f"{view_prefix}incorrect_records"
+    )
     suspects = named_view(suspect_list(mistakes_per_employee(incorrect)), f"{view_prefix}suspect_list")
     return (
         incorrect.where(F.col("statements").ilike(f"%{keyword}%"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldsurvey.operators import access, approx, audit, cleaning, locations, planning, queues, water_sources
 from fieldsurvey.plans import jobs
-from fieldsurvey.session import join_path, new_work_folder
+from fieldsurvey.session import join_path, materialize, new_work_folder
 from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, table_inventory as inventory
 from fieldsurvey.sources.schemas import PROJECT_UPDATES, VISITS, WATER_QUALITY
 from fieldsurvey.streaming import updates as update_stream
@@ -283,13 +283,13 @@ def mistakes_per_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspect_list(spark: SparkSession, folder: str) -> DataFrame:
     """Surveyors with more mismatches than the average."""
-    incorrect = audit.incorrect_records(*_audit_inputs(spark, folder))
-    return audit.suspect_list(audit.mistakes_per_employee(incorrect))
+    mistakes = materialize(audit.mistakes_per_employee(audit.incorrect_records(*_audit_inputs(spark, folder))))
+    return audit.suspect_list(mistakes)
 
 
 def suspect_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Residents' statements mentioning cash about suspect surveyors."""
-    incorrect = audit.incorrect_records(*_audit_inputs(spark, folder))
+    incorrect = materialize(audit.incorrect_records(*_audit_inputs(spark, folder)))
     return audit.suspect_statements(incorrect, audit.suspect_list(audit.mistakes_per_employee(incorrect)))
 
 

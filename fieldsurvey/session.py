@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fieldsurvey") -> SparkSession:
@@ -61,3 +61,14 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under ``spark.checkpoint.dir``.
+
+    Use it for an intermediate that several branches of a plan read: they then
+    scan the stored rows instead of recomputing the joins that produced them,
+    and a lost executor does not send the work back to the source tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
