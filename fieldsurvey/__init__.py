@@ -6,7 +6,7 @@ subject:
 * ``fieldsurvey.sources``    declared schemas, table loading, previews, snapshots
 * ``fieldsurvey.functions``  shared column expressions (weekday, hour label, shares)
 * ``fieldsurvey.operators``  the analyses: cleaning, sources, sites, queues, audit,
-  country access, planning and approximate profiles
+  country access, shares by place (planning), repairs and approximate profiles
 * ``fieldsurvey.plans``      end-to-end jobs that write tables (ingest, repairs,
   backlog, project updates)
 * ``fieldsurvey.streaming``  Structured Streaming versions of the ingest and the

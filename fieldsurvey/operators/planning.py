@@ -1,6 +1,6 @@
-"""From the survey to a repair plan: the joined first-visit table, access
-shares by province and town, rule-based improvements, the project backlog and
-its integrity checks, and repair teams' status updates.
+"""From the survey to where help is needed: the joined first-visit table,
+access shares by province and town, well contamination, queue standards and
+headline tables per province.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsurvey.functions import SOURCE_TYPES, folded, mean_of, percent, queued, sequential_number, whole_round
-from fieldsurvey.sources.schemas import PROJECT_STATUSES, PROJECT_TEXT_LIMITS
+from fieldsurvey.functions import SOURCE_TYPES, folded, mean_of, percent, queued, whole_round
 
 # Queue length (minutes) from which a shared tap needs more taps: the 30-minute standard.
 QUEUE_LIMIT = 30
@@ -42,16 +41,17 @@ def combined_analysis(visits: DataFrame, poll: DataFrame, loc: DataFrame, src: D
     )
 
 
-_FIRST_VISIT_SITES_SQL = """
+FIRST_VISIT_SITES_FROM_SQL = """
 FROM visits v
 JOIN locations l ON v.location_id = l.location_id
 JOIN water_source ws ON v.source_id = ws.source_id
 """
 
+
 COMBINED_ANALYSIS_SQL = (
     "SELECT ws.type_of_water_source AS source_type, l.town_name, l.province_name, l.location_type, "
     "ws.number_of_people_served, v.time_in_queue, wp.results "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " LEFT JOIN well_pollution wp ON ws.source_id = wp.source_id WHERE v.visit_count = 1"
 )
 
@@ -118,12 +118,14 @@ def _source_share_sql(keys: str) -> str:
     where = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
     rows = (
         "SELECT ws.type_of_water_source AS source_type, l.town_name, l.province_name, "
-        "ws.number_of_people_served " + _FIRST_VISIT_SITES_SQL + " WHERE v.visit_count = 1"
+        "ws.number_of_people_served " + FIRST_VISIT_SITES_FROM_SQL + " WHERE v.visit_count = 1"
     )
     return f"WITH c AS ({rows}) SELECT {keys}, {cells} FROM c WHERE {where} GROUP BY {keys}"
 
 
 PROVINCE_SOURCE_SHARE_SQL = _source_share_sql("province_name")
+
+
 TOWN_SOURCE_SHARE_SQL = _source_share_sql("province_name, town_name")
 
 
@@ -163,426 +165,17 @@ def source_site_details(src: DataFrame, poll: DataFrame, visits: DataFrame, loc:
     )
 
 
-_SOURCE_VISITS_SQL = """
+SOURCE_VISITS_FROM_SQL = """
 FROM water_source ws
 LEFT JOIN well_pollution wp ON ws.source_id = wp.source_id
 JOIN visits v ON ws.source_id = v.source_id
 JOIN locations l ON v.location_id = l.location_id
 """
 
+
 SOURCE_SITE_DETAILS_SQL = (
     "SELECT l.address, l.town_name, l.province_name, ws.source_id, ws.type_of_water_source, wp.results "
-    + _SOURCE_VISITS_SQL
-)
-
-
-def improvement_rule(source_type: Column, results: Column, queue: Column, queue_limit: int = QUEUE_LIMIT) -> Column:
-    """The repair action for one source, first matching rule; NULL when none applies."""
-    kind = folded(source_type)
-    result = F.lower(results)
-    taps = F.floor(queue / F.lit(queue_limit)).cast("bigint").cast("string")
-    return (
-        F.when(kind == "river", F.lit("Drill well"))
-        .when((kind == "well") & (result == "contaminated: chemical"), F.lit("Install RO filter"))
-        .when((kind == "well") & (result == "contaminated: biological"), F.lit("Install UV and RO filter"))
-        .when((kind == "shared_tap") & (queue >= queue_limit), F.concat(F.lit("Install "), taps, F.lit(" taps nearby")))
-        .when(kind == "tap_in_home_broken", F.lit("Diagnose local infrastructure"))
-    )
-
-
-def _improvement_rule_sql(kind: str, result: str, queue: str) -> str:
-    k = f"lower(trim({kind}, ' '))"
-    r = f"lower({result})"
-    return (
-        f"CASE WHEN {k} = 'river' THEN 'Drill well' "
-        f"WHEN {k} = 'well' AND {r} = 'contaminated: chemical' THEN 'Install RO filter' "
-        f"WHEN {k} = 'well' AND {r} = 'contaminated: biological' THEN 'Install UV and RO filter' "
-        f"WHEN {k} = 'shared_tap' AND {queue} >= 30 THEN "
-        f"'Install ' || CAST(CAST(floor({queue} / 30) AS BIGINT) AS VARCHAR) || ' taps nearby' "
-        f"WHEN {k} = 'tap_in_home_broken' THEN 'Diagnose local infrastructure' END"
-    )
-
-
-def improvement_plan(
-    src: DataFrame,
-    poll: DataFrame,
-    visits: DataFrame,
-    loc: DataFrame,
-    queue_limit: int = QUEUE_LIMIT,
-    first_visit_only: bool = False,
-) -> DataFrame:
-    """Every visited source with its rule-based improvement (NULL rows kept)."""
-    rows = source_visits(src, poll, visits, loc)
-    if first_visit_only:
-        rows = rows.where(F.col("visit_count") == 1)
-    return rows.select(
-        "address",
-        "town_name",
-        "province_name",
-        "source_id",
-        "type_of_water_source",
-        "results",
-        improvement_rule(
-            F.col("type_of_water_source"), F.col("results"), F.col("time_in_queue"), queue_limit
-        ).alias("improvements"),
-    )
-
-
-IMPROVEMENT_PLAN_SQL = (
-    "SELECT l.address, l.town_name, l.province_name, ws.source_id, ws.type_of_water_source, wp.results, "
-    + _improvement_rule_sql("ws.type_of_water_source", "wp.results", "v.time_in_queue")
-    + " AS improvements "
-    + _SOURCE_VISITS_SQL
-)
-
-
-def project_backlog(
-    visits: DataFrame,
-    src: DataFrame,
-    loc: DataFrame,
-    repaired_poll: DataFrame,
-    queue_limit: int = QUEUE_LIMIT,
-    start_id: int = 1,
-) -> DataFrame:
-    """The project table: one project per first-visited source needing work.
-
-    ``repaired_poll`` must be the repaired pollution table, otherwise wells
-    mislabelled clean get no filter. Identical projects collapse; ids run
-    from ``start_id`` in (source_id, improvement, address, town, province)
-    order, assigned by range-partitioned numbering rather than a
-    single-task window.
-    """
-    first = first_visit_sites(visits, loc, src).join(
-        repaired_poll.select("source_id", "results"), "source_id", "left"
-    )
-    projects = (
-        first.select(
-            "source_id",
-            F.col("address"),
-            F.col("town_name").alias("town"),
-            F.col("province_name").alias("province"),
-            F.col("type_of_water_source").alias("source_type"),
-            improvement_rule(
-                F.col("type_of_water_source"), F.col("results"), F.col("time_in_queue"), queue_limit
-            ).alias("improvement"),
-        )
-        .where(F.col("improvement").isNotNull())
-        .distinct()
-    )
-    numbered = sequential_number(
-        projects,
-        order_by=[
-            F.col(c).asc_nulls_first()
-            for c in ("source_id", "improvement", "address", "town", "province", "source_type")
-        ],
-        name="project_id",
-        start=start_id,
-    )
-    return numbered.select(
-        F.col("project_id").cast("bigint"),
-        "source_id",
-        "address",
-        "town",
-        "province",
-        "source_type",
-        "improvement",
-        F.lit("Backlog").alias("source_status"),
-        F.lit(None).cast("date").alias("date_of_completion"),
-        F.lit(None).cast("string").alias("comments"),
-    )
-
-
-PROJECT_BACKLOG_SQL = (
-    "WITH rp AS (" + "SELECT source_id, CASE WHEN lower(results) = 'clean' AND biological > 0.01 "
-    "THEN 'Contaminated: Biological' ELSE results END AS results FROM well_pollution), "
-    "p AS (SELECT DISTINCT v.source_id, l.address, l.town_name AS town, l.province_name AS province, "
-    "ws.type_of_water_source AS source_type, "
-    + _improvement_rule_sql("ws.type_of_water_source", "rp.results", "v.time_in_queue")
-    + " AS improvement "
-    + _FIRST_VISIT_SITES_SQL
-    + " LEFT JOIN rp ON rp.source_id = ws.source_id WHERE v.visit_count = 1) "
-    "SELECT CAST(row_number() OVER (ORDER BY source_id NULLS FIRST, improvement NULLS FIRST, "
-    "address NULLS FIRST, town NULLS FIRST, province NULLS FIRST, source_type NULLS FIRST) AS BIGINT) "
-    "AS project_id, source_id, address, town, province, source_type, improvement, "
-    "'Backlog' AS source_status, CAST(NULL AS DATE) AS date_of_completion, "
-    "CAST(NULL AS VARCHAR) AS comments FROM p WHERE improvement IS NOT NULL"
-)
-
-
-def project_violations(projects: DataFrame, src: DataFrame) -> DataFrame:
-    """One (project_id, rule) row per breach of the project table's declared rules."""
-    p = projects
-    dup_ids = (
-        p.where(F.col("project_id").isNotNull())
-        .groupBy("project_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("project_id", F.lit("duplicate_id").alias("rule"))
-    )
-    known = src.select("source_id").distinct()
-    unknown = (
-        p.where(F.col("source_id").isNotNull())
-        .join(known, "source_id", "left_anti")
-        .select("project_id", F.lit("unknown_source").alias("rule"))
-    )
-    too_long = F.lit(False)
-    for column, limit in PROJECT_TEXT_LIMITS.items():
-        too_long = too_long | F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False))
-    row_rules = p.select(
-        "project_id",
-        F.explode(
-            F.filter(
-                F.array(
-                    F.when(F.col("project_id").isNull(), F.lit("null_id")),
-                    F.when(F.col("source_id").isNull(), F.lit("null_source")),
-                    F.when(
-                        F.col("source_status").isNotNull() & ~F.col("source_status").isin(*PROJECT_STATUSES),
-                        F.lit("bad_status"),
-                    ),
-                    F.when(too_long, F.lit("too_long")),
-                ),
-                lambda r: r.isNotNull(),
-            )
-        ).alias("rule"),
-    )
-    return row_rules.unionByName(dup_ids).unionByName(unknown).distinct()
-
-
-def _project_violations_sql(projects: str) -> str:
-    long_checks = " OR ".join(
-        f"coalesce(length({c}) > {n}, false)" for c, n in PROJECT_TEXT_LIMITS.items()
-    )
-    statuses = ", ".join(f"'{s}'" for s in PROJECT_STATUSES)
-    return (
-        f"WITH p AS ({projects}) "
-        "SELECT DISTINCT project_id, rule FROM ("
-        "SELECT project_id, 'duplicate_id' AS rule FROM p WHERE project_id IS NOT NULL "
-        "GROUP BY project_id HAVING count(*) > 1 "
-        "UNION ALL SELECT project_id, 'null_id' FROM p WHERE project_id IS NULL "
-        "UNION ALL SELECT project_id, 'null_source' FROM p WHERE source_id IS NULL "
-        "UNION ALL SELECT project_id, 'unknown_source' FROM p WHERE source_id IS NOT NULL "
-        "AND source_id NOT IN (SELECT source_id FROM water_source WHERE source_id IS NOT NULL) "
-        f"UNION ALL SELECT project_id, 'bad_status' FROM p WHERE source_status NOT IN ({statuses}) "
-        f"UNION ALL SELECT project_id, 'too_long' FROM p WHERE {long_checks}) x"
-    )
-
-
-PROJECT_VIOLATIONS_SQL = _project_violations_sql(PROJECT_BACKLOG_SQL)
-
-
-def cascade_source_delete(projects: DataFrame, deleted_ids: DataFrame) -> DataFrame:
-    """Projects whose source was not deleted (``deleted_ids`` has ``source_id``)."""
-    return projects.join(deleted_ids.select("source_id").distinct(), "source_id", "left_anti").select(
-        *projects.columns
-    )
-
-
-def deleted_source_ids(src: DataFrame) -> DataFrame:
-    """Sources that serve nobody (people NULL or 0): the deletion set of the cascade check."""
-    people = F.col("number_of_people_served")
-    return src.where(people.isNull() | (people == 0)).select("source_id").distinct()
-
-
-CASCADE_SOURCE_DELETE_SQL = (
-    "WITH p AS (" + PROJECT_BACKLOG_SQL + ") SELECT * FROM p WHERE source_id NOT IN ("
-    "SELECT source_id FROM water_source WHERE number_of_people_served IS NULL "
-    "OR number_of_people_served = 0)"
-)
-
-
-def cascade_source_rekey(projects: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Projects with ``source_id`` replaced through ``id_map`` (old_source_id, new_source_id).
-
-    The map must give one new id per old id; it is joined on the old id
-    (a left join, so the row count is unchanged).
-    """
-    m = id_map.select("old_source_id", "new_source_id").distinct()
-    joined = projects.join(m, projects["source_id"] == m["old_source_id"], "left")
-    return joined.select(
-        *[
-            F.coalesce(m["new_source_id"], projects["source_id"]).alias("source_id")
-            if c == "source_id"
-            else projects[c]
-            for c in projects.columns
-        ]
-    )
-
-
-def river_rekey_map(src: DataFrame, suffix: str = "-R") -> DataFrame:
-    """A rekey map for river sources: each id gets ``suffix`` appended."""
-    rivers = src.where(folded("type_of_water_source") == "river").select("source_id").distinct()
-    return rivers.select(
-        F.col("source_id").alias("old_source_id"), F.concat("source_id", F.lit(suffix)).alias("new_source_id")
-    )
-
-
-CASCADE_SOURCE_REKEY_SQL = (
-    "WITH p AS (" + PROJECT_BACKLOG_SQL + "), m AS (SELECT DISTINCT source_id AS old_id, "
-    "source_id || '-R' AS new_id FROM water_source WHERE lower(trim(type_of_water_source, ' ')) = 'river') "
-    "SELECT p.project_id, coalesce(m.new_id, p.source_id) AS source_id, p.address, p.town, p.province, "
-    "p.source_type, p.improvement, p.source_status, p.date_of_completion, p.comments "
-    "FROM p LEFT JOIN m ON m.old_id = p.source_id"
-)
-
-
-def _canonical_status(status: Column) -> Column:
-    key = folded(status)
-    expr = None
-    for s in PROJECT_STATUSES:
-        cond = key == F.lit(s.lower())
-        expr = F.when(cond, F.lit(s)) if expr is None else expr.when(cond, F.lit(s))
-    return expr
-
-
-def known_source_ids(src: DataFrame) -> DataFrame:
-    """The distinct source ids, the reference set that updates are checked against."""
-    return src.select("source_id").distinct()
-
-
-def classify_updates(updates: DataFrame, src: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Updates with ``canonical_status`` and ``reject_reason`` (NULL when valid).
-
-    ``known`` may pass a precomputed (for example cached) ``known_source_ids``.
-    """
-    known = (known if known is not None else known_source_ids(src)).withColumn("_known", F.lit(True))
-    tagged = updates.join(known, "source_id", "left").withColumn(
-        "canonical_status", _canonical_status(F.col("source_status"))
-    )
-    reason = (
-        F.when(F.col("canonical_status").isNull(), F.lit("bad_status"))
-        .when(F.col("_known").isNull(), F.lit("unknown_source"))
-    )
-    return tagged.withColumn("reject_reason", reason).drop("_known").select(
-        *updates.columns, "canonical_status", "reject_reason"
-    )
-
-
-# The columns that make two updates the same update (a re-sent update differs only in update_id).
-UPDATE_CONTENT = ["source_id", "improvement", "source_status", "date_of_completion", "comments", "updated_at"]
-
-
-def latest_valid_updates(classified: DataFrame) -> DataFrame:
-    """Each source's latest valid update and its number of distinct valid updates.
-
-    Re-sent updates (equal except for ``update_id``) collapse first. The
-    latest is a max over (updated_at, update_id) in the same aggregate as the
-    count, so arrival order never matters and a source with very many
-    updates is reduced by map-side partial aggregation.
-    """
-    valid = classified.where(F.col("reject_reason").isNull())
-    collapsed = valid.groupBy(*UPDATE_CONTENT).agg(
-        F.max("update_id").alias("update_id"), F.first("canonical_status").alias("canonical_status")
-    )
-    latest = collapsed.groupBy("source_id").agg(
-        F.max(
-            F.struct(
-                "updated_at",
-                "update_id",
-                "improvement",
-                "canonical_status",
-                "date_of_completion",
-                "comments",
-            )
-        ).alias("_u"),
-        F.count(F.lit(1)).alias("n_updates"),
-    )
-    return latest.select(
-        "source_id",
-        F.col("_u.improvement").alias("improvement"),
-        F.col("_u.canonical_status").alias("source_status"),
-        F.col("_u.date_of_completion").alias("date_of_completion"),
-        F.col("_u.comments").alias("comments"),
-        F.col("_u.updated_at").alias("updated_at"),
-        "n_updates",
-    )
-
-
-def apply_project_updates(updates: DataFrame, src: DataFrame) -> DataFrame:
-    """Latest valid status update per source (see ``latest_valid_updates``)."""
-    return latest_valid_updates(classify_updates(updates, src))
-
-
-APPLY_PROJECT_UPDATES_SQL = """
-WITH c AS (
-  SELECT u.*, CASE lower(trim(u.source_status, ' '))
-                WHEN 'backlog' THEN 'Backlog' WHEN 'in progress' THEN 'In progress'
-                WHEN 'complete' THEN 'Complete' END AS canonical_status
-  FROM project_updates u
-  WHERE u.source_id IN (SELECT source_id FROM water_source WHERE source_id IS NOT NULL)
-), v AS (
-  SELECT source_id, improvement, source_status, date_of_completion, comments, updated_at,
-         max(update_id) AS update_id, any_value(canonical_status) AS canonical_status
-  FROM c WHERE canonical_status IS NOT NULL
-  GROUP BY source_id, improvement, source_status, date_of_completion, comments, updated_at
-), r AS (
-  SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY updated_at DESC, update_id DESC) AS rn,
-         count(*) OVER (PARTITION BY source_id) AS n_updates
-  FROM v
-)
-SELECT source_id, improvement, canonical_status AS source_status, date_of_completion, comments,
-       updated_at, n_updates
-FROM r WHERE rn = 1
-"""
-
-
-def merge_project_updates(projects: DataFrame, latest: DataFrame) -> DataFrame:
-    """The project table with each project's status, completion date and
-    comments taken from its source's latest valid update, if any."""
-    u = latest.select(
-        F.col("source_id").alias("_u_source_id"),
-        F.col("source_status").alias("_u_status"),
-        F.col("date_of_completion").alias("_u_date"),
-        F.col("comments").alias("_u_comments"),
-    )
-    joined = projects.join(u, projects["source_id"] == u["_u_source_id"], "left")
-    has_update = F.col("_u_source_id").isNotNull()
-    replaced = {
-        "source_status": F.when(has_update, F.col("_u_status")).otherwise(projects["source_status"]),
-        "date_of_completion": F.when(has_update, F.col("_u_date")).otherwise(projects["date_of_completion"]),
-        "comments": F.when(has_update, F.col("_u_comments")).otherwise(projects["comments"]),
-    }
-    return joined.select(*[replaced.get(c, projects[c]).alias(c) for c in projects.columns])
-
-
-def project_progress_summary(updated_projects: DataFrame) -> DataFrame:
-    """Projects per (province, status) and how many are complete with a date."""
-    done = (F.col("source_status") == "Complete") & F.col("date_of_completion").isNotNull()
-    return updated_projects.groupBy("province", "source_status").agg(
-        F.count(F.lit(1)).alias("n_projects"), F.count(F.when(done, 1)).alias("n_completed_with_date")
-    )
-
-
-PROJECT_PROGRESS_SUMMARY_SQL = (
-    "WITH p AS (" + PROJECT_BACKLOG_SQL + "), u AS (" + APPLY_PROJECT_UPDATES_SQL + ") "
-    "SELECT p.province, coalesce(u.source_status, p.source_status) AS source_status, "
-    "count(*) AS n_projects, "
-    "count(CASE WHEN u.source_status = 'Complete' AND u.date_of_completion IS NOT NULL THEN 1 END) "
-    "AS n_completed_with_date "
-    "FROM p LEFT JOIN u ON u.source_id = p.source_id GROUP BY 1, 2"
-)
-
-_TAPS_PATTERN = r"^Install (\d+) taps nearby$"
-
-
-def repair_demand_by_town(projects: DataFrame) -> DataFrame:
-    """Projects and taps to install per (province, town, kind of work)."""
-    is_taps = F.col("improvement").rlike(_TAPS_PATTERN)
-    work = F.when(is_taps, F.lit("Install taps nearby")).otherwise(F.col("improvement"))
-    taps = F.when(is_taps, F.regexp_extract("improvement", _TAPS_PATTERN, 1).cast("bigint")).otherwise(0)
-    return (
-        projects.select("province", "town", work.alias("work"), taps.alias("_taps"))
-        .groupBy("province", "town", "work")
-        .agg(F.count(F.lit(1)).alias("n_projects"), F.sum("_taps").cast("bigint").alias("taps_needed"))
-    )
-
-
-REPAIR_DEMAND_BY_TOWN_SQL = (
-    "WITH p AS (" + PROJECT_BACKLOG_SQL + ") "
-    "SELECT province, town, CASE WHEN regexp_matches(improvement, '^Install (\\d+) taps nearby$') "
-    "THEN 'Install taps nearby' ELSE improvement END AS work, count(*) AS n_projects, "
-    "CAST(sum(CASE WHEN regexp_matches(improvement, '^Install (\\d+) taps nearby$') "
-    "THEN CAST(regexp_extract(improvement, '^Install (\\d+) taps nearby$', 1) AS BIGINT) ELSE 0 END) "
-    "AS BIGINT) AS taps_needed FROM p GROUP BY 1, 2, 3"
+    + SOURCE_VISITS_FROM_SQL
 )
 
 
@@ -612,7 +205,7 @@ CONTAMINATED_WELLS_BY_TOWN_SQL = (
     "THEN 'Contaminated: Biological' ELSE results END AS results FROM well_pollution), "
     "c AS (SELECT ws.type_of_water_source AS source_type, l.town_name, l.province_name, "
     "ws.number_of_people_served, lower(rp.results) AS r "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " LEFT JOIN rp ON rp.source_id = ws.source_id WHERE v.visit_count = 1) "
     "SELECT province_name, town_name, count(*) AS n_wells, "
     "count(CASE WHEN r = 'contaminated: biological' THEN 1 END) AS n_biological, "
@@ -644,7 +237,7 @@ LONG_QUEUE_SHARE_BY_TOWN_SQL = (
     "SELECT l.province_name, l.town_name, count(*) AS n_taps, "
     "count(CASE WHEN v.time_in_queue >= 30 THEN 1 END) AS n_over, "
     "100 * count(CASE WHEN v.time_in_queue >= 30 THEN 1 END) / count(*) AS pct_over "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " WHERE v.visit_count = 1 AND lower(trim(ws.type_of_water_source, ' ')) = 'shared_tap' "
     "AND l.province_name IS NOT NULL AND l.town_name IS NOT NULL GROUP BY 1, 2"
 )
@@ -672,7 +265,7 @@ PROVINCE_ACCESS_SUMMARY_SQL = (
     "CAST(coalesce(sum(ws.number_of_people_served), 0) AS BIGINT) AS people_served, "
     "sum(NULLIF(v.time_in_queue, 0)) / NULLIF(count(NULLIF(v.time_in_queue, 0)), 0) AS avg_queue, "
     "100 * count(CASE WHEN lower(trim(l.location_type, ' ')) = 'rural' THEN 1 END) / count(*) AS pct_rural "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " WHERE v.visit_count = 1 AND l.province_name IS NOT NULL GROUP BY 1"
 )
 
@@ -704,7 +297,7 @@ RIVER_RELIANCE_BY_PROVINCE_SQL = (
     "CAST(coalesce(sum(CASE WHEN lower(trim(ws.type_of_water_source, ' ')) = 'river' "
     "THEN ws.number_of_people_served END), 0) AS BIGINT) AS people_on_rivers, "
     "sum(ws.number_of_people_served) AS people "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " WHERE v.visit_count = 1 AND l.province_name IS NOT NULL GROUP BY 1) "
     "SELECT province_name, n_river_sources, people_on_rivers, "
     "100 * people_on_rivers / NULLIF(people, 0) AS pct_people_on_rivers, "
@@ -735,7 +328,7 @@ SHARED_TAP_CROWDING_BY_TOWN_SQL = (
     "CAST(coalesce(sum(ws.number_of_people_served), 0) AS BIGINT) AS people_on_shared_taps, "
     "sum(ws.number_of_people_served) / NULLIF(count(ws.number_of_people_served), 0) AS avg_people_per_tap, "
     "sum(NULLIF(v.time_in_queue, 0)) / NULLIF(count(NULLIF(v.time_in_queue, 0)), 0) AS avg_queue "
-    + _FIRST_VISIT_SITES_SQL
+    + FIRST_VISIT_SITES_FROM_SQL
     + " WHERE v.visit_count = 1 AND lower(trim(ws.type_of_water_source, ' ')) = 'shared_tap' "
     "AND l.province_name IS NOT NULL AND l.town_name IS NOT NULL GROUP BY 1, 2"
 )

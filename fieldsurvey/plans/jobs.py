@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.operators import cleaning, planning
+from fieldsurvey.operators import cleaning, repairs
 from fieldsurvey.session import join_path
 from fieldsurvey.sources import SURVEY_SCHEMAS, read_table, snapshot_table
 
@@ -154,10 +154,10 @@ def project_backlog_job(
     check the written table against the project rules."""
     repaired = cleaning.repair_well_pollution(raw_poll)
     projects = write_table(
-        planning.project_backlog(visits, src, loc, repaired), join_path(target_folder, "project_progress")
+        repairs.project_backlog(visits, src, loc, repaired), join_path(target_folder, "project_progress")
     )
     violations = write_table(
-        planning.project_violations(projects, src), join_path(target_folder, "project_violations")
+        repairs.project_violations(projects, src), join_path(target_folder, "project_violations")
     )
     return BacklogOutputs(projects, violations)
 
@@ -179,15 +179,15 @@ def apply_project_updates_job(
     order, so rerunning the job, or restarting it after a stop, writes the
     same tables again into a new folder; nothing is applied twice.
     """
-    classified = planning.classify_updates(updates, src).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = repairs.classify_updates(updates, src).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = write_table(
         classified.where(F.col("reject_reason").isNotNull()).drop("canonical_status"),
         join_path(target_folder, "rejected_updates"),
     )
-    latest = write_table(planning.latest_valid_updates(classified), join_path(target_folder, "latest_updates"))
+    latest = write_table(repairs.latest_valid_updates(classified), join_path(target_folder, "latest_updates"))
     classified.unpersist()
     merged = write_table(
-        planning.merge_project_updates(projects, latest), join_path(target_folder, "project_progress")
+        repairs.merge_project_updates(projects, latest), join_path(target_folder, "project_progress")
     )
     return UpdateOutputs(latest, rejected, merged)
 

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldsurvey.operators import access, approx, audit, cleaning, locations, planning, queues, water_sources
+from fieldsurvey.operators import (
+    access,
+    approx,
+    audit,
+    cleaning,
+    locations,
+    planning,
+    queues,
+    repairs,
+    water_sources,
+)
 from fieldsurvey.plans import jobs
 from fieldsurvey.session import join_path, materialize, new_work_folder
 from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, table_inventory as inventory
@@ -373,7 +383,7 @@ def source_site_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def improvement_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-based repair action for every visited source."""
-    return planning.improvement_plan(*_t(spark, folder, "water_source", "well_pollution", "visits", "locations"))
+    return repairs.improvement_plan(*_t(spark, folder, "water_source", "well_pollution", "visits", "locations"))
 
 
 def _backlog(spark: SparkSession, folder: str) -> jobs.BacklogOutputs:
@@ -394,18 +404,18 @@ def project_violations(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_source_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Projects left after deleting sources that serve nobody."""
     (src,) = _t(spark, folder, "water_source")
-    return planning.cascade_source_delete(_backlog(spark, folder).projects, planning.deleted_source_ids(src))
+    return repairs.cascade_source_delete(_backlog(spark, folder).projects, repairs.deleted_source_ids(src))
 
 
 def cascade_source_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Projects with river source ids replaced by their new ids."""
     (src,) = _t(spark, folder, "water_source")
-    return planning.cascade_source_rekey(_backlog(spark, folder).projects, planning.river_rekey_map(src))
+    return repairs.cascade_source_rekey(_backlog(spark, folder).projects, repairs.river_rekey_map(src))
 
 
 def repair_demand_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Projects and taps to install per town and kind of work."""
-    return planning.repair_demand_by_town(_backlog(spark, folder).projects)
+    return repairs.repair_demand_by_town(_backlog(spark, folder).projects)
 
 
 def apply_project_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +431,7 @@ def project_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
     updates, src = _t(spark, folder, "project_updates", "water_source")
     projects = _backlog(spark, folder).projects
     out = jobs.apply_project_updates_job(updates, src, projects, new_work_folder(spark, "project_updates"))
-    return planning.project_progress_summary(out.projects)
+    return repairs.project_progress_summary(out.projects)
 
 
 def contaminated_wells_by_town(spark: SparkSession, folder: str) -> DataFrame:
@@ -542,7 +552,7 @@ def project_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "project_updates_stream")
     (src,) = _t(spark, folder, "water_source")
     arriving = _stream(spark, folder, "project_updates", PROJECT_UPDATES)
-    known = planning.known_source_ids(src).persist(StorageLevel.MEMORY_AND_DISK)
+    known = repairs.known_source_ids(src).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint"), known=known))
     finally:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldsurvey.operators.planning import UPDATE_CONTENT, classify_updates
+from fieldsurvey.operators.repairs import UPDATE_CONTENT, classify_updates
 from fieldsurvey.session import join_path
 from fieldsurvey.streaming.common import latest_rows, start_append, start_changelog
 

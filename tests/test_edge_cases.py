@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import sequential_number
-from fieldsurvey.operators import access, audit, cleaning, locations, planning, queues, water_sources
+from fieldsurvey.operators import access, audit, cleaning, locations, planning, queues, repairs, water_sources
 from fieldsurvey.sources import schemas as S
 
 TS = dt.datetime
@@ -199,7 +199,7 @@ def test_share_zero_when_type_missing_and_null_when_no_taps(spark):
 
 def test_improvement_taps_boundaries(spark):
     df = spark.createDataFrame([("shared_tap", None, q) for q in (29, 30, 65)], "t string, r string, q int")
-    got = [r[0] for r in df.select(planning.improvement_rule(F.col("t"), F.col("r"), F.col("q"))).collect()]
+    got = [r[0] for r in df.select(repairs.improvement_rule(F.col("t"), F.col("r"), F.col("q"))).collect()]
     assert got == [None, "Install 1 taps nearby", "Install 2 taps nearby"]
 
 
@@ -214,7 +214,7 @@ def test_violations_null_status_passes(spark):
         S.PROJECT_PROGRESS,
     )
     src = spark.createDataFrame([("S1", "well", 1)], S.WATER_SOURCE)
-    got = {(r.project_id, r.rule) for r in planning.project_violations(projects, src).collect()}
+    got = {(r.project_id, r.rule) for r in repairs.project_violations(projects, src).collect()}
     assert got == {
         (1, "bad_status"), (2, "duplicate_id"), (2, "unknown_source"), (2, "too_long"),
         (None, "null_id"), (None, "null_source"),
@@ -233,12 +233,12 @@ def test_latest_update_ignores_arrival_order(spark):
         (6, "S3", "Drill well", "Backlog", None, None, t),
     ]
     u = spark.createDataFrame(rows, S.PROJECT_UPDATES)
-    out = planning.apply_project_updates(u, src).collect()
+    out = repairs.apply_project_updates(u, src).collect()
     assert len(out) == 1
     assert (out[0].source_id, out[0].source_status, out[0].n_updates) == ("S1", "In progress", 3)
-    reversed_out = planning.apply_project_updates(spark.createDataFrame(rows[::-1], S.PROJECT_UPDATES), src)
+    reversed_out = repairs.apply_project_updates(spark.createDataFrame(rows[::-1], S.PROJECT_UPDATES), src)
     assert reversed_out.collect() == out
-    reasons = {r.update_id: r.reject_reason for r in planning.classify_updates(u, src).collect()}
+    reasons = {r.update_id: r.reject_reason for r in repairs.classify_updates(u, src).collect()}
     assert reasons[5] == "bad_status" and reasons[6] == "unknown_source" and reasons[1] is None
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldsurvey.operators import planning
+from fieldsurvey.operators import repairs
 from fieldsurvey.sources import read_table
 from fieldsurvey.sources import schemas as S
 from fieldsurvey.streaming import updates as update_stream
@@ -113,9 +113,9 @@ def test_project_updates_stream_equals_batch(spark, folder):
 
     _restarting_run(start, os.path.join(work, "landing"), chunks)
     got = update_stream.project_status(spark, out)
-    assert rows_of(got) == rows_of(planning.apply_project_updates(updates, src))
+    assert rows_of(got) == rows_of(repairs.apply_project_updates(updates, src))
     rejected = update_stream.rejected_updates(spark, out)
-    want_rejected = planning.classify_updates(updates, src).where(F.col("reject_reason").isNotNull())
+    want_rejected = repairs.classify_updates(updates, src).where(F.col("reject_reason").isNotNull())
     assert rows_of(rejected.drop("canonical_status")) == rows_of(want_rejected.drop("canonical_status"))
 
 
