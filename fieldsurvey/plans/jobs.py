@@ -75,7 +75,9 @@ def ingest_survey_tables(
 ) -> DataFrame:
     """Load the nine raw tables with their declared schemas, drop exact repeats,
     quarantine rows breaking references or value ranges, and write
-    ``<target>/clean/<table>`` and ``<target>/quarantine/<table>``.
+    ``<target>/clean/<table>.parquet`` and ``<target>/quarantine/<table>.parquet``.
+    The clean folder has the layout of a data folder, so every report can run
+    on it.
 
     Returns the count report: rows_read, duplicates_dropped,
     rows_quarantined and rows_written per table.
@@ -88,11 +90,11 @@ def ingest_survey_tables(
         try:
             clean = write_table(
                 checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"),
-                join_path(target_folder, "clean", name),
+                join_path(target_folder, "clean", f"{name}.parquet"),
             )
             quarantined = write_table(
                 checked.where(F.col("quarantine_reason").isNotNull()),
-                join_path(target_folder, "quarantine", name),
+                join_path(target_folder, "quarantine", f"{name}.parquet"),
             )
         finally:
             checked.unpersist()

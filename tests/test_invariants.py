@@ -77,3 +77,20 @@ def test_cascades_keep_their_laws(spark, folder):
 def test_progress_summary_covers_the_backlog(spark, folder):
     total = reports.project_progress_summary(spark, folder).agg(F.sum("n_projects")).first()[0]
     assert total == reports.project_backlog(spark, folder).count()
+
+
+def test_reports_run_on_the_clean_tables(spark, folder):
+    import tempfile
+
+    from fieldsurvey.plans import jobs
+
+    target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "run")
+    report = {r.table_name: r for r in jobs.ingest_survey_tables(spark, folder, target).collect()}
+    clean = os.path.join(target, "clean")
+    visits = read_table(spark, clean, "visits")
+    assert visits.count() == report["visits"].rows_written
+    assert visits.where(F.col("time_in_queue") < 0).count() == 0
+    assert visits.groupBy("record_id").count().where(F.col("count") > 1).count() == 0
+    quarantined = spark.read.parquet(os.path.join(target, "quarantine", "visits.parquet"))
+    assert quarantined.where(F.col("quarantine_reason").isNull()).count() == 0
+    assert reports.queue_hour_weekday_pivot(spark, clean).count() > 0
