@@ -29,6 +29,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def _context(spark: SparkSession):
+    # Sessions connected through Spark Connect have no SparkContext.
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -36,19 +44,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     and registered; a cluster session without the setting is an error, since
     a machine-local folder is not visible to every executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir() or configured
+        return configured
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="fieldsurvey-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if sc is not None:
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir() or folder
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

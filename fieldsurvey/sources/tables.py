@@ -61,7 +61,7 @@ _STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
     # Stored tables are immutable (a new version is written to a new path), so
     # one footer read per path and application is enough.
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.conf.get("spark.app.id", ""), path)
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
     return _STORED_SCHEMAS[key]
