@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsurvey.functions import folded, mean_of
+from fieldsurvey.functions import folded, mean_of, percent
 from fieldsurvey.session import materialize
 from fieldsurvey.sources import named_view
 
@@ -273,3 +273,56 @@ EMPLOYEE_ACCURACY_SCORECARD_SQL = (
     "FROM employee e LEFT JOIN made ON made.assigned_employee_id = e.assigned_employee_id "
     "LEFT JOIN aud ON aud.assigned_employee_id = e.assigned_employee_id"
 )
+
+
+def surveyor_revisit_drift(visits: DataFrame, qual: DataFrame) -> DataFrame:
+    """Per surveyor, how often a revisit's quality score differs from the score
+    recorded on the first visit of the same source at the same site: a
+    consistency signal that needs no audit.
+
+    Copies of a visit or a score (same ``record_id``) count once. When a site
+    and source have several first-visit records, the one with the lowest
+    ``record_id`` gives the reference score. Revisits without a surveyor, and
+    pairs with a missing score, are left out.
+    """
+    scores = qual.dropDuplicates(["record_id"]).where(F.col("subjective_quality_score").isNotNull()).select(
+        "record_id", F.col("subjective_quality_score").alias("score")
+    )
+    v = visits.dropDuplicates(["record_id"]).select(
+        "record_id", "location_id", "source_id", "visit_count", "assigned_employee_id"
+    )
+    first = (
+        v.where(F.col("visit_count") == 1)
+        .join(scores, "record_id")
+        .groupBy("location_id", "source_id")
+        .agg(F.min_by("score", "record_id").alias("first_score"))
+    )
+    revisits = v.where((F.col("visit_count") > 1) & F.col("assigned_employee_id").isNotNull()).join(
+        scores, "record_id"
+    )
+    pairs = revisits.join(first, ["location_id", "source_id"])
+    per_surveyor = pairs.groupBy("assigned_employee_id").agg(
+        F.count(F.lit(1)).alias("n_revisits"),
+        F.count(F.when(F.col("score") != F.col("first_score"), 1)).alias("n_changed"),
+    )
+    return per_surveyor.withColumn("pct_changed", percent(F.col("n_changed"), F.col("n_revisits")))
+
+
+SURVEYOR_REVISIT_DRIFT_SQL = """
+WITH s AS (
+  SELECT DISTINCT record_id, subjective_quality_score AS score FROM water_quality
+  WHERE subjective_quality_score IS NOT NULL
+), v AS (
+  SELECT DISTINCT record_id, location_id, source_id, visit_count, assigned_employee_id FROM visits
+), f AS (
+  SELECT v.location_id, v.source_id, arg_min(s.score, v.record_id) AS first_score
+  FROM v JOIN s ON s.record_id = v.record_id WHERE v.visit_count = 1 GROUP BY 1, 2
+)
+SELECT v.assigned_employee_id, count(*) AS n_revisits,
+       count(CASE WHEN s.score <> f.first_score THEN 1 END) AS n_changed,
+       100 * count(CASE WHEN s.score <> f.first_score THEN 1 END) / count(*) AS pct_changed
+FROM v JOIN s ON s.record_id = v.record_id
+JOIN f ON f.location_id = v.location_id AND f.source_id = v.source_id
+WHERE v.visit_count > 1 AND v.assigned_employee_id IS NOT NULL
+GROUP BY 1
+"""

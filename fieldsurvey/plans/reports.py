@@ -573,3 +573,8 @@ def shared_tap_crowding_by_town(spark: SparkSession, folder: str) -> DataFrame:
 def tanker_schedule_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Shared-tap visits and mean queue per town, weekday and hour."""
     return queues.tanker_schedule_by_town(*_t(spark, folder, "visits", "locations", "water_source"))
+
+
+def surveyor_revisit_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per surveyor, how often revisit scores differ from the first visit's score."""
+    return audit.surveyor_revisit_drift(*_t(spark, folder, "visits", "water_quality"))

@@ -92,6 +92,7 @@ CASES = {
     "river_reliance_by_province": planning.RIVER_RELIANCE_BY_PROVINCE_SQL,
     "shared_tap_crowding_by_town": planning.SHARED_TAP_CROWDING_BY_TOWN_SQL,
     "tanker_schedule_by_town": queues.TANKER_SCHEDULE_BY_TOWN_SQL,
+    "surveyor_revisit_drift": audit.SURVEYOR_REVISIT_DRIFT_SQL,
 }
 
 DATA_SETS = ["sf0.01", "odd"]
