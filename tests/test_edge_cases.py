@@ -298,3 +298,20 @@ def test_trend_slope_matches_least_squares(spark):
     assert got["C"][0] == 4 and abs(got["C"][1] - want) < 1e-9
     assert got["D"] == (1, None)
     assert "E" not in got
+
+
+def test_revisit_drift_counts_each_record_once(spark):
+    v = visits_df(
+        spark,
+        [
+            (1, "L", "S", TS(2024, 1, 1), 1, 0, 7),
+            (2, "L", "S", TS(2024, 1, 2), 2, 0, 7),
+            (2, "L", "S", TS(2024, 1, 2), 2, 0, 7),
+            (3, "L", "S", TS(2024, 1, 3), 3, 0, 8),
+            (4, "L", "S2", TS(2024, 1, 3), 2, 0, 8),
+            (5, "L", "S", TS(2024, 1, 4), 4, 0, None),
+        ],
+    )
+    q = spark.createDataFrame([(1, 5, 1), (2, 5, 2), (2, 5, 2), (3, 9, 3), (4, 9, 2), (5, 1, 4)], S.WATER_QUALITY)
+    got = {r.assigned_employee_id: (r.n_revisits, r.n_changed, r.pct_changed) for r in audit.surveyor_revisit_drift(v, q).collect()}
+    assert got == {7: (1, 0, 0.0), 8: (1, 1, 100.0)}
