@@ -1,6 +1,7 @@
 """Run one report from the command line.
 
     python -m fieldsurvey <report> <data folder> [--out PATH] [--show N]
+    python -m fieldsurvey --list
 
 Under spark-submit the submitted session is used; otherwise a local one is
 started. With ``--out`` the result is written as Parquet to a new path,
@@ -26,8 +27,26 @@ def report_names() -> list[str]:
     )
 
 
+def describe() -> str:
+    """Each report name with the first line of its description."""
+    lines = []
+    for name in report_names():
+        doc = (getattr(reports, name).__doc__ or "").strip().splitlines()
+        lines.append(f"{name:40s} {doc[0] if doc else ''}")
+    return "\n".join(lines)
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="fieldsurvey", description="Run one survey report.")
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv and argv[0] == "--list":
+        print(describe())
+        return
+    parser = argparse.ArgumentParser(
+        prog="fieldsurvey", description="Run one survey report (--list shows them all)."
+    )
     parser.add_argument("report", choices=report_names())
     parser.add_argument("folder", help="folder holding <table>.parquet for each survey table")
     parser.add_argument("--out", help="write the result as Parquet to this new path")

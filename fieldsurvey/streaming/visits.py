@@ -24,16 +24,25 @@ def distinct_visits(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["record_id"])
 
 
-def hourly_queue_updates(stream: DataFrame) -> DataFrame:
+def hourly_queue_updates(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Running count and sum of non-zero queues per hour of day.
 
-    Without a watermark: a late visit counts whenever it arrives. The hour
-    groups are few; the de-duplication state holds one entry per record.
+    By default there is no watermark: a late visit counts whenever it arrives.
+    The hour groups are few; the de-duplication state holds one entry per
+    record. With ``lateness``, re-sent copies are only recognised within that
+    much event time, which bounds the de-duplication state.
     """
     q = queued()
+    if lateness:
+        rows = (
+            stream.withColumn("_day_ts", day_event_time("time_of_record"))
+            .withWatermark("_day_ts", lateness)
+            .dropDuplicates(["record_id", "_day_ts"])
+        )
+    else:
+        rows = distinct_visits(stream)
     return (
-        distinct_visits(stream)
-        .groupBy(hour_label("time_of_record").alias("hour_of_day"))
+        rows.groupBy(hour_label("time_of_record").alias("hour_of_day"))
         .agg(F.count(q).alias("n_queues"), F.sum(q).alias("queue_total"))
     )
 

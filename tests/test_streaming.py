@@ -166,3 +166,24 @@ def test_replayed_batch_leaves_the_table_unchanged(spark):
         batch.write.mode("append").parquet(log)
     got = {r.k: r.v for r in latest_rows(spark, log, ["k"], ["v"]).collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_hourly_table_with_bounded_lateness(spark, folder):
+    work = tempfile.mkdtemp(prefix="hourly-late-")
+    visits = read_table(spark, folder, "visits")
+    chunks = _chunks(visits, 3, "record_id")
+
+    def start(path):
+        stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=1)
+        updates = visit_stream.hourly_queue_updates(stream, lateness="3650 days")
+        return start_changelog(updates, os.path.join(work, "log"), os.path.join(work, "ck"))
+
+    _restarting_run(start, os.path.join(work, "landing"), chunks)
+    got = visit_stream.hourly_queue_table(
+        latest_rows(spark, os.path.join(work, "log"), ["hour_of_day"], ["n_queues", "queue_total"])
+    )
+    q = F.when(F.col("time_in_queue") != 0, F.col("time_in_queue"))
+    want = visits.distinct().groupBy(F.format_string("%02d:00", F.hour("time_of_record")).alias("hour_of_day")).agg(
+        F.count(q).alias("n_queues"), (F.sum(q) / F.count(q)).alias("average_queue_time")
+    )
+    assert rows_of(got) == rows_of(want)
