@@ -218,3 +218,40 @@ INGEST_REPORT_SQL = " UNION ALL ".join(
     f"OR ({_quarantine_condition_sql(t)}) IS NULL) AS rows_written"
     for t in SURVEY_SCHEMAS
 )
+
+
+@dataclass(frozen=True)
+class RefreshOutputs:
+    ingest_report: DataFrame
+    repairs: RepairOutputs
+    staff: DataFrame
+    backlog: BacklogOutputs
+    updates: UpdateOutputs
+
+
+def refresh_survey(spark: SparkSession, source_folder: str, target_folder: str, email_domain: str) -> RefreshOutputs:
+    """The whole batch refresh, each step reading the previous step's stored output.
+
+    Raw tables are ingested into ``<target>/ingest/clean``; the well tests are
+    repaired and snapshotted, staff records cleaned, the project backlog built
+    from the clean tables (with repaired well tests) and checked, and the repair
+    teams' updates merged into it. Every output lands below ``target_folder``.
+    """
+    ingest_report = ingest_survey_tables(spark, source_folder, join_path(target_folder, "ingest"))
+    clean = join_path(target_folder, "ingest", "clean")
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, clean, name)
+
+    repaired = repair_well_pollution_job(table("well_pollution"), join_path(target_folder, "repair"))
+    staff = clean_employee_records_job(
+        table("employee"), email_domain, join_path(target_folder, "staff", "employee.parquet")
+    )
+    backlog = project_backlog_job(
+        table("visits"), table("water_source"), table("locations"), table("well_pollution"),
+        join_path(target_folder, "backlog"),
+    )
+    updates = apply_project_updates_job(
+        table("project_updates"), table("water_source"), backlog.projects, join_path(target_folder, "updates")
+    )
+    return RefreshOutputs(ingest_report, repaired, staff, backlog, updates)

@@ -94,3 +94,19 @@ def test_reports_run_on_the_clean_tables(spark, folder):
     quarantined = spark.read.parquet(os.path.join(target, "quarantine", "visits.parquet"))
     assert quarantined.where(F.col("quarantine_reason").isNull()).count() == 0
     assert reports.queue_hour_weekday_pivot(spark, clean).count() > 0
+
+
+def test_refresh_runs_every_step_on_stored_outputs(spark, folder):
+    import tempfile
+
+    from fieldsurvey.plans import jobs
+
+    target = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "run")
+    out = jobs.refresh_survey(spark, folder, target, "water.example.org")
+    assert out.ingest_report.count() == 9
+    assert out.repairs.snapshot.count() == out.repairs.repaired.count()
+    assert out.staff.where(F.col("email").isNull() & F.col("employee_name").isNotNull()).count() == 0
+    assert out.updates.projects.count() == out.backlog.projects.count()
+    assert {r.rule for r in out.backlog.violations.select("rule").distinct().collect()} <= {"too_long"}
+    for r in out.updates.rejected.select("reject_reason").distinct().collect():
+        assert r.reject_reason in {"bad_status", "unknown_source"}
