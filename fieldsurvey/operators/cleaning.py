@@ -219,8 +219,8 @@ def tipoff_employees(
     """Staff in ``position`` whose phone contains any of ``digits`` and whose
     surname (the text after the last space) starts with one of ``initials``.
 
-    ``literal=True`` instead matches an initial anywhere after the first
-    character of the name, as the original tip-off query did.
+    ``literal=True`` applies the looser pattern instead: an initial anywhere
+    after the first character of the name.
     """
     phone = emp["phone_number"]
     phone_match = F.lit(False)
