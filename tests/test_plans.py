@@ -46,3 +46,39 @@ def test_first_visit_filter_pushed_and_columns_pruned(spark, folder):
 def test_pivot_reads_two_columns(spark, folder):
     plan = physical_plan(reports.queue_hour_weekday_pivot(spark, folder))
     assert "ReadSchema: struct<time_of_record:timestamp_ntz,time_in_queue:int>" in plan
+
+
+AGGREGATES = {"HashAggregateExec", "SortAggregateExec", "ObjectHashAggregateExec"}
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _unpartitioned_windows_over_raw_rows(node) -> list[str]:
+    """Windows without partition keys whose input is not an aggregate (or a checkpointed table)."""
+    found = []
+    name = node.getClass().getSimpleName()
+    if name == "WindowExec" and node.partitionSpec().size() == 0:
+        stack, ok = _children(node), False
+        while stack:
+            child = stack.pop()
+            kind = child.getClass().getSimpleName()
+            if kind in AGGREGATES:
+                ok = True
+                break
+            if kind in ("FileSourceScanExec", "BatchScanExec"):
+                continue
+            stack.extend(_children(child))
+        if not ok:
+            found.append(node.toString()[:120])
+    for child in _children(node):
+        found.extend(_unpartitioned_windows_over_raw_rows(child))
+    return found
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if "stream" not in n])
+def test_no_unpartitioned_window_over_raw_rows(spark, folder, name):
+    plan = getattr(reports, name)(spark, folder)._jdf.queryExecution().sparkPlan()
+    assert _unpartitioned_windows_over_raw_rows(plan) == []
