@@ -86,3 +86,18 @@ def run(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
         error = query.exception()
         if error is not None:
             raise error
+
+
+def compact_changelog(
+    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], target_path: str
+) -> DataFrame:
+    """Write the latest row per key of a change log, with its batch id, to a new log.
+
+    While the stream is stopped, point it at ``target_path`` afterwards: the
+    new log gives the same current table and later batches append to it.
+    """
+    log = spark.read.parquet(log_path)
+    latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
+    compacted = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in ["batch_id", *values]])
+    compacted.select(*log.columns).write.mode("errorifexists").parquet(target_path)
+    return spark.read.parquet(target_path)

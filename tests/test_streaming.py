@@ -187,3 +187,19 @@ def test_hourly_table_with_bounded_lateness(spark, folder):
         F.count(q).alias("n_queues"), (F.sum(q) / F.count(q)).alias("average_queue_time")
     )
     assert rows_of(got) == rows_of(want)
+
+
+def test_compacted_changelog_gives_the_same_table(spark):
+    from fieldsurvey.streaming.common import compact_changelog
+
+    work = tempfile.mkdtemp(prefix="compact-")
+    log = os.path.join(work, "log")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4), ("a", 5)]]):
+        spark.createDataFrame([(k, v, batch_id) for k, v in rows], "k string, v int, batch_id bigint").write.mode(
+            "append"
+        ).parquet(log)
+    compacted = compact_changelog(spark, log, ["k"], ["v"], os.path.join(work, "log2"))
+    assert compacted.count() == 3
+    before = {r.k: r.v for r in latest_rows(spark, log, ["k"], ["v"]).collect()}
+    after = {r.k: r.v for r in latest_rows(spark, os.path.join(work, "log2"), ["k"], ["v"]).collect()}
+    assert before == after == {"a": 5, "b": 2, "c": 4}
