@@ -146,20 +146,29 @@ def clean_employee_records_job(emp: DataFrame, domain: str, target_path: str) ->
 @dataclass(frozen=True)
 class BacklogOutputs:
     projects: DataFrame
-    violations: DataFrame
+    violations: DataFrame | None
 
 
 def project_backlog_job(
-    visits: DataFrame, src: DataFrame, loc: DataFrame, raw_poll: DataFrame, target_folder: str
+    visits: DataFrame,
+    src: DataFrame,
+    loc: DataFrame,
+    raw_poll: DataFrame,
+    target_folder: str,
+    check: bool = True,
 ) -> BacklogOutputs:
     """Repair the well tests, build the backlog, write the project table and
-    check the written table against the project rules."""
+    check the written table against the project rules (the check is written
+    as ``project_violations``; ``check=False`` leaves it out, with
+    ``violations`` then None)."""
     repaired = cleaning.repair_well_pollution(raw_poll)
     projects = write_table(
         repairs.project_backlog(visits, src, loc, repaired), join_path(target_folder, "project_progress")
     )
-    violations = write_table(
-        repairs.project_violations(projects, src), join_path(target_folder, "project_violations")
+    violations = (
+        write_table(repairs.project_violations(projects, src), join_path(target_folder, "project_violations"))
+        if check
+        else None
     )
     return BacklogOutputs(projects, violations)
 

@@ -386,19 +386,20 @@ def improvement_plan(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.improvement_plan(*_t(spark, folder, "water_source", "well_pollution", "visits", "locations"))
 
 
-def _backlog(spark: SparkSession, folder: str) -> jobs.BacklogOutputs:
+def _backlog(spark: SparkSession, folder: str, check: bool = False) -> jobs.BacklogOutputs:
+    # Reports that only read the project table skip the rule check.
     visits, src, loc, poll = _t(spark, folder, "visits", "water_source", "locations", "well_pollution")
-    return jobs.project_backlog_job(visits, src, loc, poll, new_work_folder(spark, "project_backlog"))
+    return jobs.project_backlog_job(visits, src, loc, poll, new_work_folder(spark, "project_backlog"), check)
 
 
 def project_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and check the repair project table."""
-    return _backlog(spark, folder).projects
+    return _backlog(spark, folder, check=True).projects
 
 
 def project_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of the project table's rules."""
-    return _backlog(spark, folder).violations
+    return _backlog(spark, folder, check=True).violations
 
 
 def cascade_source_delete(spark: SparkSession, folder: str) -> DataFrame:
