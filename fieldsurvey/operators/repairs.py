@@ -405,6 +405,7 @@ PROJECT_PROGRESS_SUMMARY_SQL = (
 )
 
 
+# Improvement text of a tap installation; the first group is the number of taps.
 _TAPS_PATTERN = r"^Install (\d+) taps nearby$"
 
 
