@@ -40,6 +40,15 @@ _REFERENCE_RULES = {
 }
 
 
+# Columns the clean tables are sorted by within each written file, so Parquet
+# row-group statistics let later scans skip data: most reports read first
+# visits only and join visits on their site, scores on their record.
+_WRITE_ORDER = {
+    "visits": ["visit_count", "location_id"],
+    "water_quality": ["record_id"],
+}
+
+
 def _range_rules(table: str) -> list[tuple[str, Column]]:
     if table == "visits":
         return [("negative_queue", F.col("time_in_queue") < 0)]
@@ -88,10 +97,10 @@ def ingest_survey_tables(
         table = raw[name]
         checked = check_rows(name, table.dropDuplicates(), raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            clean = write_table(
-                checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"),
-                join_path(target_folder, "clean", f"{name}.parquet"),
-            )
+            passed = checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+            if name in _WRITE_ORDER:
+                passed = passed.sortWithinPartitions(*_WRITE_ORDER[name])
+            clean = write_table(passed, join_path(target_folder, "clean", f"{name}.parquet"))
             quarantined = write_table(
                 checked.where(F.col("quarantine_reason").isNotNull()),
                 join_path(target_folder, "quarantine", f"{name}.parquet"),
