@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldsurvey.operators import (
     access,
@@ -473,7 +474,7 @@ def approx_queue_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFram
 # available input is consumed, and returns the resulting table.
 
 
-def _stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
     return read_stream(spark, table_glob(folder, table), schema)
 
 
@@ -486,7 +487,9 @@ def visits_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(VISITS).parquet(target)
 
 
-def _changelog_table(spark, updates, label, keys, values):
+def _changelog_table(
+    spark: SparkSession, updates: DataFrame, label: str, keys: list[str], values: list[str]
+) -> DataFrame:
     work = new_work_folder(spark, label)
     log = join_path(work, "changelog")
     run(start_changelog(updates, log, join_path(work, "_checkpoint")))
