@@ -18,3 +18,10 @@ def test_writes_a_report(spark, root):
     target = os.path.join(tempfile.mkdtemp(prefix="cli-"), "pivot")
     main(["queue_hour_weekday_pivot", os.path.join(root, "sf0.001"), "--out", target])
     assert spark.read.parquet(target).count() > 0
+
+
+def test_every_report_says_what_it_does():
+    from fieldsurvey.plans import reports
+
+    missing = [n for n in report_names() if not (getattr(reports, n).__doc__ or "").strip()]
+    assert missing == []
