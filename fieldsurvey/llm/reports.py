@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.llm import merge_replay, packing, token_files
+from fieldsurvey.llm import main_text, merge_replay, packing, token_files, url_rules, warc
 from fieldsurvey.llm.sharing import share_package
 from fieldsurvey.session import join_path, new_work_folder
 
@@ -52,3 +52,32 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+#: Hosts and paths whose pages are wanted or not; a rule holds for subdomains too, and the longest one decides.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether its URL is wanted."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its record in the WARC archives written for the crawl."""
+    pages = _table(spark, folder, "pages").select(F.col("page_id").alias("record"), "url", F.encode("html", "UTF-8").alias("payload"))
+    written = warc.write_archives(warc.mark_revisits(pages), new_work_folder(spark, "archives"))
+    records = warc.read_archives(warc.normalise_archives(written))
+    page_of = lambda urn: F.substring_index(urn, ":", -1).cast("long")
+    return records.select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the text of its article."""
+    return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
