@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.llm import main_text, merge_replay, packing, token_files, url_rules, warc
+from fieldsurvey.llm import main_text, merge_replay, packing, quality, token_files, toxicity, url_rules, warc
 from fieldsurvey.llm.sharing import share_package
 from fieldsurvey.session import join_path, new_work_folder
 
@@ -81,3 +81,26 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, the text of its article."""
     return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, by the hash of their id, is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMachine:
+    """The toxicity model learned from the labels that are not held out."""
+    labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", "toxic")
+    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic."""
+    scores = toxicity.score_texts(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts over its text and whether it is kept."""
+    judged = quality.judge_documents(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
