@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.llm import main_text, merge_replay, packing, quality, token_files, toxicity, url_rules, warc
+from fieldsurvey.llm import main_text, merge_replay, near_duplicates, packing, quality, token_files, toxicity, url_rules, warc
 from fieldsurvey.llm.sharing import share_package
 from fieldsurvey.session import join_path, new_work_folder
 
@@ -104,3 +104,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts over its text and whether it is kept."""
     judged = quality.judge_documents(_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the exact copy and the group of near-duplicates it belongs to."""
+    return near_duplicates.group_duplicates(_table(spark, folder, "documents"))
