@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.llm import main_text, merge_replay, near_duplicates, packing, quality, token_files, toxicity, url_rules, warc
+from fieldsurvey.llm import main_text, merge_replay, near_duplicates, neighbours, packing, quality, token_files, toxicity, url_rules, warc
 from fieldsurvey.llm.sharing import share_package
 from fieldsurvey.session import join_path, new_work_folder
 
@@ -35,11 +35,15 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Per piece of a document, the training sequence of 1024 ids that holds it and where."""
+    pieces = packing.cut_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"), end_id=0, capacity=1024)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Per piece of a document, the training sequence that holds it and where."""
-    pieces = packing.cut_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), end_id=0, capacity=1024)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, capacity=1024)
+    """The packing of the whole corpus."""
+    return pack_documents(_table(spark, folder, "documents"))
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +113,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the exact copy and the group of near-duplicates it belongs to."""
     return near_duplicates.group_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 nearest others."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
