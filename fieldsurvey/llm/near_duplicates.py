@@ -8,9 +8,9 @@ occurs w times takes part with exactly its first w units of weight, and few
 points are ever drawn. Two slots agree with the probability of the similarity.
 
 Texts with equal multisets are joined first. Signatures are then cut into bands;
-texts that share a band are compared with one text of their bucket in full, and
-buckets that still hold several groups are tried again from another text until a
-pass finds nothing new. No bucket or group is ever held by one task.
+texts that share a band are compared in full with a text at the centre of their
+bucket, and buckets that still hold several groups are tried again from another
+centre until a pass finds nothing new. No bucket or group is ever held by one task.
 
 Defined cases: letter case and the amount of white space make no difference; a
 text of fewer words than ``SHINGLE`` is one run; NULL, empty and blank texts are
@@ -37,6 +37,9 @@ SHINGLE = 5
 #: Bands and slots in each: of pairs at 0.8, fewer than 1 in 10,000 share no band.
 BANDS, BAND_SLOTS = 24, 5
 
+#: Ids of paired documents that are sent to every task at most, some 30 MB.
+SENT_IDS = 500_000
+
 _U = np.uint64
 
 
@@ -151,7 +154,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFr
                 alike = weighted_similarity(part.column(2), part.column(3)) >= threshold
                 yield part.select([0, 1]).filter(pa.array(alike))
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Only texts that are in a pair are moved; their ids are sent to the documents while they are few.
+    ids = materialize(pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct())
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(ids, "doc_id", "left_semi")
     both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -202,7 +208,10 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         order = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
         centre = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id", "group")).alias("c"), F.min("group").alias("x"), F.max("group").alias("y"))
         centre = centre.where("x != y").select("bucket", F.col("c.id").alias("centre"), F.col("c.group").alias("near"))
-        pairs = members.join(centre, "bucket").where("group != near").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+        # Of the texts that a document meets in one group (at first, in all), it is compared with the one it meets most.
+        met = members.join(centre, "bucket").where("group != near").withColumn("near", F.when(F.lit(turn > 0), F.col("near")))
+        met = met.groupBy("id", "near", "centre").agg(F.count("*").alias("n")).groupBy("id", "near").agg(F.min(F.struct(-F.col("n"), "centre")).alias("c"))
+        pairs = met.select(F.least("c.centre", "id").alias("a"), F.greatest("c.centre", "id").alias("b")).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = materialize(similar_pairs(pairs, docs, threshold))
         if turn > 0 and found.isEmpty():
