@@ -130,7 +130,8 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, opened: int = 10, s
     """
     rows = materialize(usable_vectors(vectors))
     own = F.col("embedding")
-    longest = rows.agg(F.max(_product(own, own)).alias("m")).first()["m"] or 1.0
+    lengths = rows.agg(F.max(_product(own, own)).alias("most"), F.min(_product(own, own)).alias("least")).first()
+    longest = lengths["most"] or 1.0
     level = F.sqrt(F.greatest(F.lit(longest) - _product(own, own), F.lit(0.0)))
     whole = F.array_append("embedding", level)
     largest = F.array_max(F.transform(whole, F.abs))
@@ -144,8 +145,14 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, opened: int = 10, s
     walkers = materialize(asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("q"), F.slice("unit", 1, F.size("unit") - 1).alias("way"), "embedding"))
     places = nodes.select("node", "unit", F.sqrt(_product(F.col("unit"), F.col("unit"))).alias("length"))
     found = materialize(walkers.select("q", F.col("q").alias("node"), F.lit(0.0).alias("score"), F.lit(False).alias("opened")))
-    for _ in range(steps):
-        front = materialize(_nearest(_nearest(found, "q", 2 * k, "node").where("not opened"), "q", opened, "node").select("q", "node"))
+    # The longest vectors are likely answers anywhere: walks start from them too, unless all are about as long.
+    uneven = longest > 1.02 * (lengths["least"] or longest)
+    starts = [r["node"] for r in nodes.orderBy(F.desc(_product(own, own)), "node").limit(opened).collect()] if uneven else []
+    for step in range(steps):
+        front = _nearest(_nearest(found, "q", 2 * k, "node").where("not opened"), "q", opened, "node").select("q", "node")
+        if step == 0 and starts:
+            front = front.unionByName(walkers.select("q", F.explode(F.array(*map(F.lit, starts))).alias("node"))).distinct()
+        front = materialize(front)
         reached = front.join(graph, front["node"] == graph["a"]).select("q", F.col("b").alias("node")).distinct()
         reached = reached.join(found.select("q", "node"), ["q", "node"], "left_anti").join(places, "node").join(walkers.select("q", "way"), "q")
         scored = reached.select("q", "node", (_product(F.col("way"), F.slice("unit", 1, F.size("way"))) / F.col("length")).alias("score"), F.lit(False).alias("opened"))
