@@ -133,29 +133,12 @@ def running_queue_avg(visits: DataFrame) -> DataFrame:
     """For revisits, each row's queue and the site's running mean queue over
     visits up to and including its ordinal (ties included).
 
-    Rows are first summed per (site, ordinal), so a heavily revisited site
-    or many repeated rows do not make a large window partition: the window
-    runs over one row per distinct ordinal, and the running sums are joined
-    back to the visits.
+    One window per site: its partitions are as small as a site's revisits.
     """
-    revisits = visits.where(F.col("visit_count") > 1)
-    per_ordinal = revisits.groupBy("location_id", "visit_count").agg(
-        F.sum("time_in_queue").alias("_sum"), F.count("time_in_queue").alias("_n")
-    )
-    upto = (
-        Window.partitionBy("location_id")
-        .orderBy("visit_count")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = per_ordinal.select(
-        "location_id",
-        "visit_count",
-        mean_of(F.sum("_sum").over(upto), F.sum("_n").over(upto)).alias("total_avg_queue_time"),
-    )
-    return revisits.select(
-        "record_id", "location_id", "visit_count", "time_in_queue"
-    ).join(running, ["location_id", "visit_count"]).select(
-        "record_id", "location_id", "visit_count", "time_in_queue", "total_avg_queue_time"
+    upto = Window.partitionBy("location_id").orderBy("visit_count").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = mean_of(F.sum("time_in_queue").over(upto), F.count("time_in_queue").over(upto))
+    return visits.where(F.col("visit_count") > 1).select(
+        "record_id", "location_id", "visit_count", "time_in_queue", running.alias("total_avg_queue_time")
     )
 
 

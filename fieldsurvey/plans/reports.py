@@ -25,7 +25,8 @@ from fieldsurvey.operators import (
 )
 from fieldsurvey.plans import jobs
 from fieldsurvey.session import join_path, materialize, new_work_folder
-from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, table_inventory as inventory
+from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, scan_table, table_path
+from fieldsurvey.sources import table_inventory as inventory
 from fieldsurvey.sources.schemas import PROJECT_UPDATES, VISITS, WATER_QUALITY
 from fieldsurvey.streaming import updates as update_stream
 from fieldsurvey.streaming import visits as visit_stream
@@ -56,8 +57,8 @@ def preview_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column count of each survey table."""
-    return inventory({n: read_table(spark, folder, n) for n in SURVEY_SCHEMAS})
+    """Row and stored column count of each survey table."""
+    return inventory({n: scan_table(spark, table_path(folder, n)) for n in SURVEY_SCHEMAS})
 
 
 # Well tests and staff records
@@ -478,13 +479,22 @@ def _stream(spark: SparkSession, folder: str, table: str, schema: StructType) ->
     return read_stream(spark, table_glob(folder, table), schema)
 
 
-def visits_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the visits, drop re-sent rows and append new ones to the visits table."""
-    work = new_work_folder(spark, "visits_stream_ingest")
+def _ingest_visits(spark: SparkSession, folder: str, work: str) -> str:
+    """Append arriving visits to a table without re-sent rows; returns its path."""
     target = join_path(work, "visits")
     rows = visit_stream.distinct_visits(_stream(spark, folder, "visits", VISITS))
-    run(start_append(rows, target, join_path(work, "_checkpoint")))
-    return spark.read.schema(VISITS).parquet(target)
+    run(start_append(rows, target, join_path(work, "_ingest_checkpoint")))
+    return target
+
+
+def visits_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the visits, drop re-sent rows and append new ones to the visits table."""
+    return spark.read.schema(VISITS).parquet(_ingest_visits(spark, folder, new_work_folder(spark, "visits_stream_ingest")))
+
+
+def _distinct_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingested visits table as a stream: what reads it keeps no state for each visit."""
+    return read_stream(spark, _ingest_visits(spark, folder, new_work_folder(spark, "visits_table")), VISITS)
 
 
 def _changelog_table(
@@ -498,7 +508,7 @@ def _changelog_table(
 
 def queue_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the hourly mean queue current as visits stream in."""
-    updates = visit_stream.hourly_queue_updates(_stream(spark, folder, "visits", VISITS))
+    updates = visit_stream.hourly_queue_updates(_distinct_visits_stream(spark, folder))
     latest = _changelog_table(
         spark, updates, "queue_by_hour_stream", ["hour_of_day"], ["n_queues", "queue_total"]
     )
@@ -507,7 +517,7 @@ def queue_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_queue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily visit counts and mean queue current as visits stream in."""
-    updates = visit_stream.daily_queue_updates(_stream(spark, folder, "visits", VISITS))
+    updates = visit_stream.daily_queue_updates(_distinct_visits_stream(spark, folder))
     latest = _changelog_table(
         spark, updates, "daily_queue_stream", ["visit_date"], ["n_visits", "n_queued", "queue_total"]
     )
@@ -516,7 +526,7 @@ def daily_queue_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def surveyor_daily_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep visits per surveyor and day current as visits stream in."""
-    updates = visit_stream.surveyor_daily_updates(_stream(spark, folder, "visits", VISITS))
+    updates = visit_stream.surveyor_daily_updates(_distinct_visits_stream(spark, folder))
     return _changelog_table(
         spark,
         updates,

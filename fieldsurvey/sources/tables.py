@@ -16,22 +16,18 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the declared column types."""
 
 
-def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
-    # Parquet written by other engines may store timestamps with a local-time
-    # flag that Spark reads as TIMESTAMP; both carry the same wall clock.
-    if isinstance(declared, T.TimestampNTZType):
-        return isinstance(stored, (T.TimestampNTZType, T.TimestampType))
-    return stored == declared
-
-
 def check_schema(stored: T.StructType, declared: T.StructType, table: str = "table") -> None:
-    """Raise SchemaMismatch unless every declared column is stored with its type."""
+    """Raise SchemaMismatch unless every declared column is stored with its type.
+
+    A timestamp with a time zone is not one without: read as such, its hours
+    would shift with the session's time zone.
+    """
     have = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
         if field.name not in have:
             problems.append(f"{field.name}: missing")
-        elif not _same_type(have[field.name], field.dataType):
+        elif have[field.name] != field.dataType:
             problems.append(
                 f"{field.name}: stored {have[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
@@ -51,22 +47,10 @@ def scan_table(
     """
     if schema is None:
         return spark.read.parquet(path)
-    check_schema(_stored_schema(spark, path), schema, name or path)
+    check_schema(spark.read.parquet(path).schema, schema, name or path)
     return spark.read.schema(schema).parquet(path)
 
 
-_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    # Stored tables are immutable (a new version is written to a new path), so
-    # one footer read per path and application is enough.
-    key = (spark.conf.get("spark.app.id", ""), path)
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _STORED_SCHEMAS[key]
-
-
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -144,7 +128,7 @@ def named_view(df: DataFrame, name: str) -> DataFrame:
 PREVIEW_VISITS_SQL = "SELECT * FROM visits ORDER BY record_id LIMIT 10"
 
 TABLE_INVENTORY_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS n_rows, CAST({len(schema.fields)} AS INTEGER) AS n_columns "
-    f"FROM {name}"
-    for name, schema in SURVEY_SCHEMAS.items()
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {name})) AS n_columns"
+    for name in SURVEY_SCHEMAS
 )

@@ -1,10 +1,11 @@
 """Streaming jobs over arriving visits and quality scores.
 
-Every job counts each ``record_id`` once: re-sent rows are identical, so a
-streaming de-duplication on the key drops them, and its state is restored
-from the checkpoint after a stop. Aggregates are emitted in update mode to a
-change log (see ``common.start_changelog``), which makes a replayed batch
-harmless.
+The ingest counts each ``record_id`` once: re-sent rows are identical, so a
+streaming de-duplication on the key drops them, and its state is restored from
+the checkpoint after a stop. The running tables read what the ingest has
+written, so only one job keeps state for each visit. Aggregates are emitted in
+update mode to a change log (see ``common.start_changelog``), which makes a
+replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -13,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import hour_label, mean_of, queued
-from fieldsurvey.streaming.common import day_event_time
-
-# How late (in event time) a visit may arrive and still count in its own day.
-DAY_LATENESS = "30 days"
 
 
 def distinct_visits(stream: DataFrame) -> DataFrame:
@@ -24,26 +21,14 @@ def distinct_visits(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["record_id"])
 
 
-def hourly_queue_updates(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Running count and sum of non-zero queues per hour of day.
+def hourly_queue_updates(visits: DataFrame) -> DataFrame:
+    """Running count and sum of non-zero queues per hour of day, over distinct visits.
 
-    By default there is no watermark: a late visit counts whenever it arrives.
-    The hour groups are few; the de-duplication state holds one entry per
-    record. With ``lateness``, re-sent copies are only recognised within that
-    much event time, which bounds the de-duplication state.
+    There is no watermark: a late visit counts whenever it arrives.
     """
     q = queued()
-    if lateness:
-        rows = (
-            stream.withColumn("_day_ts", day_event_time("time_of_record"))
-            .withWatermark("_day_ts", lateness)
-            .dropDuplicates(["record_id", "_day_ts"])
-        )
-    else:
-        rows = distinct_visits(stream)
-    return (
-        rows.groupBy(hour_label("time_of_record").alias("hour_of_day"))
-        .agg(F.count(q).alias("n_queues"), F.sum(q).alias("queue_total"))
+    return visits.groupBy(hour_label("time_of_record").alias("hour_of_day")).agg(
+        F.count(q).alias("n_queues"), F.sum(q).alias("queue_total")
     )
 
 
@@ -56,22 +41,15 @@ def hourly_queue_table(latest: DataFrame) -> DataFrame:
     )
 
 
-def daily_queue_updates(stream: DataFrame, lateness: str | None = DAY_LATENESS) -> DataFrame:
-    """Running visit count and queue totals per calendar day.
+def daily_queue_updates(visits: DataFrame) -> DataFrame:
+    """Running visit count and queue totals per calendar day, over distinct visits.
 
-    With ``lateness``, the watermark trails the latest day seen by that much:
-    rows within it still count in their own day, and both the de-duplication
-    and the day states older than it are dropped, so state stays bounded.
+    However late a visit arrives, it counts in its own day; the state holds one
+    row per day.
     """
-    rows = stream.withColumn("_day_ts", day_event_time("time_of_record"))
-    if lateness:
-        rows = rows.withWatermark("_day_ts", lateness)
     q = queued()
-    return (
-        rows.dropDuplicates(["record_id", "_day_ts"])
-        .groupBy("_day_ts", F.to_date("time_of_record").alias("visit_date"))
-        .agg(F.count(F.lit(1)).alias("n_visits"), F.count(q).alias("n_queued"), F.sum(q).alias("queue_total"))
-        .drop("_day_ts")
+    return visits.groupBy(F.to_date("time_of_record").alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.count(q).alias("n_queued"), F.sum(q).alias("queue_total")
     )
 
 
@@ -81,26 +59,20 @@ def daily_queue_table(latest: DataFrame) -> DataFrame:
     )
 
 
-def surveyor_daily_updates(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Running visits and queue minutes per surveyor and calendar day.
+def surveyor_daily_updates(visits: DataFrame) -> DataFrame:
+    """Running visits and queue minutes per surveyor and calendar day, over distinct visits.
 
     Grouping keys are (surveyor, day), so the surveyor with a large share of
     visits is spread over one group per day; partial aggregation runs before
     the state shuffle.
     """
-    rows = stream.where(F.col("assigned_employee_id").isNotNull()).withColumn(
-        "_day_ts", day_event_time("time_of_record")
-    )
-    if lateness:
-        rows = rows.withWatermark("_day_ts", lateness)
     return (
-        rows.dropDuplicates(["record_id", "_day_ts"])
-        .groupBy("assigned_employee_id", "_day_ts", F.to_date("time_of_record").alias("visit_date"))
+        visits.where(F.col("assigned_employee_id").isNotNull())
+        .groupBy("assigned_employee_id", F.to_date("time_of_record").alias("visit_date"))
         .agg(
             F.count(F.lit(1)).alias("n_visits"),
             F.coalesce(F.sum("time_in_queue"), F.lit(0)).cast("bigint").alias("total_queue"),
         )
-        .drop("_day_ts")
     )
 
 

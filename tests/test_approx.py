@@ -65,3 +65,12 @@ def test_queue_quantiles_within_rank_tolerance(spark, folder):
             target = q * n
             assert lo <= hi
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("sources", [15, 19])
+def test_distinct_counts_of_many_small_groups(spark, sources):
+    visits = spark.range(2_000 * sources).select(
+        (F.col("id") % 2_000).alias("assigned_employee_id"), F.concat(F.lit("s"), F.col("id").cast("string")).alias("source_id")
+    )
+    counts = approx.approx_distinct_sources_per_surveyor(visits)
+    assert counts.where(F.abs(F.col("approx_sources") - sources) > 0.05 * sources).count() == 0

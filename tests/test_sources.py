@@ -18,6 +18,28 @@ def test_type_mismatch_fails(spark):
         scan_table(spark, path, S.VISITS, "visits")
 
 
+def test_timestamp_with_a_zone_is_no_local_timestamp(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="zoned-"), "t.parquet")
+    spark.sql("SELECT timestamp'2022-01-01 08:00:00' AS t").write.parquet(path)
+    local = spark.sql("SELECT timestamp_ntz'2022-01-01 08:00:00' AS t")
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, path, local.schema)
+    # The same path is checked again after it was rewritten.
+    local.write.mode("overwrite").parquet(path)
+    assert scan_table(spark, path, local.schema).first() == local.first()
+
+
+def test_inventory_counts_stored_columns(spark):
+    from fieldsurvey.plans import reports
+
+    folder = tempfile.mkdtemp(prefix="inventory-")
+    for name, schema in S.SURVEY_SCHEMAS.items():
+        table = spark.createDataFrame([], schema)
+        (table.withColumn("added", F.lit(1)) if name == "employee" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    got = {r.table_name: r.n_columns for r in reports.table_inventory(spark, folder).collect()}
+    assert got == {n: len(s.fields) + (n == "employee") for n, s in S.SURVEY_SCHEMAS.items()}
+
+
 def test_inventory_counts_rows_and_columns(spark):
     a = spark.createDataFrame([(1,), (1,)], "x int")
     b = spark.createDataFrame([], "x int, y string")

@@ -69,7 +69,7 @@ def test_hourly_and_daily_tables_converge(spark, folder):
     def start_hourly(path):
         stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=2)
         return start_changelog(
-            visit_stream.hourly_queue_updates(stream), os.path.join(work, "hourly"), os.path.join(work, "ck1")
+            visit_stream.hourly_queue_updates(visit_stream.distinct_visits(stream)), os.path.join(work, "hourly"), os.path.join(work, "ck1")
         )
 
     _restarting_run(start_hourly, os.path.join(work, "landing-h"), chunks)
@@ -86,7 +86,7 @@ def test_hourly_and_daily_tables_converge(spark, folder):
     def start_daily(path):
         stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=1)
         return start_changelog(
-            visit_stream.daily_queue_updates(stream), os.path.join(work, "daily"), os.path.join(work, "ck2")
+            visit_stream.daily_queue_updates(visit_stream.distinct_visits(stream)), os.path.join(work, "daily"), os.path.join(work, "ck2")
         )
 
     _restarting_run(start_daily, os.path.join(work, "landing-d"), chunks)
@@ -127,7 +127,7 @@ def test_surveyor_daily_and_score_enrichment_restart(spark, folder):
     def start_activity(path):
         stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=1)
         return start_changelog(
-            visit_stream.surveyor_daily_updates(stream), os.path.join(work, "activity"), os.path.join(work, "ck1")
+            visit_stream.surveyor_daily_updates(visit_stream.distinct_visits(stream)), os.path.join(work, "activity"), os.path.join(work, "ck1")
         )
 
     _restarting_run(start_activity, os.path.join(work, "landing-a"), chunks)
@@ -168,25 +168,21 @@ def test_replayed_batch_leaves_the_table_unchanged(spark):
     assert got == {"a": 5, "b": 2}
 
 
-def test_hourly_table_with_bounded_lateness(spark, folder):
-    work = tempfile.mkdtemp(prefix="hourly-late-")
-    visits = read_table(spark, folder, "visits")
-    chunks = _chunks(visits, 3, "record_id")
+def test_late_visits_count_in_their_own_day(spark):
+    work = tempfile.mkdtemp(prefix="late-visits-")
+    # One file per batch; the late rows come after batches that a watermark would have moved on.
+    times = ["2023-05-01 00:00:00", "2023-05-02 12:00:00", "2023-06-01 12:00:00", "2023-05-02 13:00:00", "2023-05-02 12:00:00", "2022-04-27 12:00:00", "2023-06-01 13:00:00"]
+    rows = [(i, "s", "w", t, 1, 10, 1) for i, t in enumerate(times)]
+    table = spark.createDataFrame(rows, "record_id long, location_id string, source_id string, t string, visit_count int, time_in_queue int, assigned_employee_id long")
+    visits = table.withColumn("time_of_record", F.to_timestamp_ntz("t")).select(*S.VISITS.fieldNames())
 
     def start(path):
         stream = read_stream(spark, path, S.VISITS, max_files_per_trigger=1)
-        updates = visit_stream.hourly_queue_updates(stream, lateness="3650 days")
-        return start_changelog(updates, os.path.join(work, "log"), os.path.join(work, "ck"))
+        return start_changelog(visit_stream.daily_queue_updates(stream), os.path.join(work, "log"), os.path.join(work, "ck"))
 
-    _restarting_run(start, os.path.join(work, "landing"), chunks)
-    got = visit_stream.hourly_queue_table(
-        latest_rows(spark, os.path.join(work, "log"), ["hour_of_day"], ["n_queues", "queue_total"])
-    )
-    q = F.when(F.col("time_in_queue") != 0, F.col("time_in_queue"))
-    want = visits.distinct().groupBy(F.format_string("%02d:00", F.hour("time_of_record")).alias("hour_of_day")).agg(
-        F.count(q).alias("n_queues"), (F.sum(q) / F.count(q)).alias("average_queue_time")
-    )
-    assert rows_of(got) == rows_of(want)
+    _restarting_run(start, os.path.join(work, "landing"), [visits.where(F.col("record_id") == i) for i in range(len(rows))])
+    got = latest_rows(spark, os.path.join(work, "log"), ["visit_date"], ["n_visits", "n_queued", "queue_total"])
+    assert {str(r.visit_date): r.n_visits for r in got.collect()} == {"2023-05-01": 1, "2023-05-02": 3, "2023-06-01": 2, "2022-04-27": 1}
 
 
 def test_compacted_changelog_gives_the_same_table(spark):
