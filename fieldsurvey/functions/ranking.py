@@ -26,13 +26,16 @@ def sequential_number(
     name: str = "n",
     start: int = 1,
     num_ranges: int | None = None,
+    running: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in ``order_by`` order, restarting per group.
 
     Equivalent to ``row_number().over(partitionBy(partition_by).orderBy(order_by))``
     (rows tied on the whole key get consecutive numbers in some order).
+    ``running`` maps new columns to the columns whose running totals they hold.
     """
     spark = df.sparkSession
+    running = running or {}
     checkpoint_dir(spark)
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,8 +47,13 @@ def sequential_number(
         .checkpoint(eager=True)
     )
     within = Window.partitionBy("_range", *partition_by).orderBy(*order_by, F.col("_row_tag"))
-    numbered = tagged.withColumn("_local", F.row_number().over(within))
-    sizes = tagged.groupBy("_range", *partition_by).agg(F.count(F.lit(1)).alias("_size"))
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = tagged.withColumns(
+        {"_local": F.row_number().over(within)} | {f"_local_{new}": F.sum(old).over(so_far) for new, old in running.items()}
+    )
+    sizes = tagged.groupBy("_range", *partition_by).agg(
+        F.count(F.lit(1)).alias("_size"), *[F.sum(old).alias(f"_size_{new}") for new, old in running.items()]
+    )
     earlier = (
         Window.partitionBy(*partition_by)
         .orderBy("_range")
@@ -55,6 +63,7 @@ def sequential_number(
         F.col("_range").alias("_o_range"),
         *[F.col(c).alias(f"_o_{c}") for c in partition_by],
         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_size_{new}").over(earlier), F.lit(0)).alias(f"_offset_{new}") for new in running],
     )
     cond = reduce(
         lambda a, b: a & b,
@@ -65,4 +74,5 @@ def sequential_number(
     return joined.select(
         *[numbered[c] for c in df.columns],
         (F.lit(start - 1) + F.col("_offset") + F.col("_local")).alias(name),
+        *[(F.col(f"_offset_{new}") + F.coalesce(f"_local_{new}", F.lit(0))).alias(new) for new in running],
     )

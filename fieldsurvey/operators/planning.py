@@ -158,16 +158,20 @@ def source_visits(src: DataFrame, poll: DataFrame, visits: DataFrame, loc: DataF
     return rows.join(loc.select("location_id", "address", "town_name", "province_name"), "location_id")
 
 
-def source_site_details(src: DataFrame, poll: DataFrame, visits: DataFrame, loc: DataFrame) -> DataFrame:
+def source_site_details(src: DataFrame, repaired_poll: DataFrame, visits: DataFrame, loc: DataFrame) -> DataFrame:
     """Every visit's address and place with its source id, type and well test result."""
-    return source_visits(src, poll, visits, loc).select(
+    return source_visits(src, repaired_poll, visits, loc).select(
         "address", "town_name", "province_name", "source_id", "type_of_water_source", "results"
     )
 
 
 SOURCE_VISITS_FROM_SQL = """
 FROM water_source ws
-LEFT JOIN well_pollution wp ON ws.source_id = wp.source_id
+LEFT JOIN (
+  SELECT source_id, CASE WHEN lower(results) = 'clean' AND biological > 0.01 THEN 'Contaminated: Biological'
+                         ELSE results END AS results
+  FROM well_pollution
+) wp ON ws.source_id = wp.source_id
 JOIN visits v ON ws.source_id = v.source_id
 JOIN locations l ON v.location_id = l.location_id
 """
@@ -332,3 +336,57 @@ SHARED_TAP_CROWDING_BY_TOWN_SQL = (
     + " WHERE v.visit_count = 1 AND lower(trim(ws.type_of_water_source, ' ')) = 'shared_tap' "
     "AND l.province_name IS NOT NULL AND l.town_name IS NOT NULL GROUP BY 1, 2"
 )
+
+
+def national_headline_figures(loc: DataFrame, src: DataFrame, repaired_poll: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row of figures for the whole country, over all stored rows.
+
+    Shares of people weigh each source by the people it serves; broken home
+    taps are a share of the people on home taps.
+    """
+    kind, people = folded("type_of_water_source"), F.col("number_of_people_served")
+    on = lambda *kinds: F.coalesce(F.sum(F.when(kind.isin(*kinds), people)), F.lit(0))
+    share = lambda part, whole: whole_round(percent(part, whole))
+    rows = F.count(F.lit(1))
+    parts = [
+        loc.agg(share(F.count(F.when(folded("location_type") == "rural", 1)), rows).alias("pct_rural")),
+        src.agg(
+            share(on("shared_tap"), F.sum(people)).alias("pct_shared_tap"),
+            F.avg(F.when(kind == "shared_tap", people)).alias("people_per_shared_tap"),
+            share(on("tap_in_home", "tap_in_home_broken"), F.sum(people)).alias("pct_home_tap"),
+            share(on("tap_in_home_broken"), on("tap_in_home", "tap_in_home_broken")).alias("pct_home_tap_broken"),
+            share(on("well"), F.sum(people)).alias("pct_well"),
+        ),
+        repaired_poll.agg(share(F.count(F.when(F.lower("results") == "clean", 1)), rows).alias("pct_wells_clean")),
+        visits.agg(F.avg(queued()).alias("avg_queue")),
+    ]
+    figures = [c for part in parts for c in part.columns]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    return together.agg(*[F.max(c).alias(c) for c in figures])
+
+
+NATIONAL_HEADLINE_FIGURES_SQL = """
+WITH s AS (
+  SELECT lower(trim(type_of_water_source, ' ')) AS kind, number_of_people_served AS people FROM water_source
+), t AS (
+  SELECT sum(people) AS everyone, coalesce(sum(people) FILTER (kind = 'shared_tap'), 0) AS shared,
+         avg(people) FILTER (kind = 'shared_tap') AS per_tap,
+         coalesce(sum(people) FILTER (kind IN ('tap_in_home', 'tap_in_home_broken')), 0) AS home,
+         coalesce(sum(people) FILTER (kind = 'tap_in_home_broken'), 0) AS broken,
+         coalesce(sum(people) FILTER (kind = 'well'), 0) AS well
+  FROM s
+)
+SELECT (SELECT CAST(round(100.0 * count(*) FILTER (lower(trim(location_type, ' ')) = 'rural') / nullif(count(*), 0)) AS BIGINT)
+        FROM locations) AS pct_rural,
+       CAST(round(100.0 * shared / nullif(everyone, 0)) AS BIGINT) AS pct_shared_tap,
+       per_tap AS people_per_shared_tap,
+       CAST(round(100.0 * home / nullif(everyone, 0)) AS BIGINT) AS pct_home_tap,
+       CAST(round(100.0 * broken / nullif(home, 0)) AS BIGINT) AS pct_home_tap_broken,
+       CAST(round(100.0 * well / nullif(everyone, 0)) AS BIGINT) AS pct_well,
+       (SELECT CAST(round(100.0 * count(*) FILTER (lower(results) = 'clean' AND NOT coalesce(biological > 0.01, false))
+                    / nullif(count(*), 0)) AS BIGINT) FROM well_pollution) AS pct_wells_clean,
+       (SELECT avg(nullif(time_in_queue, 0)) FROM visits) AS avg_queue
+FROM t
+"""

@@ -5,7 +5,9 @@ status updates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import folded, sequential_number
@@ -48,14 +50,14 @@ def _improvement_rule_sql(kind: str, result: str, queue: str) -> str:
 
 def improvement_plan(
     src: DataFrame,
-    poll: DataFrame,
+    repaired_poll: DataFrame,
     visits: DataFrame,
     loc: DataFrame,
     queue_limit: int = QUEUE_LIMIT,
     first_visit_only: bool = False,
 ) -> DataFrame:
     """Every visited source with its rule-based improvement (NULL rows kept)."""
-    rows = source_visits(src, poll, visits, loc)
+    rows = source_visits(src, repaired_poll, visits, loc)
     if first_visit_only:
         rows = rows.where(F.col("visit_count") == 1)
     return rows.select(
@@ -79,49 +81,44 @@ IMPROVEMENT_PLAN_SQL = (
 )
 
 
-def project_backlog(
-    visits: DataFrame,
-    src: DataFrame,
-    loc: DataFrame,
-    repaired_poll: DataFrame,
-    queue_limit: int = QUEUE_LIMIT,
-    start_id: int = 1,
+# What makes two projects the same project, in the order that projects are numbered.
+PROJECT_CONTENT = ["source_id", "improvement", "address", "town", "province", "source_type"]
+
+
+def needed_projects(
+    visits: DataFrame, src: DataFrame, loc: DataFrame, repaired_poll: DataFrame, queue_limit: int = QUEUE_LIMIT
 ) -> DataFrame:
-    """The project table: one project per first-visited source needing work.
+    """The distinct projects (``PROJECT_CONTENT``) that first-visited sources need.
 
     ``repaired_poll`` must be the repaired pollution table, otherwise wells
-    mislabelled clean get no filter. Identical projects collapse; ids run
-    from ``start_id`` in (source_id, improvement, address, town, province)
-    order, assigned by range-partitioned numbering rather than a
-    single-task window.
+    mislabelled clean get no filter.
     """
     first = first_visit_sites(visits, loc, src).join(
         repaired_poll.select("source_id", "results"), "source_id", "left"
     )
-    projects = (
+    improvement = improvement_rule(F.col("type_of_water_source"), F.col("results"), F.col("time_in_queue"), queue_limit)
+    return (
         first.select(
             "source_id",
-            F.col("address"),
+            improvement.alias("improvement"),
+            "address",
             F.col("town_name").alias("town"),
             F.col("province_name").alias("province"),
             F.col("type_of_water_source").alias("source_type"),
-            improvement_rule(
-                F.col("type_of_water_source"), F.col("results"), F.col("time_in_queue"), queue_limit
-            ).alias("improvement"),
         )
         .where(F.col("improvement").isNotNull())
         .distinct()
     )
-    numbered = sequential_number(
-        projects,
-        order_by=[
-            F.col(c).asc_nulls_first()
-            for c in ("source_id", "improvement", "address", "town", "province", "source_type")
-        ],
-        name="project_id",
-        start=start_id,
-    )
-    return numbered.select(
+
+
+def number_projects(needed: DataFrame, start_id: int = 1) -> DataFrame:
+    """``needed`` as new rows of the project table, in the backlog.
+
+    Ids run from ``start_id`` in ``PROJECT_CONTENT`` order, assigned by
+    range-partitioned numbering rather than a single-task window.
+    """
+    order = [F.col(c).asc_nulls_first() for c in PROJECT_CONTENT]
+    return sequential_number(needed, order_by=order, name="project_id", start=start_id).select(
         F.col("project_id").cast("bigint"),
         "source_id",
         "address",
@@ -135,6 +132,25 @@ def project_backlog(
     )
 
 
+def project_backlog(
+    visits: DataFrame,
+    src: DataFrame,
+    loc: DataFrame,
+    repaired_poll: DataFrame,
+    queue_limit: int = QUEUE_LIMIT,
+    start_id: int = 1,
+) -> DataFrame:
+    """The project table: one project per first-visited source needing work."""
+    return number_projects(needed_projects(visits, src, loc, repaired_poll, queue_limit), start_id)
+
+
+def missing_projects(needed: DataFrame, projects: DataFrame) -> DataFrame:
+    """Those of ``needed`` that the project table lacks; NULL equals NULL."""
+    known = projects.select(*[F.col(c).alias(f"_{c}") for c in PROJECT_CONTENT])
+    same = reduce(lambda a, b: a & b, [needed[c].eqNullSafe(known[f"_{c}"]) for c in PROJECT_CONTENT])
+    return needed.join(known, same, "left_anti")
+
+
 PROJECT_BACKLOG_SQL = (
     "WITH rp AS (" + "SELECT source_id, CASE WHEN lower(results) = 'clean' AND biological > 0.01 "
     "THEN 'Contaminated: Biological' ELSE results END AS results FROM well_pollution), "
@@ -277,17 +293,9 @@ def _canonical_status(status: Column) -> Column:
     return expr
 
 
-def known_source_ids(src: DataFrame) -> DataFrame:
-    """The distinct source ids, the reference set that updates are checked against."""
-    return src.select("source_id").distinct()
-
-
-def classify_updates(updates: DataFrame, src: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Updates with ``canonical_status`` and ``reject_reason`` (NULL when valid).
-
-    ``known`` may pass a precomputed (for example cached) ``known_source_ids``.
-    """
-    known = (known if known is not None else known_source_ids(src)).withColumn("_known", F.lit(True))
+def classify_updates(updates: DataFrame, src: DataFrame) -> DataFrame:
+    """Updates with ``canonical_status`` and ``reject_reason`` (NULL when valid)."""
+    known = src.select("source_id").distinct().withColumn("_known", F.lit(True))
     tagged = updates.join(known, "source_id", "left").withColumn(
         "canonical_status", _canonical_status(F.col("source_status"))
     )
@@ -409,13 +417,18 @@ PROJECT_PROGRESS_SUMMARY_SQL = (
 _TAPS_PATTERN = r"^Install (\d+) taps nearby$"
 
 
+def _work_and_taps() -> tuple[Column, Column]:
+    """The kind of work a project needs, and how many taps (NULL for other work)."""
+    is_taps = F.col("improvement").rlike(_TAPS_PATTERN)
+    taps = F.when(is_taps, F.regexp_extract("improvement", _TAPS_PATTERN, 1).cast("bigint"))
+    return F.when(is_taps, F.lit("Install taps nearby")).otherwise(F.col("improvement")), taps
+
+
 def repair_demand_by_town(projects: DataFrame) -> DataFrame:
     """Projects and taps to install per (province, town, kind of work)."""
-    is_taps = F.col("improvement").rlike(_TAPS_PATTERN)
-    work = F.when(is_taps, F.lit("Install taps nearby")).otherwise(F.col("improvement"))
-    taps = F.when(is_taps, F.regexp_extract("improvement", _TAPS_PATTERN, 1).cast("bigint")).otherwise(0)
+    work, taps = _work_and_taps()
     return (
-        projects.select("province", "town", work.alias("work"), taps.alias("_taps"))
+        projects.select("province", "town", work.alias("work"), F.coalesce(taps, F.lit(0)).alias("_taps"))
         .groupBy("province", "town", "work")
         .agg(F.count(F.lit(1)).alias("n_projects"), F.sum("_taps").cast("bigint").alias("taps_needed"))
     )
@@ -429,3 +442,130 @@ REPAIR_DEMAND_BY_TOWN_SQL = (
     "THEN CAST(regexp_extract(improvement, '^Install (\\d+) taps nearby$', 1) AS BIGINT) ELSE 0 END) "
     "AS BIGINT) AS taps_needed FROM p GROUP BY 1, 2, 3"
 )
+
+
+# The first year in which a project's source was seen decides when the project joined the table.
+EXTEND_PROJECT_BACKLOG_SQL = (
+    "WITH rp AS (SELECT source_id, CASE WHEN lower(results) = 'clean' AND biological > 0.01 "
+    "THEN 'Contaminated: Biological' ELSE results END AS results FROM well_pollution), "
+    "p AS (SELECT v.source_id, l.address, l.town_name AS town, l.province_name AS province, "
+    "ws.type_of_water_source AS source_type, year(v.time_of_record) AS y, "
+    + _improvement_rule_sql("ws.type_of_water_source", "rp.results", "v.time_in_queue")
+    + " AS improvement "
+    + FIRST_VISIT_SITES_FROM_SQL
+    + " LEFT JOIN rp ON rp.source_id = ws.source_id WHERE v.visit_count = 1), "
+    "f AS (SELECT source_id, improvement, address, town, province, source_type, min(y) AS y FROM p "
+    "WHERE improvement IS NOT NULL GROUP BY ALL) "
+    "SELECT CAST(row_number() OVER (ORDER BY y, source_id NULLS FIRST, improvement NULLS FIRST, "
+    "address NULLS FIRST, town NULLS FIRST, province NULLS FIRST, source_type NULLS FIRST) AS BIGINT) "
+    "AS project_id, source_id, address, town, province, source_type, improvement, "
+    "'Backlog' AS source_status, CAST(NULL AS DATE) AS date_of_completion, "
+    "CAST(NULL AS VARCHAR) AS comments FROM f"
+)
+
+
+def crew_work_list(updated_projects: DataFrame, src: DataFrame) -> DataFrame:
+    """Open projects of each province, those that help most people first.
+
+    ``people_so_far`` are the people reached once a crew has worked down to
+    that position. Positions and totals are built over ranges of rows, so a
+    province with very many projects is not held by one task.
+    """
+    people = src.groupBy(F.col("source_id").alias("_source_id")).agg(F.max("number_of_people_served").alias("_people"))
+    open_projects = updated_projects.where(~F.col("source_status").eqNullSafe("Complete"))
+    rows = open_projects.join(people, open_projects["source_id"] == people["_source_id"], "left").select(
+        "project_id", "province", "source_id", "town", "improvement", "source_status",
+        F.coalesce(F.col("_people"), F.lit(0)).cast("bigint").alias("people_served"),
+    )
+    ordered = sequential_number(
+        rows, [F.desc("people_served"), F.asc("project_id")], ["province"], "position", running={"people_so_far": "people_served"}
+    )
+    return ordered.select(
+        "project_id", "province", F.col("position").cast("bigint").alias("position"), "source_id", "town",
+        "improvement", "source_status", "people_served", "people_so_far",
+    )
+
+
+CREW_WORK_LIST_SQL = (
+    "WITH p AS (" + PROJECT_BACKLOG_SQL + "), u AS (" + APPLY_PROJECT_UPDATES_SQL + "), "
+    "s AS (SELECT source_id, max(number_of_people_served) AS people FROM water_source GROUP BY 1), "
+    "o AS (SELECT p.project_id, p.province, p.source_id, p.town, p.improvement, "
+    "coalesce(u.source_status, p.source_status) AS source_status, CAST(coalesce(s.people, 0) AS BIGINT) AS people_served "
+    "FROM p LEFT JOIN u ON u.source_id = p.source_id LEFT JOIN s ON s.source_id = p.source_id "
+    "WHERE coalesce(u.source_status, p.source_status) <> 'Complete') "
+    "SELECT project_id, province, row_number() OVER w AS position, source_id, town, improvement, source_status, "
+    "people_served, CAST(sum(people_served) OVER w AS BIGINT) AS people_so_far FROM o "
+    "WINDOW w AS (PARTITION BY province ORDER BY people_served DESC, project_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+
+
+def project_status_history(classified: DataFrame) -> DataFrame:
+    """Which status each source held from when to when, from its valid updates.
+
+    Of updates with the same time the one with the greatest ``update_id``
+    counts; neighbouring updates with the same status form one period.
+    """
+    valid = classified.where(F.col("reject_reason").isNull())
+    moments = valid.groupBy("source_id", "updated_at").agg(
+        F.max(F.struct("update_id", "canonical_status"))["canonical_status"].alias("source_status")
+    )
+    in_time = Window.partitionBy("source_id").orderBy("updated_at")
+    starts = moments.withColumn("_before", F.lag("source_status").over(in_time)).where(
+        ~F.col("source_status").eqNullSafe(F.col("_before"))
+    )
+    return starts.select(
+        "source_id",
+        "source_status",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_time).alias("valid_to"),
+    )
+
+
+PROJECT_STATUS_HISTORY_SQL = """
+WITH c AS (
+  SELECT source_id, updated_at, update_id,
+         CASE lower(trim(source_status, ' '))
+           WHEN 'backlog' THEN 'Backlog' WHEN 'in progress' THEN 'In progress'
+           WHEN 'complete' THEN 'Complete' END AS source_status
+  FROM project_updates
+  WHERE source_id IN (SELECT source_id FROM water_source WHERE source_id IS NOT NULL)
+), m AS (
+  SELECT source_id, updated_at, arg_max(source_status, update_id) AS source_status
+  FROM c WHERE source_status IS NOT NULL GROUP BY 1, 2
+), s AS (
+  SELECT *, lag(source_status) OVER (PARTITION BY source_id ORDER BY updated_at) AS before FROM m
+)
+SELECT source_id, source_status, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY source_id ORDER BY updated_at) AS valid_to
+FROM s WHERE before IS DISTINCT FROM source_status
+"""
+
+
+def province_repair_cost(projects: DataFrame, costs: DataFrame) -> DataFrame:
+    """Projects, units of work and their cost per (province, kind of work), with the province's total.
+
+    Work without a price has no cost and adds nothing to the total.
+    """
+    work, taps = _work_and_taps()
+    demand = (
+        projects.select("province", work.alias("work"), F.coalesce(taps, F.lit(1)).alias("units"))
+        .groupBy("province", "work")
+        .agg(F.count(F.lit(1)).alias("n_projects"), F.sum("units").alias("units"))
+    )
+    priced = demand.join(costs.select("work", "unit_cost"), "work", "left").withColumn("cost", F.col("units") * F.col("unit_cost"))
+    return priced.select(
+        "province", "work", "n_projects", "units", "unit_cost", "cost",
+        F.sum("cost").over(Window.partitionBy("province")).alias("province_cost"),
+    )
+
+
+PROVINCE_REPAIR_COST_SQL = (
+    "WITH p AS (" + PROJECT_BACKLOG_SQL + "), t AS (SELECT province, improvement, "
+    "TRY_CAST(regexp_extract(improvement, '^Install (\\d+) taps nearby$', 1) AS BIGINT) AS taps FROM p), "
+    "d AS (SELECT province, CASE WHEN taps IS NULL THEN improvement ELSE 'Install taps nearby' END AS work, "
+    "count(*) AS n_projects, CAST(sum(coalesce(taps, 1)) AS BIGINT) AS units FROM t GROUP BY 1, 2) "
+    "SELECT d.*, c.unit_cost, d.units * c.unit_cost AS cost, "
+    "CAST(sum(d.units * c.unit_cost) OVER (PARTITION BY d.province) AS BIGINT) AS province_cost "
+    "FROM d LEFT JOIN repair_costs c ON c.work = d.work"
+)

@@ -1,8 +1,9 @@
 """End-to-end jobs that write tables.
 
-Each job writes into a folder it is given and never overwrites: every output
-goes to a path that must not exist yet, so a rerun uses a new folder and a
-half-finished run leaves the previous outputs intact. Outputs are read back
+Each job writes into a folder it is given and never overwrites. Most outputs
+go to a path that must not exist yet, so a rerun uses a new folder and a
+half-finished run leaves the previous outputs intact; the project table and
+the status table last, and runs append to them. Outputs are read back
 from storage, which also cuts the lineage of later steps.
 """
 
@@ -15,9 +16,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.operators import cleaning, repairs
+from fieldsurvey.operators import audit, cleaning, locations, planning, repairs, segments
 from fieldsurvey.session import join_path
-from fieldsurvey.sources import SURVEY_SCHEMAS, read_table, snapshot_table
+from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, read_table, snapshot_table, stored_rows
+from fieldsurvey.sources.schemas import PROJECT_PROGRESS
+from fieldsurvey.streaming.updates import merge_updates, next_batch, project_status, rejected_updates
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -162,17 +165,16 @@ def project_backlog_job(
     visits: DataFrame,
     src: DataFrame,
     loc: DataFrame,
-    raw_poll: DataFrame,
+    repaired_poll: DataFrame,
     target_folder: str,
     check: bool = True,
 ) -> BacklogOutputs:
-    """Repair the well tests, build the backlog, write the project table and
+    """Build the backlog from repaired well tests, write the project table and
     check the written table against the project rules (the check is written
     as ``project_violations``; ``check=False`` leaves it out, with
     ``violations`` then None)."""
-    repaired = cleaning.repair_well_pollution(raw_poll)
     projects = write_table(
-        repairs.project_backlog(visits, src, loc, repaired), join_path(target_folder, "project_progress")
+        repairs.project_backlog(visits, src, loc, repaired_poll), join_path(target_folder, "project_progress")
     )
     violations = (
         write_table(repairs.project_violations(projects, src), join_path(target_folder, "project_violations"))
@@ -182,34 +184,68 @@ def project_backlog_job(
     return BacklogOutputs(projects, violations)
 
 
+def extend_project_backlog_job(
+    visits: DataFrame, src: DataFrame, loc: DataFrame, repaired_poll: DataFrame, projects_path: str
+) -> DataFrame:
+    """Append the projects that ``visits`` call for and the stored project table lacks.
+
+    New projects take the ids after the highest one; stored ones keep their
+    id, status and comments. Running the job again adds nothing.
+    """
+    projects = stored_rows(visits.sparkSession, projects_path, PROJECT_PROGRESS)
+    last_id = projects.agg(F.coalesce(F.max("project_id"), F.lit(0))).first()[0]
+    missing = repairs.missing_projects(repairs.needed_projects(visits, src, loc, repaired_poll), projects)
+    repairs.number_projects(missing, last_id + 1).write.mode("append").parquet(projects_path)
+    return stored_rows(visits.sparkSession, projects_path, PROJECT_PROGRESS)
+
+
 @dataclass(frozen=True)
 class UpdateOutputs:
     latest: DataFrame
     rejected: DataFrame
-    projects: DataFrame
 
 
-def apply_project_updates_job(
-    updates: DataFrame, src: DataFrame, projects: DataFrame, target_folder: str
-) -> UpdateOutputs:
-    """Quarantine invalid updates with the reason, keep each source's latest
-    valid update, and write the project table merged with it.
+def apply_project_updates_job(updates: DataFrame, src: DataFrame, status_folder: str) -> UpdateOutputs:
+    """Merge updates into the lasting status table below ``status_folder``.
 
-    The result depends only on the set of updates, never on their arrival
-    order, so rerunning the job, or restarting it after a stop, writes the
-    same tables again into a new folder; nothing is applied twice.
+    The table keeps each source's latest valid update; invalid ones are kept
+    with the reason. Late updates never replace later ones, and running the
+    job again, or after a stop, applies nothing twice.
     """
-    classified = repairs.classify_updates(updates, src).persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = write_table(
-        classified.where(F.col("reject_reason").isNotNull()).drop("canonical_status"),
-        join_path(target_folder, "rejected_updates"),
-    )
-    latest = write_table(repairs.latest_valid_updates(classified), join_path(target_folder, "latest_updates"))
-    classified.unpersist()
-    merged = write_table(
-        repairs.merge_project_updates(projects, latest), join_path(target_folder, "project_progress")
-    )
-    return UpdateOutputs(latest, rejected, merged)
+    spark = updates.sparkSession
+    merge_updates(updates, src, status_folder, next_batch(spark, status_folder))
+    return UpdateOutputs(project_status(spark, status_folder), rejected_updates(spark, status_folder))
+
+
+def publish_tables(relations: dict[str, DataFrame], target_folder: str) -> dict[str, DataFrame]:
+    """Store each relation and publish it under its name, replacing what was published before."""
+    return {name: named_view(write_table(df, join_path(target_folder, name)), name) for name, df in relations.items()}
+
+
+PUBLISHED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE SELECT * FROM ({sql}))) AS n_columns"
+    for name, sql in {
+        "incorrect_records": audit.INCORRECT_RECORDS_SQL,
+        "combined_analysis_table": planning.COMBINED_ANALYSIS_SQL,
+        "town_aggregated_water_access": planning.TOWN_SOURCE_SHARE_SQL,
+    }.items()
+)
+
+
+def clean_place_names_job(loc: DataFrame, target_folder: str) -> DataFrame:
+    """Write the sites with one spelling for each place, and the list of replaced spellings."""
+    spellings = write_table(locations.place_spellings(loc), join_path(target_folder, "spellings"))
+    write_table(locations.replaced_spellings(spellings), join_path(target_folder, "replaced_spellings"))
+    return write_table(locations.clean_place_names(loc, spellings), join_path(target_folder, "locations.parquet"))
+
+
+def segment_water_sources_job(src: DataFrame, visits: DataFrame, poll: DataFrame, target_folder: str) -> DataFrame:
+    """Write the segmented sources and each segment's size and means."""
+    found = segments.segment_water_sources(segments.source_measures(src, visits, poll))
+    stored = write_table(found, join_path(target_folder, "segments"))
+    write_table(segments.segment_profile(stored), join_path(target_folder, "segment_profile"))
+    return stored
 
 
 def _quarantine_condition_sql(table: str) -> str:
@@ -245,6 +281,7 @@ class RefreshOutputs:
     staff: DataFrame
     backlog: BacklogOutputs
     updates: UpdateOutputs
+    projects: DataFrame
 
 
 def refresh_survey(spark: SparkSession, source_folder: str, target_folder: str, email_domain: str) -> RefreshOutputs:
@@ -266,10 +303,13 @@ def refresh_survey(spark: SparkSession, source_folder: str, target_folder: str,
         table("employee"), email_domain, join_path(target_folder, "staff", "employee.parquet")
     )
     backlog = project_backlog_job(
-        table("visits"), table("water_source"), table("locations"), table("well_pollution"),
+        table("visits"), table("water_source"), table("locations"), repaired.repaired,
         join_path(target_folder, "backlog"),
     )
     updates = apply_project_updates_job(
-        table("project_updates"), table("water_source"), backlog.projects, join_path(target_folder, "updates")
+        table("project_updates"), table("water_source"), join_path(target_folder, "updates")
+    )
+    projects = write_table(
+        repairs.merge_project_updates(backlog.projects, updates.latest), join_path(target_folder, "project_progress")
     )
-    return RefreshOutputs(ingest_report, repaired, staff, backlog, updates)
+    return RefreshOutputs(ingest_report, repaired, staff, backlog, updates, projects)

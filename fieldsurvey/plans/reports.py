@@ -8,8 +8,8 @@ shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldsurvey.operators import (
@@ -25,9 +25,9 @@ from fieldsurvey.operators import (
 )
 from fieldsurvey.plans import jobs
 from fieldsurvey.session import join_path, materialize, new_work_folder
-from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, scan_table, table_path
+from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, scan_table, stored_rows, table_path
 from fieldsurvey.sources import table_inventory as inventory
-from fieldsurvey.sources.schemas import PROJECT_UPDATES, VISITS, WATER_QUALITY
+from fieldsurvey.sources.schemas import PROJECT_PROGRESS, PROJECT_UPDATES, REPAIR_COSTS, VISITS, WATER_QUALITY
 from fieldsurvey.streaming import updates as update_stream
 from fieldsurvey.streaming import visits as visit_stream
 from fieldsurvey.streaming.common import latest_rows, read_stream, run, start_append, start_changelog, table_glob
@@ -369,8 +369,8 @@ def province_source_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def town_source_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Per town, the share of people on each kind of source."""
-    return planning.town_source_share(_share_rows(spark, folder))
+    """Per town, the share of people on each kind of source; published as a view."""
+    return named_view(planning.town_source_share(_share_rows(spark, folder)), "town_aggregated_water_access")
 
 
 def broken_tap_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,18 +380,21 @@ def broken_tap_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_site_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit's place with its source and well test result."""
-    return planning.source_site_details(*_t(spark, folder, "water_source", "well_pollution", "visits", "locations"))
+    src, poll, visits, loc = _t(spark, folder, "water_source", "well_pollution", "visits", "locations")
+    return planning.source_site_details(src, cleaning.repair_well_pollution(poll), visits, loc)
 
 
 def improvement_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-based repair action for every visited source."""
-    return repairs.improvement_plan(*_t(spark, folder, "water_source", "well_pollution", "visits", "locations"))
+    src, poll, visits, loc = _t(spark, folder, "water_source", "well_pollution", "visits", "locations")
+    return repairs.improvement_plan(src, cleaning.repair_well_pollution(poll), visits, loc)
 
 
 def _backlog(spark: SparkSession, folder: str, check: bool = False) -> jobs.BacklogOutputs:
     # Reports that only read the project table skip the rule check.
     visits, src, loc, poll = _t(spark, folder, "visits", "water_source", "locations", "well_pollution")
-    return jobs.project_backlog_job(visits, src, loc, poll, new_work_folder(spark, "project_backlog"), check)
+    repaired = cleaning.repair_well_pollution(poll)
+    return jobs.project_backlog_job(visits, src, loc, repaired, new_work_folder(spark, "project_backlog"), check)
 
 
 def project_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,20 +424,77 @@ def repair_demand_by_town(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.repair_demand_by_town(_backlog(spark, folder).projects)
 
 
+def extend_project_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow the project table year by year, each year's visits adding the projects it lacks."""
+    visits, src, loc, poll = _t(spark, folder, "visits", "water_source", "locations", "well_pollution")
+    path = join_path(new_work_folder(spark, "project_table"), "project_progress")
+    repaired = cleaning.repair_well_pollution(poll)
+    projects = stored_rows(spark, path, PROJECT_PROGRESS)
+    for (year,) in sorted(visits.select(F.year("time_of_record")).distinct().collect()):
+        start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        of_year = visits.where((F.col("time_of_record") >= start) & (F.col("time_of_record") < end))
+        projects = jobs.extend_project_backlog_job(of_year, src, loc, repaired, path)
+    return projects
+
+
 def apply_project_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's latest valid status update, merged into the project table."""
+    """Each source's latest valid status update, merged into the status table."""
     updates, src = _t(spark, folder, "project_updates", "water_source")
-    projects = _backlog(spark, folder).projects
-    out = jobs.apply_project_updates_job(updates, src, projects, new_work_folder(spark, "project_updates"))
-    return out.latest
+    return jobs.apply_project_updates_job(updates, src, new_work_folder(spark, "project_updates")).latest
+
+
+def _updated_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.merge_project_updates(_backlog(spark, folder).projects, apply_project_updates(spark, folder))
 
 
 def project_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Projects per province and status after the updates."""
-    updates, src = _t(spark, folder, "project_updates", "water_source")
-    projects = _backlog(spark, folder).projects
-    out = jobs.apply_project_updates_job(updates, src, projects, new_work_folder(spark, "project_updates"))
-    return repairs.project_progress_summary(out.projects)
+    return repairs.project_progress_summary(_updated_projects(spark, folder))
+
+
+def crew_work_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's open projects, those that help most people first."""
+    return repairs.crew_work_list(_updated_projects(spark, folder), *_t(spark, folder, "water_source"))
+
+
+def project_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which repair status each source held from when to when."""
+    history = repairs.project_status_history(repairs.classify_updates(*_t(spark, folder, "project_updates", "water_source")))
+    return jobs.write_table(history, new_work_folder(spark, "project_status_history"))
+
+
+def province_repair_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province and kind of work, the projects and what they cost."""
+    costs = scan_table(spark, table_path(folder, "repair_costs"), REPAIR_COSTS, "repair_costs")
+    return repairs.province_repair_cost(_backlog(spark, folder).projects, costs)
+
+
+def national_headline_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey's headline figures for the whole country."""
+    loc, src, poll, visits = _t(spark, folder, "locations", "water_source", "well_pollution", "visits")
+    return planning.national_headline_figures(loc, src, cleaning.repair_well_pollution(poll), visits)
+
+
+def clean_place_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per site, with one spelling for each town, province and location type."""
+    return jobs.clean_place_names_job(*_t(spark, folder, "locations"), new_work_folder(spark, "place_names"))
+
+
+def segment_water_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of sources alike in people served, queues and contamination."""
+    tables = _t(spark, folder, "water_source", "visits", "well_pollution")
+    return jobs.segment_water_sources_job(*tables, new_work_folder(spark, "segments"))
+
+
+def publish_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and publish the three relations that later analysis reads by name, and report their size."""
+    visits, poll, loc, src = _t(spark, folder, "visits", "well_pollution", "locations", "water_source")
+    relations = {
+        "incorrect_records": audit.incorrect_records(*_audit_inputs(spark, folder)),
+        "combined_analysis_table": planning.combined_analysis(visits, poll, loc, src),
+        "town_aggregated_water_access": planning.town_source_share(_share_rows(spark, folder)),
+    }
+    return inventory(jobs.publish_tables(relations, new_work_folder(spark, "published")))
 
 
 def contaminated_wells_by_town(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,40 +597,21 @@ def surveyor_daily_activity_stream(spark: SparkSession, folder: str) -> DataFram
 
 
 def scores_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Attach each arriving quality score to its visit; quarantine scores without one."""
+    """Attach each arriving quality score to its visit; scores without one wait for it."""
     work = new_work_folder(spark, "scores_stream_enrich")
-    # The static side is de-duplicated once and cached for every micro-batch.
-    visits = visit_stream.visit_keys(*_t(spark, folder, "visits")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scores = visit_stream.distinct_scores(_stream(spark, folder, "water_quality", WATER_QUALITY))
-        enriched = join_path(work, "enriched_scores")
-        run(
-            [
-                start_append(
-                    visit_stream.enrich_scores(scores, visits), enriched, join_path(work, "_checkpoint_enriched")
-                ),
-                start_append(
-                    visit_stream.orphan_scores(scores, visits),
-                    join_path(work, "quarantine"),
-                    join_path(work, "_checkpoint_quarantine"),
-                ),
-            ]
-        )
-    finally:
-        visits.unpersist()
-    return spark.read.parquet(enriched)
+    target = join_path(work, "scores")
+    scores = _stream(spark, folder, "water_quality", WATER_QUALITY)
+    visits = lambda: read_table(spark, folder, "visits")
+    run(visit_stream.start_score_enrichment(scores, visits, target, join_path(work, "_checkpoint")))
+    return visit_stream.enriched_scores(spark, target)
 
 
 def project_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply repair teams' status updates as they stream in."""
+    """Merge repair teams' status updates into the status table as they stream in."""
     work = new_work_folder(spark, "project_updates_stream")
     (src,) = _t(spark, folder, "water_source")
     arriving = _stream(spark, folder, "project_updates", PROJECT_UPDATES)
-    known = repairs.known_source_ids(src).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint"), known=known))
-    finally:
-        known.unpersist()
+    run(update_stream.start_project_updates_stream(arriving, src, work, join_path(work, "_checkpoint")))
     return update_stream.project_status(spark, work)
 
 

@@ -11,6 +11,7 @@ from fieldsurvey.sources.tables import (
     read_table,
     scan_table,
     snapshot_table,
+    stored_rows,
     table_inventory,
     table_path,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "read_table",
     "scan_table",
     "snapshot_table",
+    "stored_rows",
     "table_inventory",
     "table_path",
 ]

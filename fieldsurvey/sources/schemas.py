@@ -46,6 +46,8 @@ PROJECT_UPDATES = _schema(
     ("date_of_completion", DT), ("comments", S), ("updated_at", TS),
 )
 GLOBAL_WATER_ACCESS = _schema(("name", S), ("year", I), ("pop_n", D), ("wat_bas_r", D))
+# The price list for repair work: reference data next to the survey's own tables.
+REPAIR_COSTS = _schema(("work", S), ("unit_cost", I))
 
 # The repair project table built by the backlog job.
 PROJECT_PROGRESS = _schema(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,6 +120,16 @@ def snapshot_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def named_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view and return it read back through SQL."""
     df.createOrReplaceTempView(name)

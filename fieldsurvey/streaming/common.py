@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,19 @@ def read_stream(
     return reader.parquet(path)
 
 
+def start_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_path: str, available_now: bool = True, mode: str = "append"
+) -> StreamingQuery:
+    """Call ``apply`` with each micro-batch and its number.
+
+    After a failure the last batch comes again with the same number and rows,
+    so ``apply`` must do no harm when repeated.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def start_changelog(
     updates: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -42,11 +55,7 @@ def start_changelog(
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(append).option(
-        "checkpointLocation", checkpoint_path
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_batches(updates, append, checkpoint_path, available_now, mode="update")
 
 
 def start_append(

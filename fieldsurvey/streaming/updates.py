@@ -1,87 +1,64 @@
-"""Applying repair teams' status updates as they arrive.
-
-Three streaming queries share the update feed:
-
-* the latest valid update per source: a streaming max over
-  (updated_at, update_id, fields), whose state is one row per source;
-* the number of distinct valid updates per source: a streaming
-  de-duplication on the update's content (state spread by content, so a
-  source with very many updates is not held by one task) followed by a count;
-* the rejected updates with their reason, appended by the exactly-once file
-  sink.
-
-The two aggregates go to change logs keyed by ``source_id``; the project
-status table is their latest rows joined on ``source_id``. The max over all
-copies of a re-sent update equals the max over collapsed updates (a collapsed
-update keeps its greatest ``update_id``), so arrival order, batch sizes and
-restarts do not change the result.
+"""Merging repair teams' status updates into a lasting status table.
+
+Every batch of updates, from a stream or from a batch job, goes through
+``merge_updates``: it is checked and appended to the table of received updates,
+and the sources it touches get a new row in the status table, worked out from
+all valid updates ever received for them. A late update therefore never
+replaces a later one, a re-sent one counts once, and a batch that is applied
+again, whole or after a failure half way, changes nothing.
+
+Below the target folder, ``received`` holds the checked updates and ``status``
+the log of status rows; both are only ever appended to. One folder belongs to
+one stream or to a series of batch runs, as each numbers its batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldsurvey.operators.repairs import UPDATE_CONTENT, classify_updates
+from fieldsurvey.operators.repairs import classify_updates, latest_valid_updates
 from fieldsurvey.session import join_path
-from fieldsurvey.streaming.common import latest_rows, start_append, start_changelog
+from fieldsurvey.sources import stored_rows
+from fieldsurvey.streaming.common import latest_rows, start_batches
+
+STATUS_FIELDS = ["improvement", "source_status", "date_of_completion", "comments", "updated_at", "n_updates"]
+
 
-STATUS_FIELDS = ["improvement", "source_status", "date_of_completion", "comments", "updated_at"]
+def merge_updates(updates: DataFrame, src: DataFrame, target_folder: str, batch_id: int) -> None:
+    """Merge one batch of updates into the status table below ``target_folder``."""
+    spark = updates.sparkSession
+    received, number = join_path(target_folder, "received"), F.lit(batch_id).cast("bigint")
+    classify_updates(updates, src).withColumn("batch_id", number).write.mode("append").parquet(received)
+    valid = spark.read.parquet(received).where((F.col("batch_id") <= batch_id) & F.col("reject_reason").isNull())
+    touched = valid.where(F.col("batch_id") == batch_id).select("source_id").distinct()
+    merged = latest_valid_updates(valid.join(touched, "source_id", "left_semi"))
+    merged.withColumn("batch_id", number).write.mode("append").parquet(join_path(target_folder, "status"))
+
+
+def next_batch(spark: SparkSession, target_folder: str) -> int:
+    """The number for the next batch run on a status table: one after the last that was finished."""
+    status = stored_rows(spark, join_path(target_folder, "status"), T.StructType([T.StructField("batch_id", T.LongType())]))
+    return status.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
 
 def start_project_updates_stream(
-    updates: DataFrame,
-    src: DataFrame,
-    target_folder: str,
-    checkpoint_root: str,
-    available_now: bool = True,
-    known: DataFrame | None = None,
-) -> list[StreamingQuery]:
-    """Start the three queries writing below ``target_folder``.
-
-    Each micro-batch checks its updates against the known source ids; pass a
-    cached ``known_source_ids(src)`` as ``known`` so they are not recomputed
-    for every batch.
-    """
-    classified = classify_updates(updates, src, known)
-    valid = classified.where(F.col("reject_reason").isNull())
-    latest = valid.groupBy("source_id").agg(
-        F.max(
-            F.struct(
-                "updated_at",
-                "update_id",
-                "improvement",
-                F.col("canonical_status").alias("source_status"),
-                "date_of_completion",
-                "comments",
-            )
-        ).alias("latest")
+    updates: DataFrame, src: DataFrame, target_folder: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge each arriving batch of updates into the status table below ``target_folder``."""
+    return start_batches(
+        updates, lambda batch, batch_id: merge_updates(batch, src, target_folder, batch_id), checkpoint_path, available_now
     )
-    counts = valid.dropDuplicates(UPDATE_CONTENT).groupBy("source_id").agg(F.count(F.lit(1)).alias("n_updates"))
-    rejected = classified.where(F.col("reject_reason").isNotNull()).drop("canonical_status")
-    return [
-        start_changelog(
-            latest, join_path(target_folder, "latest_log"), join_path(checkpoint_root, "latest"), available_now
-        ),
-        start_changelog(
-            counts, join_path(target_folder, "count_log"), join_path(checkpoint_root, "count"), available_now
-        ),
-        start_append(
-            rejected, join_path(target_folder, "rejected"), join_path(checkpoint_root, "rejected"), available_now
-        ),
-    ]
 
 
 def project_status(spark: SparkSession, target_folder: str) -> DataFrame:
     """The current status table: per source, its latest valid update and update count."""
-    latest = latest_rows(spark, join_path(target_folder, "latest_log"), ["source_id"], ["latest"])
-    counts = latest_rows(spark, join_path(target_folder, "count_log"), ["source_id"], ["n_updates"])
-    return latest.join(counts, "source_id").select(
-        "source_id", *[F.col(f"latest.{c}").alias(c) for c in STATUS_FIELDS], "n_updates"
-    )
+    return latest_rows(spark, join_path(target_folder, "status"), ["source_id"], STATUS_FIELDS)
 
 
 def rejected_updates(spark: SparkSession, target_folder: str) -> DataFrame:
     """Invalid updates with their reason."""
-    return spark.read.parquet(join_path(target_folder, "rejected"))
+    received = spark.read.parquet(join_path(target_folder, "received"))
+    return received.where(F.col("reject_reason").isNotNull()).drop("canonical_status", "batch_id").distinct()

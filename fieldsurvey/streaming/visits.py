@@ -10,10 +10,17 @@ replayed batch harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fieldsurvey.functions import hour_label, mean_of, queued
+from fieldsurvey.sources import stored_rows
+from fieldsurvey.sources.schemas import VISITS, WATER_QUALITY
+from fieldsurvey.streaming.common import start_batches
 
 
 def distinct_visits(stream: DataFrame) -> DataFrame:
@@ -76,34 +83,51 @@ def surveyor_daily_updates(visits: DataFrame) -> DataFrame:
     )
 
 
-def distinct_scores(stream: DataFrame) -> DataFrame:
-    """Arriving quality scores with exact repeats dropped."""
-    return stream.dropDuplicates()
+VISIT_FIELDS = ["source_id", "assigned_employee_id", "time_of_record"]
+# Scores as stored by the enrichment: with their visit if it was found.
+CHECKED_SCORES = T.StructType(
+    [*WATER_QUALITY.fields, *[VISITS[c] for c in VISIT_FIELDS], T.StructField("batch_id", T.LongType()), T.StructField("found", T.BooleanType())]
+)
 
 
-def visit_keys(visits: DataFrame) -> DataFrame:
-    """One row per record id with the visit columns a score is enriched with
-    (rows sharing a record id are copies)."""
-    return visits.select("record_id", "source_id", "assigned_employee_id", "time_of_record").dropDuplicates(
-        ["record_id"]
-    )
+def start_score_enrichment(
+    scores: DataFrame, visits: Callable[[], DataFrame], target_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Attach arriving quality scores to their visits.
 
+    ``visits`` is called for each batch to read the visits known by then; only
+    those that the batch asks for are joined. Scores without a visit wait and
+    are tried again with every later batch. All rows of a batch go to
+    ``target_path``, marked as found or not, in one write.
+    """
 
-def enrich_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
-    """Scores joined to their visit (a stream-static inner join on ``record_id``).
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        stored = stored_rows(batch.sparkSession, target_path, CHECKED_SCORES)
+        waiting = stored.where((F.col("batch_id") == batch_id - 1) & ~F.col("found")).select(*batch.columns)
+        asked = batch.unionByName(waiting).distinct()
+        wanted = visits().select("record_id", *VISIT_FIELDS).join(asked.select("record_id"), "record_id", "left_semi")
+        # Rows that share a record id are copies.
+        wanted = wanted.dropDuplicates(["record_id"]).withColumn("_found", F.lit(True))
+        rows = asked.join(wanted, "record_id", "left").withColumns(
+            {"batch_id": F.lit(batch_id).cast("bigint"), "found": F.col("_found").isNotNull()}
+        )
+        rows.drop("_found").write.mode("append").partitionBy("batch_id", "found").parquet(target_path)
 
-    ``visits`` must hold one row per record id, such as ``visit_keys``.
-    """
-    return scores.join(visits, "record_id").select(
-        "record_id", "subjective_quality_score", "visit_count", "source_id", "assigned_employee_id", "time_of_record"
-    )
+    return start_batches(scores, enrich, checkpoint_path, available_now)
 
 
-def orphan_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
-    """Scores whose record has no visit, for the quarantine table (``visits`` as in ``enrich_scores``)."""
-    return scores.join(visits.select("record_id"), "record_id", "left_anti").withColumn(
-        "quarantine_reason", F.lit("unknown_record")
-    )
+def enriched_scores(spark: SparkSession, target_path: str) -> DataFrame:
+    """Scores with their visit; scores sent or written repeatedly count once."""
+    found = stored_rows(spark, target_path, CHECKED_SCORES).where("found")
+    return found.select(*WATER_QUALITY.fieldNames(), *VISIT_FIELDS).distinct()
+
+
+def waiting_scores(spark: SparkSession, target_path: str) -> DataFrame:
+    """Scores that had no visit when the last batch was written, with the reason."""
+    stored = stored_rows(spark, target_path, CHECKED_SCORES)
+    last = stored.agg(F.max("batch_id")).scalar()
+    waiting = stored.where((F.col("batch_id") == last) & ~F.col("found")).select(*WATER_QUALITY.fieldNames()).distinct()
+    return waiting.withColumn("quarantine_reason", F.lit("unknown_record"))
 
 
 # What the streams converge to, as SQL over the stored tables.

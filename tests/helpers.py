@@ -11,7 +11,7 @@ from fieldsurvey.sources import SURVEY_SCHEMAS
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SURVEY_SCHEMAS:
+    for t in (*SURVEY_SCHEMAS, "repair_costs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

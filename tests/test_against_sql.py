@@ -93,6 +93,13 @@ CASES = {
     "shared_tap_crowding_by_town": planning.SHARED_TAP_CROWDING_BY_TOWN_SQL,
     "tanker_schedule_by_town": queues.TANKER_SCHEDULE_BY_TOWN_SQL,
     "surveyor_revisit_drift": audit.SURVEYOR_REVISIT_DRIFT_SQL,
+    "clean_place_names": locations.CLEAN_PLACE_NAMES_SQL,
+    "crew_work_list": repairs.CREW_WORK_LIST_SQL,
+    "extend_project_backlog": repairs.EXTEND_PROJECT_BACKLOG_SQL,
+    "national_headline_figures": planning.NATIONAL_HEADLINE_FIGURES_SQL,
+    "project_status_history": repairs.PROJECT_STATUS_HISTORY_SQL,
+    "province_repair_cost": repairs.PROVINCE_REPAIR_COST_SQL,
+    "publish_report_tables": jobs.PUBLISHED_TABLES_SQL,
 }
 
 DATA_SETS = ["sf0.01", "odd"]

@@ -8,6 +8,7 @@ import pytest
 
 from fieldsurvey.plans import reports
 from fieldsurvey.sources import SURVEY_SCHEMAS
+from fieldsurvey.sources.schemas import REPAIR_COSTS
 
 NAMES = sorted(
     n for n, f in inspect.getmembers(reports, inspect.isfunction)
@@ -15,13 +16,13 @@ NAMES = sorted(
 )
 
 # Reports that return one row even without input (global aggregates).
-ONE_ROW = {"survey_duration", "avg_queue_time", "total_people_served", "country_population"}
+ONE_ROW = {"survey_duration", "avg_queue_time", "total_people_served", "country_population", "national_headline_figures"}
 
 
 @pytest.fixture(scope="module")
 def empty_folder(spark):
     folder = tempfile.mkdtemp(prefix="empty-survey-")
-    for name, schema in SURVEY_SCHEMAS.items():
+    for name, schema in (SURVEY_SCHEMAS | {"repair_costs": REPAIR_COSTS}).items():
         spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
@@ -29,7 +30,7 @@ def empty_folder(spark):
 @pytest.mark.parametrize("name", NAMES)
 def test_report_on_empty_tables(spark, empty_folder, name):
     rows = getattr(reports, name)(spark, empty_folder).collect()
-    if name == "table_inventory":
+    if name in ("table_inventory", "publish_report_tables"):
         assert {r.n_rows for r in rows} == {0}
     elif name == "ingest_survey_tables":
         assert {r.rows_read for r in rows} == {0}

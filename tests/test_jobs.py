@@ -38,7 +38,7 @@ def test_jobs_never_overwrite(spark, folder):
 def test_backlog_job_checks_the_written_table(spark, folder):
     t = {n: read_table(spark, folder, n) for n in ("visits", "water_source", "locations", "well_pollution")}
     out = jobs.project_backlog_job(
-        t["visits"], t["water_source"], t["locations"], t["well_pollution"],
+        t["visits"], t["water_source"], t["locations"], cleaning.repair_well_pollution(t["well_pollution"]),
         os.path.join(tempfile.mkdtemp(prefix="backlog-"), "run"),
     )
     assert out.projects.where(F.col("source_status") != "Backlog").count() == 0

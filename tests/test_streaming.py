@@ -1,6 +1,7 @@
 """Streams fed in several files and stopped between runs must converge to the
 batch result: no row lost, none counted twice."""
 
+import datetime
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.operators import repairs
+from fieldsurvey.plans import jobs
 from fieldsurvey.sources import read_table
 from fieldsurvey.sources import schemas as S
 from fieldsurvey.streaming import updates as update_stream
@@ -119,6 +121,23 @@ def test_project_updates_stream_equals_batch(spark, folder):
     assert rows_of(rejected.drop("canonical_status")) == rows_of(want_rejected.drop("canonical_status"))
 
 
+def test_updates_merge_by_time_not_by_arrival(spark):
+    """Made-up updates: a late one never replaces a later one, and repeats count once."""
+    folder = tempfile.mkdtemp(prefix="merge-updates-")
+    src = spark.createDataFrame([("a", "river", 1), ("b", "well", 1)], S.WATER_SOURCE)
+    day = lambda d: datetime.datetime(2024, 1, d)
+    done = (1, "a", "Drill well", "complete ", datetime.date(2024, 1, 9), None, day(9))
+    late = (2, "a", "Drill well", "In progress", None, None, day(3))
+    resent = (3, *done[1:])
+    other = (4, "b", "Install RO filter", "Backlog", None, None, day(2))
+    bad = (5, "b", "Install RO filter", "Done", None, None, day(8))
+    for rows in ([done], [late], [resent], [other, bad], [other, bad]):
+        out = jobs.apply_project_updates_job(spark.createDataFrame(rows, S.PROJECT_UPDATES), src, folder)
+    got = {r.source_id: (r.source_status, r.updated_at, r.n_updates) for r in out.latest.collect()}
+    assert got == {"a": ("Complete", day(9), 2), "b": ("Backlog", day(2), 1)}
+    assert [(r.update_id, r.reject_reason) for r in out.rejected.collect()] == [(5, "bad_status")]
+
+
 def test_surveyor_daily_and_score_enrichment_restart(spark, folder):
     work = tempfile.mkdtemp(prefix="activity-stream-")
     visits = read_table(spark, folder, "visits")
@@ -141,20 +160,31 @@ def test_surveyor_daily_and_score_enrichment_restart(spark, folder):
     assert rows_of(got) == rows_of(want)
 
     scores = read_table(spark, folder, "water_quality")
-    keys = visit_stream.visit_keys(visits)
-    enriched, orphans = os.path.join(work, "enriched"), os.path.join(work, "orphans")
+    target, known = os.path.join(work, "scores"), os.path.join(work, "visits")
+    # Half of the visits arrive only before the stream starts again.
+    early = visits.where(F.col("record_id") % 2 == 0)
+    early.write.parquet(os.path.join(known, "early"))
 
     def start_scores(path):
-        stream = visit_stream.distinct_scores(read_stream(spark, path, S.WATER_QUALITY, max_files_per_trigger=1))
-        return [
-            start_append(visit_stream.enrich_scores(stream, keys), enriched, os.path.join(work, "ck2")),
-            start_append(visit_stream.orphan_scores(stream, keys), orphans, os.path.join(work, "ck3")),
-        ]
-
-    _restarting_run(start_scores, os.path.join(work, "landing-s"), _chunks(scores, 4, "record_id"))
-    want_enriched = scores.distinct().join(keys, "record_id")
-    assert rows_of(spark.read.parquet(enriched)) == rows_of(want_enriched.select(*spark.read.parquet(enriched).columns))
-    assert spark.read.parquet(orphans).count() == scores.distinct().join(keys, "record_id", "left_anti").count()
+        stream = read_stream(spark, path, S.WATER_QUALITY, max_files_per_trigger=1)
+        return visit_stream.start_score_enrichment(
+            stream, lambda: spark.read.schema(S.VISITS).parquet(known + "/*"), target, os.path.join(work, "ck2")
+        )
+
+    parts = _chunks(scores, 4, "record_id")
+    landing = os.path.join(work, "landing-s")
+    for i, part in enumerate(parts[:3]):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+    run(start_scores(landing + "/*"))
+    first = visit_stream.enriched_scores(spark, target)
+    assert first.count() and first.where(F.col("record_id") % 2 == 1).count() == 0
+    visits.where(F.col("record_id") % 2 == 1).write.parquet(os.path.join(known, "late"))
+    parts[3].coalesce(1).write.parquet(os.path.join(landing, "part-3"))
+    run(start_scores(landing + "/*"))
+    keys = visits.select("record_id", *visit_stream.VISIT_FIELDS).distinct()
+    assert rows_of(visit_stream.enriched_scores(spark, target)) == rows_of(scores.distinct().join(keys, "record_id"))
+    orphans = scores.distinct().join(keys, "record_id", "left_anti")
+    assert rows_of(visit_stream.waiting_scores(spark, target).drop("quarantine_reason")) == rows_of(orphans)
 
 
 def test_replayed_batch_leaves_the_table_unchanged(spark):
