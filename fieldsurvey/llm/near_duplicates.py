@@ -8,9 +8,9 @@ occurs w times takes part with exactly its first w units of weight, and few
 points are ever drawn. Two slots agree with the probability of the similarity.
 
 Texts with equal multisets are joined first. Signatures are then cut into bands;
-texts that share a band are compared in full with a text at the centre of their
-bucket, and buckets that still hold several groups are tried again from another
-centre until a pass finds nothing new. No bucket or group is ever held by one task.
+texts that share a band are held against a few texts at the centre of their
+bucket, first by signature and, if that agrees, in full. Buckets that still hold
+several groups are tried again from other centres until a pass finds nothing new. No bucket or group is ever held by one task.
 
 Defined cases: letter case and the amount of white space make no difference; a
 text of fewer words than ``SHINGLE`` is one run; NULL, empty and blank texts are
@@ -36,6 +36,8 @@ from fieldsurvey.session import materialize
 SHINGLE = 5
 #: Bands and slots in each: of pairs at 0.8, fewer than 1 in 10,000 share no band.
 BANDS, BAND_SLOTS = 24, 5
+#: Texts of a bucket that the others are held against in one pass.
+CENTRES = 8
 
 #: Ids of paired documents that are sent to every task at most, some 30 MB.
 SENT_IDS = 500_000
@@ -104,8 +106,8 @@ def signatures(n: int, owner: np.ndarray, runs: np.ndarray, counts: np.ndarray,
     return earliest.reshape(n, slots)
 
 
-def _signed(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A digest of each text's multiset and its band keys."""
+def _signed(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
+    """A digest of each text's multiset, its band keys and its sketch: one byte for each slot."""
     owner, runs, counts = weighted_runs(texts)
     digest = np.zeros((len(texts), 2), _U)
     for i, salt in enumerate((1, 2)):
@@ -114,21 +116,22 @@ def _signed(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     keys = np.broadcast_to(np.arange(BANDS, dtype=_U), (len(texts), BANDS)).copy()
     for i in range(BAND_SLOTS):
         keys = _mix(keys ^ times[:, :, i])
-    return digest.view(np.int64), list(keys.view(np.int64))
+    sketch = _mix(times).astype(np.uint8).reshape(len(texts), -1)
+    return digest.view(np.int64), list(keys.view(np.int64)), [row.tobytes() for row in sketch]
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the multiset of runs, and band keys of every whole text."""
+    """doc_id, digest of the multiset of runs, band keys and sketch of every whole text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             for at in range(0, block.num_rows, 2_000):
                 part = block.slice(at, 2_000)
-                digest, keys = _signed(part.column(1))
+                digest, keys, sketch = _signed(part.column(1))
                 bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, np.concatenate(keys))
-                yield pa.record_batch([part.column(0), pa.array(digest[:, 0]), pa.array(digest[:, 1]), bands], names=["doc_id", "d1", "d2", "bands"])
+                yield pa.record_batch([part.column(0), pa.array(digest[:, 0]), pa.array(digest[:, 1]), bands, pa.array(sketch, pa.binary())], names=["doc_id", "d1", "d2", "bands", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, bands array<long>, sketch binary")
 
 
 def weighted_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -163,6 +166,26 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFr
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def promising(met: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``met`` (id, centre) whose sketches agree well enough, with the number of slots that agree.
+
+    A pair at the threshold agrees in four standard deviations fewer slots than
+    expected less than once in 10,000 times, as rarely as it shares no band.
+    """
+    slots = BANDS * BAND_SLOTS
+    least = slots * threshold - 4 * (slots * threshold * (1 - threshold)) ** 0.5
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, slots) for i in (2, 3))
+            same = (a == b).sum(1).astype(np.int32)
+            yield pa.record_batch([*batch.columns[:2], pa.array(same)], names=["id", "centre", "same"]).filter(pa.array(same >= least))
+
+    both = met.join(sketches.select(F.col("copy_of").alias("id"), F.col("sketch").alias("own")), "id")
+    both = both.join(sketches.select(F.col("copy_of").alias("centre"), F.col("sketch").alias("other")), "centre")
+    return both.select("id", "centre", "own", "other").mapInArrow(agree, "id long, centre long, same int")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``links`` (a, b) as member and group: every linked id with the smallest id it is connected to.
 
@@ -194,7 +217,7 @@ def connected(links: DataFrame) -> DataFrame:
 def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, copy_of (smallest id with the same multiset of runs) and group_id (smallest id of the near-duplicates linked to it)."""
     signed = materialize(sign_documents(docs))
-    copies = materialize(signed.groupBy("d1", "d2").agg(F.min("doc_id").alias("copy_of"), F.any_value("bands").alias("bands")))
+    copies = materialize(signed.groupBy("d1", "d2").agg(F.min("doc_id").alias("copy_of"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
     buckets = copies.select(F.col("copy_of").alias("id"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = materialize(buckets.join(shared, "bucket"))
@@ -204,15 +227,21 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         members = buckets.withColumn("group", F.col("id")) if groups is None else (
             buckets.join(groups, buckets["id"] == groups["member"], "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
         )
-        # Each pass compares with another text of the bucket; only texts outside that text's group are left to compare.
+        # Each pass draws other texts of a bucket as centres; only texts outside a centre's group are left to compare.
+        seat = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(CENTRES))
         order = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
-        centre = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id", "group")).alias("c"), F.min("group").alias("x"), F.max("group").alias("y"))
-        centre = centre.where("x != y").select("bucket", F.col("c.id").alias("centre"), F.col("c.group").alias("near"))
-        # Of the texts that a document meets in one group (at first, in all), it is compared with the one it meets most.
-        met = members.join(centre, "bucket").where("group != near").withColumn("near", F.when(F.lit(turn > 0), F.col("near")))
-        met = met.groupBy("id", "near", "centre").agg(F.count("*").alias("n")).groupBy("id", "near").agg(F.min(F.struct(-F.col("n"), "centre")).alias("c"))
-        pairs = met.select(F.least("c.centre", "id").alias("a"), F.greatest("c.centre", "id").alias("b")).distinct()
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        seats = members.groupBy("bucket", seat.alias("seat")).agg(
+            F.min(F.struct(order.alias("o"), F.col("id").alias("centre"), F.col("group").alias("near"))).alias("c"), F.min("group").alias("x"), F.max("group").alias("y")
+        )
+        centres = seats.groupBy("bucket").agg(F.collect_list(F.struct("c.centre", "c.near")).alias("centres"), F.min("x").alias("x"), F.max("y").alias("y"))
+        met = members.join(centres.where("x != y").select("bucket", "centres"), "bucket").select("id", "group", F.inline("centres")).where("group != near")
+        met = met.select("id", "centre").distinct()
+        if tried is not None:
+            known = tried.select(F.col("a").alias("id"), F.col("b").alias("centre"))
+            met = met.join(known.unionByName(tried.select(F.col("b").alias("id"), F.col("a").alias("centre"))), ["id", "centre"], "left_anti")
+        # Of the centres that a document meets it is compared with the likeliest; the others have their turn later.
+        best = promising(met, copies, threshold).groupBy("id").agg(F.max(F.struct("same", "centre")).alias("c"))
+        pairs = materialize(best.select(F.least("c.centre", "id").alias("a"), F.greatest("c.centre", "id").alias("b")).distinct())
         found = materialize(similar_pairs(pairs, docs, threshold))
         if turn > 0 and found.isEmpty():
             break
