@@ -106,7 +106,7 @@ def test_refresh_runs_every_step_on_stored_outputs(spark, folder):
     assert out.ingest_report.count() == 9
     assert out.repairs.snapshot.count() == out.repairs.repaired.count()
     assert out.staff.where(F.col("email").isNull() & F.col("employee_name").isNotNull()).count() == 0
-    assert out.updates.projects.count() == out.backlog.projects.count()
+    assert out.projects.count() == out.backlog.projects.count()
     assert {r.rule for r in out.backlog.violations.select("rule").distinct().collect()} <= {"too_long"}
     for r in out.updates.rejected.select("reject_reason").distinct().collect():
         assert r.reject_reason in {"bad_status", "unknown_source"}
