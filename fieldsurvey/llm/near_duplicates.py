@@ -9,8 +9,12 @@ points are ever drawn. Two slots agree with the probability of the similarity.
 
 Texts with equal multisets are joined first. Signatures are then cut into bands;
 texts that share a band are held against a few texts at the centre of their
-bucket, first by signature and, if that agrees, in full. Buckets that still hold
-several groups are tried again from other centres until a pass finds nothing new. No bucket or group is ever held by one task.
+bucket, first by signature and, if that agrees, in full, and again from other
+centres while that finds many links. Texts in buckets that still hold several
+groups are then searched by their rarest runs: two texts as similar as asked for
+always share one of them, also among thousands that resemble each other a little
+less. Every such pair is compared, unless its texts are linked already. No bucket
+or group is ever held by one task.
 
 Defined cases: letter case and the amount of white space make no difference; a
 text of fewer words than ``SHINGLE`` is one run; NULL, empty and blank texts are
@@ -27,7 +31,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.llm.encoding import text_blocks
@@ -39,6 +43,9 @@ BANDS, BAND_SLOTS = 24, 5
 #: Texts of a bucket that the others are held against in one pass.
 CENTRES = 8
 
+#: Bins in which the texts that hold a run are counted.
+RARITY_BINS = 1 << 20
+
 #: Ids of paired documents that are sent to every task at most, some 30 MB.
 SENT_IDS = 500_000
 
@@ -214,6 +221,65 @@ def connected(links: DataFrame) -> DataFrame:
     )
 
 
+def rarest_runs(docs: DataFrame, threshold: float) -> DataFrame:
+    """The rarest runs of each of ``docs`` (doc_id, text): run, id, size of the multiset, place by rarity and whether it is an early one.
+
+    Every text ranks its runs by one common order, the rarest first; the second
+    occurrence of a run is a run of its own. Texts that are at least
+    ``threshold`` similar share one of these runs, an early one of the smaller text.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(RARITY_BINS, np.int64)
+        for block in text_blocks(batches):
+            for at in range(0, block.num_rows, 2_000):
+                _, runs, _ = weighted_runs(block.column(1).slice(at, 2_000))
+                held += np.bincount((runs % _U(RARITY_BINS)).astype(np.int64), minlength=RARITY_BINS)
+        used = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(held[used])], names=["bin", "n"])
+
+    counted = docs.mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    # Any common order gives the same pairs, so rarity may be rough: powers of two, over runs that share a bin.
+    rarity = np.zeros(RARITY_BINS, np.uint8)
+    rarity[counted.column(0).to_numpy()] = np.ceil(np.log2(counted.column(1).to_numpy()))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            for at in range(0, block.num_rows, 2_000):
+                part = block.slice(at, 2_000)
+                owner, runs, counts = weighted_runs(part.column(1))
+                first = np.repeat(np.cumsum(counts) - counts, counts)
+                owner, runs = np.repeat(owner, counts), np.repeat(runs, counts)
+                level = rarity[(runs % _U(RARITY_BINS)).astype(np.int64)]
+                runs = _mix(runs ^ _mix((np.arange(len(runs)) - first).astype(_U)))
+                order = np.lexsort((runs, level, owner))
+                owner, runs, level = owner[order], runs[order], level[order]
+                size = np.bincount(owner, minlength=part.num_rows)
+                place = np.arange(len(runs)) - (np.cumsum(size) - size)[owner]
+                size = size[owner]
+                left = size - place + 1e-6
+                # A run that no other text holds (level 0) cannot be shared.
+                kept = (left >= threshold * size) & (level > 0)
+                early = left >= 2 * threshold / (1 + threshold) * size
+                columns = [runs.view(np.int64), part.column(0).to_numpy()[owner], size.astype(np.int32), place.astype(np.int32), early]
+                yield pa.record_batch([pa.array(c[kept]) for c in columns], names=["run", "id", "size", "place", "early"])
+
+    return docs.mapInArrow(rank, "run long, id long, size int, place int, early boolean")
+
+
+def possible_pairs(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of ``docs`` from different ``groups`` (member, group) that can be at least ``threshold`` similar."""
+    runs = rarest_runs(docs, threshold)
+    runs = materialize(runs.join(groups, runs["id"] == groups["member"], "left").select(*runs.columns, F.coalesce("group", "id").alias("group")))
+    between = runs.groupBy("run").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("run")
+    runs = materialize(runs.join(between, "run"))
+    small, large = runs.where("early").alias("s"), runs.alias("l")
+    # From their first common run on, both texts must be long enough to share what the threshold asks for.
+    enough = F.least(F.expr("s.size - s.place"), F.expr("l.size - l.place")) * (1 + threshold) + 1e-6 >= threshold * F.expr("s.size + l.size")
+    met = small.join(large, (F.col("s.run") == F.col("l.run")) & (F.col("s.group") != F.col("l.group")) & (F.col("s.size") <= F.col("l.size")) & enough)
+    return met.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct()
+
+
 def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, copy_of (smallest id with the same multiset of runs) and group_id (smallest id of the near-duplicates linked to it)."""
     signed = materialize(sign_documents(docs))
@@ -243,11 +309,37 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         best = promising(met, copies, threshold).groupBy("id").agg(F.max(F.struct("same", "centre")).alias("c"))
         pairs = materialize(best.select(F.least("c.centre", "id").alias("a"), F.greatest("c.centre", "id").alias("b")).distinct())
         found = materialize(similar_pairs(pairs, docs, threshold))
-        if turn > 0 and found.isEmpty():
-            break
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         groups = materialize(connected(links))
         turn += 1
+        if turn > 1 and 10 * found.count() <= pairs.count():
+            break
+
+    # Centres find most links at little cost. What they leave between the groups of a bucket is searched without loss.
+    members = buckets.join(groups, buckets["id"] == groups["member"], "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
+    several = members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("bucket")
+    unsettled = materialize(members.join(several, "bucket").select(F.col("id").alias("doc_id")).distinct())
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(unsettled, "doc_id", "left_semi")
+    possible = possible_pairs(texts, groups, threshold).join(tried, ["a", "b"], "left_anti")
+    untried = materialize(promising(possible.select(F.col("a").alias("id"), F.col("b").alias("centre")), copies, threshold).distinct())
+    likeliest = 1
+    while True:
+        # One link joins two groups, so their likeliest pairs come first, and twice as many each time.
+        for end in ("id", "centre"):
+            own = groups.select(F.col("member").alias(end), F.col("group").alias(f"{end}_group"))
+            untried = untried.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        apart = [F.least("id_group", "centre_group"), F.greatest("id_group", "centre_group")]
+        order = F.row_number().over(Window.partitionBy(*apart).orderBy(F.desc("same"), "id", "centre"))
+        ranked = materialize(untried.where("id_group != centre_group").select("id", "centre", "same", order.alias("order")))
+        if ranked.isEmpty():
+            break
+        pairs = ranked.where(F.col("order") <= likeliest).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+        found = materialize(similar_pairs(pairs, docs, threshold))
+        untried = ranked.where(F.col("order") > likeliest).drop("order")
+        likeliest *= 2
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = materialize(connected(links))
     own = signed.select("doc_id", "d1", "d2").join(copies.select("d1", "d2", "copy_of"), ["d1", "d2"])
     return own.join(groups, own["copy_of"] == groups["member"], "left").select("doc_id", "copy_of", F.coalesce("group", "copy_of").alias("group_id"))

@@ -55,6 +55,17 @@ def test_near_duplicates_are_linked_without_losing_any(spark):
     assert near_duplicates.group_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_are_found_among_thousands_of_form_letters(spark):
+    # Made-up letters: all are 0.74 similar, and each of the last hundred is 0.81 similar to one other.
+    form = words(86, 4)
+    own = lambda i, part, n: " ".join(f"{part}{i}x{j}" for j in range(n))
+    letters = [f"{form} {own(i, 'a', 4)} {own(i, 'b', 10)}" for i in range(4000)]
+    letters += [f"{form} {own(i, 'a', 4)} {own(i, 'c', 10)}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.group_duplicates(docs).collect()}
+    assert groups == {i: i if i < 4000 else i - 4000 for i in range(4100)}
+
+
 def test_nearest_vectors(spark):
     draw = random.Random(0)
     rows = [(i, [draw.gauss(0, 1) for _ in range(6)]) for i in range(300)]
