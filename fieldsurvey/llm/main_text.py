@@ -6,7 +6,8 @@ before and after it, and by the kind of page region it stands in. A decision
 tree, trained on a small table of labelled blocks, keeps or drops it.
 
 Defined cases: a NULL or empty page, and one without text, gives an empty text;
-unclosed and misnested tags end with the region around them; a page of any
+unclosed and misnested tags, hidden ones too, end with the element around them,
+and a head also at the first tag or text that cannot stand in it; a page of any
 length is read whole.
 """
 
@@ -29,6 +30,14 @@ BLOCK_TAGS = frozenset(
 )
 #: Tags whose content is never shown as text.
 HIDDEN_TAGS = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+TRACKED_TAGS = BLOCK_TAGS | HIDDEN_TAGS
+#: Tags that can stand in a page's head; any other one ends it.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript object script style template title".split())
+#: Tags without content, which are never open.
+EMPTY_TAGS = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+#: Hidden controls and drawings, and the parts of a page that cannot stand in them and so end them.
+SMALL_TAGS = ("button", "select", "svg")
+PART_TAGS = frozenset("article aside body footer header main nav section".split())
 #: Tags and words in class, id and role that mark the regions around the main text.
 SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 SIDE_WORDS = frozenset(
@@ -57,24 +66,47 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []
+        #: Each open tag with the region and the hiding around it.
+        self.open: list[tuple[str, int, bool]] = []
         self.region = self.links = self.linked = 0
-        self.hidden: list[str] = []
+        self.hidden = False
         self.parts: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+            if self.open and self.open[-1][0] == "p":
+                self.close_tag("p")
         elif tag == "br":
             self.parts.append(" ")
+        if self.hidden:
+            if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD_TAGS):
+                self.close_tag("head")
+            if tag in PART_TAGS:
+                for small in SMALL_TAGS:
+                    self.close_tag(small)
+        if tag in EMPTY_TAGS:
+            return
+        self.open.append((tag, self.region, self.hidden))
         if tag in HIDDEN_TAGS:
-            self.hidden.append(tag)
+            self.hidden = True
         elif tag == "a":
-            self.links = 1
-        elif tag in BLOCK_TAGS and tag not in ("p", "hr"):
-            self.open.append((tag, self.region))
+            self.links = int(not self.hidden)
+        elif tag in BLOCK_TAGS and tag != "p":
             self.region = self._region(tag, attrs)
 
+    def close_tag(self, tag: str) -> None:
+        """End the innermost open ``tag`` with all that is open in it; paragraphs and tags within a line end no block around them."""
+        small = tag == "p" or tag not in TRACKED_TAGS
+        for at in range(len(self.open) - 1, -1, -1):
+            name, region, hidden = self.open[at]
+            if name == tag:
+                self.region, self.hidden = region, hidden
+                del self.open[at:]
+                return
+            if small and name != "p" and name in BLOCK_TAGS:
+                return
+
     def _region(self, tag: str, attrs: list) -> int:
         if self.region < 0 or tag == "body":
             return self.region
@@ -87,18 +119,13 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
-        elif tag == "a":
+        if tag == "a":
             self.links = 0
-        elif any(tag == t for t, _ in self.open):
-            while self.open:
-                last, self.region = self.open.pop()
-                if last == tag:
-                    break
+        self.close_tag(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and data.strip():
+            self.close_tag("head")
         if not self.hidden:
             self.parts.append(data)
             if self.links:

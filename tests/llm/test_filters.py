@@ -103,6 +103,12 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p>") == ""
 
 
+def test_main_text_survives_unclosed_hidden_tags():
+    article = f"<article><p>{words(60, 1)}</p></article>"
+    starts = ("<head><title>T</title><body>", "<head><meta charset=x>", "<div><button>Menu</div>", "<p><svg><path d=x></p>", "<body><button>Menu", "<div><noscript>Old</div>")
+    assert [main_text.main_text(start + article) for start in starts] == [words(60, 1)] * len(starts)
+
+
 def test_urls_follow_the_longest_rule_and_else_what_was_mined(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/", "block"), ("www.bad.com", "/ok/", "allow")]
     urls = [*[f"http://S{i}.bad.com/casino/{i}" for i in range(30)], *[f"http://h{i}.com/news/{i}?q=/casino" for i in range(30)]]
