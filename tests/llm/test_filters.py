@@ -45,6 +45,13 @@ def test_quality_counts_and_outliers(spark):
     assert quality.judge_documents(docs.where("false")).count() == 0
 
 
+def test_junk_that_fills_much_of_a_group_is_rejected(spark):
+    # Made-up junk: two of five documents are menus with a bar after every word.
+    rows = [(i, words(80, i).replace(" ", "|| ") if i % 5 < 2 else words(80, i), "en", None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.judge_documents(docs).where("kept").collect()} == {i for i in range(400) if i % 5 >= 2}
+
+
 def test_near_duplicates_are_linked_without_losing_any(spark):
     base = words(200, 1).split()
     changed = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in (20, 90, 150)]
