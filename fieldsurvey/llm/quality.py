@@ -188,10 +188,11 @@ def _central_estimate(rows: DataFrame) -> DataFrame:
         best = materialize(smallest(best.unionByName(better)))
 
 
-def judge_documents(docs: DataFrame, max_distance: float = 60.0, min_group: int = 100) -> DataFrame:
+def judge_documents(docs: DataFrame, usual: float = 0.999999, min_group: int = 100) -> DataFrame:
     """The counts of each document (doc_id, text, lang, source) with base_failed, distance and kept.
 
-    ``max_distance`` is the squared distance beyond which a document is rejected.
+    A document is rejected if its squared distance is beyond that of the share
+    ``usual`` of normally distributed documents.
     """
     counts = text_counts(docs.withColumn("text_id", F.xxhash64("text")), ("doc_id", "lang", "source", "text_id"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -199,6 +200,7 @@ def judge_documents(docs: DataFrame, max_distance: float = 60.0, min_group: int
     rows = materialize(_grouped(counts.where("not base_failed"), min_group))
     # Copies count once, so a text does not become usual by being copied.
     estimate = _central_estimate(materialize(rows.where(F.col("group").isNotNull()).select("group", "text_id", *SHARES).distinct()))
-    judged = _distance(rows, estimate).withColumn("kept", F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
+    limit = chi_square_limit(usual, len(SHARES))
+    judged = _distance(rows, estimate).withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(True)))
     rejected = counts.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return judged.drop("group", "start").unionByName(rejected).drop("text_id", *SHARES)

@@ -52,6 +52,13 @@ def test_junk_that_fills_much_of_a_group_is_rejected(spark):
     assert {r["doc_id"] for r in quality.judge_documents(docs).where("kept").collect()} == {i for i in range(400) if i % 5 >= 2}
 
 
+def test_text_with_a_bar_on_nearly_half_of_its_words_is_rejected(spark):
+    # Made-up junk: one menu among clean documents.
+    rows = [(i, words(80, i), "en", None) for i in range(150)] + [(900, words(80, 900).replace(" ", "| ", 36), "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality.judge_documents(docs).where("not kept").collect()] == [900]
+
+
 def test_near_duplicates_are_linked_without_losing_any(spark):
     base = words(200, 1).split()
     changed = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in (20, 90, 150)]
