@@ -87,8 +87,8 @@ def library_encoder(path: str, keeps_space: bool) -> TextEncoder:
     return TextEncoder(encode_cuts, keeps_space)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of bounded rows and characters, with NULL texts made empty."""
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = BLOCK_ROWS, size: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of ``rows`` rows and about ``size`` characters at most, with NULL texts made empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
@@ -96,6 +96,6 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             before = chars[start - 1] if start else 0
-            end = min(start + BLOCK_ROWS, max(start + 1, int(np.searchsorted(chars, before + BLOCK_CHARS, "right"))))
+            end = min(start + rows, max(start + 1, int(np.searchsorted(chars, before + size, "right"))))
             yield batch.slice(start, end - start)
             start = end

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.llm import main_text, merge_replay, near_duplicates, neighbours, packing, quality, token_files, toxicity, url_rules, warc
+from fieldsurvey.llm import exact_search, main_text, merge_replay, near_duplicates, neighbours, packing, quality, token_alignment, token_files, toxicity, url_rules, warc
 from fieldsurvey.llm.sharing import share_package
 from fieldsurvey.session import join_path, new_work_folder
 
@@ -118,3 +118,43 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 nearest others."""
     return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the 5 others of largest inner product, on coordinates rounded down to 1/256."""
+    table = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table.where(F.col("embedding").isNotNull()).where(finite).select("vec_id", whole.alias("vector"))
+    return exact_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """``word_runs.collapse_runs`` output as digests, with the run that holds most copies of its period."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    copies = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("copies"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r.alias("run")))
+    most = F.array_max(copies)["run"]
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        most["start"].alias("start"),
+        most["length"].alias("length"),
+        most["period"].alias("period"),
+        F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two vocabularies are linked, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_texts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    work = new_work_folder(spark, "aligned")
+    aligned.withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups").write.parquet(f"{work}/documents")
+    aligned = spark.read.parquet(f"{work}/documents")
+    # Stored, so that Spark knows its size when it plans the join.
+    token_alignment.pair_counts(aligned).write.parquet(f"{work}/pairs")
+    strength = token_alignment.link_strength(aligned, spark.read.parquet(f"{work}/pairs"))
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return aligned.join(strength, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *counted, "groups_sha256")
