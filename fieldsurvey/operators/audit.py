@@ -7,10 +7,12 @@ visits scan, so the big join inputs are reduced before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsurvey.functions import folded, mean_of, percent
+from fieldsurvey.functions import folded, mean_of, percent, sequential_number
 from fieldsurvey.session import materialize
 from fieldsurvey.sources import named_view
 
@@ -326,3 +328,66 @@ JOIN f ON f.location_id = v.location_id AND f.source_id = v.source_id
 WHERE v.visit_count > 1 AND v.assigned_employee_id IS NOT NULL
 GROUP BY 1
 """
+
+
+#: Chances below this are given as 0.
+NEGLIGIBLE = 1e-12
+
+
+def _log_factorial(n: Column) -> Column:
+    """ln(n!): exact sums for small numbers, Stirling's series beyond."""
+    small = [math.lgamma(i + 1) for i in range(20)]
+    x = n.cast("double") + 1
+    series = (x - 0.5) * F.ln(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x) + 1 / (1260 * x * x * x * x * x)
+    return F.when(n < len(small), F.get(F.array(*map(F.lit, small)), n.cast("int"))).otherwise(series)
+
+
+def chance_of_at_least(k: Column, n: Column, rate: Column) -> Column:
+    """The chance of ``k`` or more successes in ``n`` independent trials at ``rate``.
+
+    Terms are added from ``k`` outwards, away from the likeliest number, until
+    they no longer count: a multiple of the standard deviation, not of ``n``.
+    """
+    odds = rate / (1 - rate)
+    upper = k > n * rate
+    start = F.when(upper, k).otherwise(k - 1)
+    first = F.exp(_log_factorial(n) - _log_factorial(start) - _log_factorial(n - start) + start * F.ln(rate) + (n - start) * F.ln(1 - rate))
+    terms = F.least(F.when(upper, n - k).otherwise(k - 1), F.ceil(60 + 12 * F.sqrt(n * rate * (1 - rate))))
+    i = lambda step: F.when(upper, start + step).otherwise(start - step)
+    ratio = lambda step: F.when(upper, (n - i(step)) / (i(step) + 1) * odds).otherwise(i(step) / (n - i(step) + 1) / odds)
+    total = F.aggregate(
+        F.sequence(F.lit(0).cast("bigint"), terms.cast("bigint")),
+        F.struct(F.lit(0.0).alias("sum"), first.alias("term")),
+        lambda held, step: F.struct((held["sum"] + held["term"]).alias("sum"), (held["term"] * ratio(step)).alias("term")),
+        lambda held: held["sum"],
+    )
+    chance = F.least(F.when(upper, total).otherwise(1 - total), F.lit(1.0))
+    return F.when((k <= 0) | (rate >= 1), F.lit(1.0)).when(chance < NEGLIGIBLE, F.lit(0.0)).otherwise(chance)
+
+
+def surveyor_mistake_significance(audit: DataFrame, visits: DataFrame, qual: DataFrame, emp: DataFrame, false_share: float = 0.05) -> DataFrame:
+    """Which staff make more mistakes than chance explains.
+
+    A mistake is a first visit whose score differs from the one score that the
+    audit gives its site. Each surveyor's mistakes are held against the rate
+    of all, and of those flagged a share of ``false_share`` is expected to be
+    there by chance (Benjamini and Hochberg). Repeated rows change nothing.
+    """
+    score = F.col("true_water_source_score")
+    sites = audit.groupBy("location_id").agg(F.min(score).alias("true_score"), F.max(score).alias("_other")).where("true_score = _other")
+    scores = qual.where("subjective_quality_score is not null").select("record_id", "subjective_quality_score").dropDuplicates(["record_id"])
+    staff = emp.select("assigned_employee_id", "employee_name").dropDuplicates(["assigned_employee_id"])
+    first = visits.where("visit_count = 1 and assigned_employee_id is not null").select("record_id", "location_id", "assigned_employee_id")
+    audited = first.join(sites, "location_id").dropDuplicates(["record_id"]).join(scores, "record_id")
+    counts = audited.groupBy("assigned_employee_id").agg(
+        F.count("*").alias("n_audited"), F.count(F.when(F.col("subjective_quality_score") != F.col("true_score"), 1)).alias("n_mistakes")
+    )
+    known = materialize(staff.join(counts, "assigned_employee_id", "left").na.fill(0, ["n_audited", "n_mistakes"]))
+    rate = known.agg(F.try_divide(F.sum("n_mistakes"), F.sum("n_audited"))).scalar()
+    judged = known.withColumn("_rate", rate)
+    chance = F.when(F.col("n_audited") > 0, chance_of_at_least(F.col("n_mistakes"), F.col("n_audited"), F.col("_rate")))
+    judged = materialize(judged.withColumn("p_value", chance).drop("_rate"))
+    ranked = sequential_number(judged.where("p_value is not null").select("p_value"), [F.asc("p_value")], name="place")
+    allowed = false_share * F.col("place") / F.lit(ranked.count())
+    limit = ranked.where(F.col("p_value") <= allowed).agg(F.max("p_value")).scalar()
+    return judged.withColumn("flagged", F.coalesce(F.col("p_value") <= limit, F.lit(False)))

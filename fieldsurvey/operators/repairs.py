@@ -18,6 +18,7 @@ from fieldsurvey.operators.planning import (
     first_visit_sites,
     source_visits,
 )
+from fieldsurvey.session import materialize
 from fieldsurvey.sources.schemas import PROJECT_STATUSES, PROJECT_TEXT_LIMITS
 
 
@@ -464,6 +465,16 @@ EXTEND_PROJECT_BACKLOG_SQL = (
 )
 
 
+def open_projects(updated_projects: DataFrame, src: DataFrame) -> DataFrame:
+    """Projects that are not complete, with the most people that any row of their source lists (0 if none does)."""
+    people = src.groupBy(F.col("source_id").alias("_source_id")).agg(F.max("number_of_people_served").alias("_people"))
+    still_open = updated_projects.where(~F.col("source_status").eqNullSafe("Complete"))
+    return still_open.join(people, still_open["source_id"] == people["_source_id"], "left").select(
+        "project_id", "province", "source_id", "town", "improvement", "source_status",
+        F.coalesce(F.col("_people"), F.lit(0)).cast("bigint").alias("people_served"),
+    )
+
+
 def crew_work_list(updated_projects: DataFrame, src: DataFrame) -> DataFrame:
     """Open projects of each province, those that help most people first.
 
@@ -471,12 +482,7 @@ def crew_work_list(updated_projects: DataFrame, src: DataFrame) -> DataFrame:
     that position. Positions and totals are built over ranges of rows, so a
     province with very many projects is not held by one task.
     """
-    people = src.groupBy(F.col("source_id").alias("_source_id")).agg(F.max("number_of_people_served").alias("_people"))
-    open_projects = updated_projects.where(~F.col("source_status").eqNullSafe("Complete"))
-    rows = open_projects.join(people, open_projects["source_id"] == people["_source_id"], "left").select(
-        "project_id", "province", "source_id", "town", "improvement", "source_status",
-        F.coalesce(F.col("_people"), F.lit(0)).cast("bigint").alias("people_served"),
-    )
+    rows = open_projects(updated_projects, src)
     ordered = sequential_number(
         rows, [F.desc("people_served"), F.asc("project_id")], ["province"], "position", running={"people_so_far": "people_served"}
     )
@@ -569,3 +575,76 @@ PROVINCE_REPAIR_COST_SQL = (
     "CAST(sum(d.units * c.unit_cost) OVER (PARTITION BY d.province) AS BIGINT) AS province_cost "
     "FROM d LEFT JOIN repair_costs c ON c.work = d.work"
 )
+
+
+def fund_repairs(open_repairs: DataFrame, costs: DataFrame, budget: int | None = None) -> DataFrame:
+    """The open projects that a budget pays for, those that help most people for the money first.
+
+    The list ends before the first project that would exceed ``budget``, by
+    default a tenth of what all priced projects cost. Costs summed by size of
+    the benefit show first how far down the money can reach; only projects
+    above that are put in order, over ranges of rows.
+    """
+    work, taps = _work_and_taps()
+    cost = F.coalesce(taps, F.lit(1)) * F.col("unit_cost")
+    priced = open_repairs.withColumn("work", work).join(costs.select("work", "unit_cost"), "work").withColumn("cost", cost.cast("bigint")).where("cost >= 0")
+    benefit = F.when(F.col("cost") == 0, F.lit(float("inf"))).otherwise(F.col("people_served") / F.col("cost"))
+    # Eight steps each time the benefit doubles; whoever helps nobody comes last.
+    step = F.when(F.col("cost") == 0, F.lit(1 << 20)).when(F.col("people_served") > 0, F.floor(8 * F.log2(benefit))).otherwise(F.lit(-(1 << 20)))
+    priced = materialize(priced.withColumns({"_benefit": benefit, "_step": step.cast("int")}))
+    by_step = sorted(((r["_step"], r["cost"]) for r in priced.groupBy("_step").agg(F.sum("cost").alias("cost")).collect()), reverse=True)
+    budget = sum(cost for _, cost in by_step) // 10 if budget is None else budget
+    spent, reached = 0, []
+    for at, step_cost in by_step:
+        reached.append(at)
+        spent += step_cost
+        if spent > budget:
+            break
+    within = priced.where(F.col("_step") >= min(reached, default=0))
+    ranked = sequential_number(within, [F.desc("_benefit"), F.asc("project_id")], name="position", running={"cost_so_far": "cost"})
+    return ranked.where(F.col("cost_so_far") <= budget).select(
+        "project_id", F.col("position").cast("bigint").alias("position"), "source_id", "province", "improvement", "people_served", "cost", "cost_so_far"
+    )
+
+
+FUND_REPAIRS_SQL = (
+    "WITH o AS (" + CREW_WORK_LIST_SQL + "), t AS (SELECT *, "
+    "TRY_CAST(regexp_extract(improvement, '^Install (\\d+) taps nearby$', 1) AS BIGINT) AS taps FROM o), "
+    "c AS (SELECT t.*, CAST(coalesce(taps, 1) * r.unit_cost AS BIGINT) AS cost FROM t JOIN repair_costs r "
+    "ON r.work = CASE WHEN taps IS NULL THEN improvement ELSE 'Install taps nearby' END WHERE r.unit_cost >= 0), "
+    "n AS (SELECT project_id, row_number() OVER w AS position, source_id, province, improvement, people_served, cost, "
+    "CAST(sum(cost) OVER w AS BIGINT) AS cost_so_far FROM c WINDOW w AS (ORDER BY CASE WHEN cost = 0 THEN 'infinity'::DOUBLE "
+    "ELSE people_served / cost END DESC, project_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
+    "SELECT * FROM n WHERE cost_so_far <= (SELECT sum(cost) // 10 FROM c)"
+)
+
+
+def queues_around_repairs(visits: DataFrame, history: DataFrame, bucket_days: int = 180) -> DataFrame:
+    """Each repaired source's queues before its first completion and while it was complete.
+
+    ``history`` holds status periods as ``project_status_history`` gives them.
+    Visits meet periods by source and stretch of ``bucket_days`` days, so the
+    visits of one busy source are spread over tasks. Time between a
+    completion that was taken back and the next one counts as neither.
+    """
+    known = visits.where("time_in_queue >= 0").select("record_id", "source_id", "time_of_record", "time_in_queue").dropDuplicates(["record_id"])
+    bucket = lambda at: F.floor(F.datediff(F.to_date(at), F.lit("1970-01-01").cast("date")) / bucket_days)
+    complete = history.where(F.col("source_status") == "Complete")
+    first = complete.groupBy("source_id").agg(F.min("valid_from").alias("completed_at"))
+    # The span of all visits closes periods that are open at an end.
+    first_visit, last_visit = (visits.agg(limit("time_of_record")).scalar() for limit in (F.min, F.max))
+    before = first.select("source_id", F.lit(None).cast("timestamp_ntz").alias("from"), F.col("completed_at").alias("to"), F.lit(False).alias("after"))
+    after = complete.select("source_id", F.col("valid_from").alias("from"), F.col("valid_to").alias("to"), F.lit(True).alias("after"))
+    periods = before.unionByName(after).select("*", bucket(F.greatest("from", first_visit)).alias("begin"), bucket(F.least("to", last_visit)).alias("end"))
+    periods = periods.where("begin <= end").select("source_id", "from", "to", "after", F.explode(F.sequence("begin", "end")).alias("bucket"))
+    inside = (F.col("from").isNull() | (F.col("time_of_record") >= F.col("from"))) & (F.col("to").isNull() | (F.col("time_of_record") < F.col("to")))
+    met = known.withColumn("bucket", bucket("time_of_record")).join(periods, ["source_id", "bucket"]).where(inside)
+    queue = lambda after: F.when(F.col("after") == after, F.col("time_in_queue"))
+    means = met.groupBy("source_id").agg(
+        F.count(queue(False)).alias("n_before"), F.count(queue(True)).alias("n_after"),
+        F.avg(queue(False)).alias("queue_before"), F.avg(queue(True)).alias("queue_after"),
+    )
+    return first.join(means, "source_id", "left").select(
+        "source_id", "completed_at", F.coalesce("n_before", F.lit(0)).alias("n_before"), F.coalesce("n_after", F.lit(0)).alias("n_after"),
+        "queue_before", "queue_after", (F.col("queue_after") - F.col("queue_before")).alias("change"),
+    )

@@ -28,6 +28,7 @@ from fieldsurvey.session import join_path, materialize, new_work_folder
 from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, preview_rows, read_table, scan_table, stored_rows, table_path
 from fieldsurvey.sources import table_inventory as inventory
 from fieldsurvey.sources.schemas import PROJECT_PROGRESS, PROJECT_UPDATES, REPAIR_COSTS, VISITS, WATER_QUALITY
+from fieldsurvey.streaming import alarms
 from fieldsurvey.streaming import updates as update_stream
 from fieldsurvey.streaming import visits as visit_stream
 from fieldsurvey.streaming.common import latest_rows, read_stream, run, start_append, start_changelog, table_glob
@@ -425,15 +426,18 @@ def repair_demand_by_town(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extend_project_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Grow the project table year by year, each year's visits adding the projects it lacks."""
+    """Grow the project table year by year, each year's visits adding the projects it lacks; visits without a time come last."""
     visits, src, loc, poll = _t(spark, folder, "visits", "water_source", "locations", "well_pollution")
     path = join_path(new_work_folder(spark, "project_table"), "project_progress")
     repaired = cleaning.repair_well_pollution(poll)
     projects = stored_rows(spark, path, PROJECT_PROGRESS)
-    for (year,) in sorted(visits.select(F.year("time_of_record")).distinct().collect()):
-        start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-        of_year = visits.where((F.col("time_of_record") >= start) & (F.col("time_of_record") < end))
-        projects = jobs.extend_project_backlog_job(of_year, src, loc, repaired, path)
+    years = {r[0] for r in visits.select(F.year("time_of_record")).distinct().collect()}
+    for year in sorted(years, key=lambda y: (y is None, y)):
+        of_year = F.col("time_of_record").isNull()
+        if year is not None:
+            start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+            of_year = (F.col("time_of_record") >= start) & (F.col("time_of_record") < end)
+        projects = jobs.extend_project_backlog_job(visits.where(of_year), src, loc, repaired, path)
     return projects
 
 
@@ -457,6 +461,17 @@ def crew_work_list(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.crew_work_list(_updated_projects(spark, folder), *_t(spark, folder, "water_source"))
 
 
+def fund_repairs_within_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The open projects that a tenth of the money for all of them pays for, most people for the money first."""
+    costs = scan_table(spark, table_path(folder, "repair_costs"), REPAIR_COSTS, "repair_costs")
+    return repairs.fund_repairs(repairs.open_projects(_updated_projects(spark, folder), *_t(spark, folder, "water_source")), costs)
+
+
+def surveyor_mistake_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which staff make more mistakes than chance explains."""
+    return audit.surveyor_mistake_significance(*_t(spark, folder, "auditor_report", "visits", "water_quality", "employee"))
+
+
 def project_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which repair status each source held from when to when."""
     history = repairs.project_status_history(repairs.classify_updates(*_t(spark, folder, "project_updates", "water_source")))
@@ -596,6 +611,12 @@ def surveyor_daily_activity_stream(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def queue_alarms_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and close alarms for sources with long queues as visits stream in."""
+    updates = alarms.long_queue_updates(_distinct_visits_stream(spark, folder))
+    return alarms.alarm_table(_changelog_table(spark, updates, "queue_alarms_stream", ["source_id", "month"], alarms.MONTH_VALUES))
+
+
 def scores_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Attach each arriving quality score to its visit; scores without one wait for it."""
     work = new_work_folder(spark, "scores_stream_enrich")

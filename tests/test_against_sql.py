@@ -8,6 +8,7 @@ import pytest
 from fieldsurvey.operators import access, audit, cleaning, locations, planning, queues, repairs, water_sources
 from fieldsurvey.plans import jobs, reports
 from fieldsurvey.sources import tables
+from fieldsurvey.streaming import alarms
 from fieldsurvey.streaming import visits as visit_stream
 from helpers import assert_same, duck
 
@@ -97,6 +98,8 @@ CASES = {
     "crew_work_list": repairs.CREW_WORK_LIST_SQL,
     "extend_project_backlog": repairs.EXTEND_PROJECT_BACKLOG_SQL,
     "national_headline_figures": planning.NATIONAL_HEADLINE_FIGURES_SQL,
+    "fund_repairs_within_budget": repairs.FUND_REPAIRS_SQL,
+    "queue_alarms_stream": alarms.QUEUE_ALARMS_SQL,
     "project_status_history": repairs.PROJECT_STATUS_HISTORY_SQL,
     "province_repair_cost": repairs.PROVINCE_REPAIR_COST_SQL,
     "publish_report_tables": jobs.PUBLISHED_TABLES_SQL,
