@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +45,8 @@ BLOCK_ROWS, BLOCK_CHARS = 2_000, 4_000_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-class AlignedCut(NamedTuple):
-    """Token and group counts, the groups as text and the linked pairs (A id << 32 | B id) as 64-bit integers."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
+#: A cut's A tokens, B tokens and groups, the groups as text and the linked pairs (A id << 32 | B id) as 64-bit integers.
+AlignedCut = tuple[int, int, int, str, bytes]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -61,6 +56,9 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+_UNKNOWN = object()
+
+
 class Aligner:
     """Aligns strings by two vocabulary files, each distinct string once while it is remembered."""
 
@@ -76,48 +74,59 @@ class Aligner:
         self._a_bytes = {i: bytes(alphabet[c] for c in token) for token, i in self._a.get_vocab(with_added_tokens=False).items() if all(c in alphabet for c in token)}
         pieces = map(self._b.id_to_piece, range(self._b.get_piece_size()))
         self._b_bytes = [bytes([int(p[3:5], 16)]) if _BYTE_PIECE.fullmatch(p) else p.replace("▁", " ").encode() for p in pieces]
+        # The second holds what was remembered before the first was last emptied.
         self._known: dict[str, AlignedCut | None] = {}
+        self._earlier: dict[str, AlignedCut | None] = {}
 
     def align(self, cuts: list[str]) -> list[AlignedCut | None]:
         """The alignment of each cut; None where the tokens do not give its bytes back."""
         if len(self._known) > REMEMBERED_CUTS:
-            self._known.clear()
-        found = {cut: self._known[cut] for cut in cuts if cut in self._known}
-        missing = [cut for cut in cuts if cut not in found]
+            self._known, self._earlier = {}, self._known
+        found = [self._known.get(cut, _UNKNOWN) for cut in cuts]
+        missing = []
+        for i, own in enumerate(found):
+            if own is _UNKNOWN:
+                own = self._earlier.get(cuts[i], _UNKNOWN)
+                if own is _UNKNOWN:
+                    missing.append(i)
+                else:
+                    found[i] = self._known[cuts[i]] = own
         for at in range(0, len(missing), 5_000):
             part = missing[at : at + 5_000]
-            encoded = self._a.encode_batch(part, add_special_tokens=False)
+            encoded = self._a.encode_batch([cuts[i] for i in part], add_special_tokens=False)
             # The space that sentencepiece adds is the cut's own first one, if it has one.
-            protos = self._b.encode([cut.removeprefix(" ") for cut in part], return_type="proto", num_threads=1)
-            for cut, a, b in zip(part, encoded, protos):
-                found[cut] = own = self._aligned(cut, a, b)
-                if len(cut) <= REMEMBERED_LENGTH:
-                    self._known[cut] = own
-        return [found[cut] for cut in cuts]
-
-    def _aligned(self, cut: str, encoded, proto) -> AlignedCut | None:
-        data, a, pieces = cut.encode(), encoded.ids, list(proto.pieces)
-        spaced = cut.startswith(" ")
+            pieces = self._b.encode([cuts[i].removeprefix(" ") for i in part], return_type="offset_mapping", num_threads=1)
+            for i, a, b in zip(part, encoded, pieces):
+                found[i] = own = self._aligned(cuts[i], a.ids, a.offsets, b["ids"], b["offsets"])
+                if len(cuts[i]) <= REMEMBERED_LENGTH:
+                    self._known[cuts[i]] = own
+        return found
+
+    def _aligned(self, cut: str, a: list[int], a_spans: list[tuple], b: list[int], b_spans: list[tuple]) -> AlignedCut | None:
+        spaced = cut[0] == " "
         if not spaced:
-            pieces = pieces[1:]  # the added space, a token of its own before a line break
-        b = [piece.id for piece in pieces]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
+            b, b_spans = b[1:], b_spans[1:]  # the added space, a token of its own before a line break
+        data, a_bytes, b_bytes = cut.encode(), [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
         if len(data) == len(cut):
-            a_ends, b_ends = [end for _, end in encoded.offsets], [piece.end + spaced for piece in pieces]
+            a_ends, b_ends = [end for _, end in a_spans], [end + spaced for _, end in b_spans]
         else:
-            a_ends, b_ends = np.cumsum([*map(len, a_bytes)]).tolist(), np.cumsum([*map(len, b_bytes)]).tolist()
-        groups, pairs, i, j = [], [], 0, 0
-        shared = set(b_ends)
+            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
+        groups, pairs, i, j = [], array("q"), 0, 0
+        shared = b_ends if len(b_ends) < 20 else set(b_ends)
         for end_a, end in enumerate(a_ends, 1):
-            if end in shared:
-                end_b = b_ends.index(end, j) + 1
-                own_a, own_b = a[i:end_a], b[j:end_b]
-                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                pairs += [x << 32 | y for x in own_a for y in own_b]
-                i, j = end_a, end_b
-        return AlignedCut(len(a), len(b), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes())
+            if end not in shared:
+                continue
+            end_b = b_ends.index(end, j) + 1
+            if end_a == i + 1 and end_b == j + 1:
+                groups.append(f"{a[i]}|{b[j]}")
+                pairs.append(a[i] << 32 | b[j])
+            else:
+                groups.append(f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
+                pairs.extend([x << 32 | y for x in a[i:end_a] for y in b[j:end_b]])
+            i, j = end_a, end_b
+        return len(a), len(b), len(groups), ";".join(groups), pairs.tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -136,18 +145,17 @@ def _align_block(aligner: Aligner, ids: pa.Array, texts: list[str]) -> pa.Record
     owner = np.repeat(np.arange(n), np.diff(limits))
     lost = np.array([cut is None for cut in aligned], bool)
     sound = np.bincount(owner[lost[at]] if len(at) else owner, minlength=n) == 0
-    empty = AlignedCut(0, 0, 0, "", b"")
-    aligned = [cut or empty for cut in aligned]
+    aligned = [cut or (0, 0, 0, "", b"") for cut in aligned]
     at, owner = at[sound[owner]], owner[sound[owner]]
     totals = [np.bincount(owner, np.array([cut[i] for cut in aligned])[at] if len(at) else None, n).astype(np.int64) for i in range(3)]
-    names = [cut.groups for cut in aligned]
+    names = [cut[3] for cut in aligned]
     groups, steps = [], np.searchsorted(owner, np.arange(n + 1)).tolist()
     places = at.tolist()
     for begin, end in zip(steps[:-1], steps[1:]):
         groups.append(";".join([names[i] for i in places[begin:end]]))
     # Each document's distinct pairs, with how often they are linked in it.
-    linked = np.frombuffer(b"".join(cut.pairs for cut in aligned), np.int64)
-    size = np.array([len(cut.pairs) // 8 for cut in aligned], np.int64)
+    linked = np.frombuffer(b"".join([cut[4] for cut in aligned]), np.int64)
+    size = np.array([len(cut[4]) // 8 for cut in aligned], np.int64)
     own = size[at] if len(at) else np.empty(0, np.int64)
     pair_of = np.repeat((np.cumsum(size) - size)[at] - (np.cumsum(own) - own), own) + np.arange(own.sum()) if len(at) else np.empty(0, np.int64)
     distinct, code = np.unique(linked, return_inverse=True)
