@@ -30,6 +30,9 @@ from fieldsurvey.llm.encoding import TextEncoder, text_blocks
 #: How the public rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts and characters whose words are replayed together.
+BLOCK_ROWS, BLOCK_CHARS = 2_000, 4_000_000
+
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -169,7 +172,7 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> D
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, rows=BLOCK_ROWS, size=BLOCK_CHARS):
             ids = replay_encoder(ranks, pattern).encode(block.column(1))
             for at in range(0, block.num_rows, 1_000):
                 yield pa.record_batch([block.column(0)[at : at + 1_000], ids[at : at + 1_000]], names=["doc_id", "ids"])
