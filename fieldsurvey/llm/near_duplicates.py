@@ -8,9 +8,9 @@ occurs w times takes part with exactly its first w units of weight, and few
 points are ever drawn. Two slots agree with the probability of the similarity.
 
 Texts with equal multisets are joined first. Signatures are then cut into bands;
-texts that share a band are held against a few texts at the centre of their
-bucket, first by signature and, if that agrees, in full, and again from other
-centres while that finds many links. Texts in buckets that still hold several
+texts that share a band are held against one text at the centre of their
+bucket, first by signature and, if that agrees, in full, and again from another
+centre while that finds many links. Texts in buckets that still hold several
 groups are then searched by their rarest runs: two texts as similar as asked for
 always share one of them, also among thousands that resemble each other a little
 less. Every such pair is compared, unless its texts are linked already. No bucket
@@ -35,17 +35,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.llm.encoding import text_blocks
+from fieldsurvey.llm.sharing import release_shuffles
 from fieldsurvey.session import materialize
 
 SHINGLE = 5
 #: Bands and slots in each: of pairs at 0.8, fewer than 1 in 10,000 share no band.
 BANDS, BAND_SLOTS = 24, 5
-#: Texts of a bucket that the others are held against in one pass.
-CENTRES = 8
-
 #: Bins in which the texts that hold a run are counted.
 RARITY_BINS = 1 << 20
 
+#: Links that one task holds while they are connected.
+LINKS_IN_TASK = 200_000
+
 #: Ids of paired documents that are sent to every task at most, some 30 MB.
 SENT_IDS = 500_000
 
@@ -200,27 +201,34 @@ def connected(links: DataFrame) -> DataFrame:
     one, until every id is linked to the smallest of its group.
     """
 
-    def to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    def to_smallest(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
         if larger:
             edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).coalesce(tasks)
         moved = edges.join(smallest, "a")
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if larger else (
             moved.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(smallest.select("a", F.col("m").alias("b")))
         )
-        return moved.where("a != b").distinct()
+        return moved.where("a != b").coalesce(tasks).distinct().coalesce(tasks)
 
     state = lambda edges: edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     before, now = None, state(edges)
     while now != before:
-        edges = materialize(to_smallest(to_smallest(edges, larger=True), larger=False))
+        # Links get fewer, so the tasks that share them do too: many short steps would else leave many tiny files.
+        tasks = 1 + now[0] // LINKS_IN_TASK
+        edges = materialize(to_smallest(to_smallest(edges.coalesce(tasks), larger=True, tasks=tasks), larger=False, tasks=tasks))
         before, now = now, state(edges)
     return edges.select(F.col("a").alias("member"), F.col("b").alias("group")).unionByName(
         edges.select(F.col("b").alias("member"), F.col("b").alias("group")).distinct()
     )
 
 
+def merged(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``groups`` (member, group) and newly ``found`` pairs as links (a, b) of one graph."""
+    return groups.select(F.col("member").alias("a"), F.col("group").alias("b")).unionByName(found)
+
+
 def rarest_runs(docs: DataFrame, threshold: float) -> DataFrame:
     """The rarest runs of each of ``docs`` (doc_id, text): run, id, size of the multiset, place by rarity and whether it is an early one.
 
@@ -287,20 +295,18 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = copies.select(F.col("copy_of").alias("id"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = materialize(buckets.join(shared, "bucket"))
-    links = tried = groups = None
+    tried = groups = None
     turn = 0
     while True:
         members = buckets.withColumn("group", F.col("id")) if groups is None else (
             buckets.join(groups, buckets["id"] == groups["member"], "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
         )
-        # Each pass draws other texts of a bucket as centres; only texts outside a centre's group are left to compare.
-        seat = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(CENTRES))
+        # Each pass draws another text of a bucket as its centre; only texts outside the centre's group are left to compare.
         order = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
-        seats = members.groupBy("bucket", seat.alias("seat")).agg(
+        centres = members.groupBy("bucket").agg(
             F.min(F.struct(order.alias("o"), F.col("id").alias("centre"), F.col("group").alias("near"))).alias("c"), F.min("group").alias("x"), F.max("group").alias("y")
         )
-        centres = seats.groupBy("bucket").agg(F.collect_list(F.struct("c.centre", "c.near")).alias("centres"), F.min("x").alias("x"), F.max("y").alias("y"))
-        met = members.join(centres.where("x != y").select("bucket", "centres"), "bucket").select("id", "group", F.inline("centres")).where("group != near")
+        met = members.join(centres.where("x != y").select("bucket", "c.centre", "c.near"), "bucket").where("group != near")
         met = met.select("id", "centre").distinct()
         if tried is not None:
             known = tried.select(F.col("a").alias("id"), F.col("b").alias("centre"))
@@ -310,8 +316,8 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         pairs = materialize(best.select(F.least("c.centre", "id").alias("a"), F.greatest("c.centre", "id").alias("b")).distinct())
         found = materialize(similar_pairs(pairs, docs, threshold))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(connected(links))
+        groups = materialize(connected(found if groups is None else merged(groups, found)))
+        release_shuffles(docs.sparkSession)
         turn += 1
         if turn > 1 and 10 * found.count() <= pairs.count():
             break
@@ -325,7 +331,7 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     untried = materialize(promising(possible.select(F.col("a").alias("id"), F.col("b").alias("centre")), copies, threshold).distinct())
     likeliest = 1
     while True:
-        # One link joins two groups, so their likeliest pairs come first, and twice as many each time.
+        # One link joins two groups, so their likeliest pairs come first, and four times as many each time.
         for end in ("id", "centre"):
             own = groups.select(F.col("member").alias(end), F.col("group").alias(f"{end}_group"))
             untried = untried.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
@@ -337,9 +343,9 @@ def group_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         pairs = ranked.where(F.col("order") <= likeliest).select(F.col("id").alias("a"), F.col("centre").alias("b"))
         found = materialize(similar_pairs(pairs, docs, threshold))
         untried = ranked.where(F.col("order") > likeliest).drop("order")
-        likeliest *= 2
+        likeliest *= 4
         if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = materialize(connected(links))
+            groups = materialize(connected(merged(groups, found)))
+        release_shuffles(docs.sparkSession)
     own = signed.select("doc_id", "d1", "d2").join(copies.select("d1", "d2", "copy_of"), ["d1", "d2"])
     return own.join(groups, own["copy_of"] == groups["member"], "left").select("doc_id", "copy_of", F.coalesce("group", "copy_of").alias("group_id"))
