@@ -95,7 +95,7 @@ def _held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMachine:
     """The toxicity model learned from the labels that are not held out."""
     labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", "toxic")
-    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ only together.
 
 Labels are learned from a bounded sample for each class, while every text is
 scored whole. Defined cases: a NULL or empty text has no terms and gets the
-score of a text about which nothing is known; without both labels every score
-is the share of toxic labels (0 without any); NULL labels are not learned from.
+score of a text about which nothing is known; without texts of both labels every
+score is the share of toxic ones (0 without any); NULL labels are not learned
+from; rows that share an id, or have none, are scored each by its own text, and
+of those that share a labelled one only one is learned from.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,34 +94,40 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def train(labelled: DataFrame, per_class: int = 5_000, n_features: int = 1_000, min_evidence: float = 25.0) -> FactorizationMachine:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, n_features: int = 1_000, min_evidence: float = 25.0) -> FactorizationMachine:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``per_class`` texts of each label are read, drawn by the hash of
-    their id. A term becomes a feature if its chi-square with the labels is at
-    least ``min_evidence``, the ``n_features`` strongest at most.
+    At most ``per_class`` documents of each label are read, drawn by the hash of
+    their id before any text is touched. A term becomes a feature if its
+    chi-square with the labels is at least ``min_evidence``, the ``n_features``
+    strongest at most.
     """
-    labels = labelled.where("toxic in (0, 1)")
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     total = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(total) < 2:
-        share = float(1 in total)
-        return FactorizationMachine({}, float(np.log((share + 1e-12) / (1 - share + 1e-12))), np.zeros(0), np.zeros((0, 1)))
-    drawn = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-
-    def terms_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[["row", "toxic"]].assign(terms=[list(text_terms(text)) for text in frame["text"]])
-
-    sample = drawn[0].unionByName(drawn[1]).select(F.monotonically_increasing_id().alias("row"), F.col("toxic").cast("int"), "text")
-    sample = materialize(sample.mapInPandas(terms_of, "row long, toxic int, terms array<long>"))
+    drawn = [labels.where(F.col("toxic") == y).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
+
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                terms = pa.array([sorted(text_terms(text)) for text in part.column(2).to_pylist()], pa.list_(pa.int64()))
+                yield pa.record_batch([*part.columns[:2], terms], names=["doc_id", "toxic", "terms"])
+
+    # The drawn ids go to the documents, so their texts stay spread over the tasks that read them.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(materialize(drawn[0].unionByName(drawn[1]))), "doc_id")
+    terms = texts.select("doc_id", "toxic", "text").mapInArrow(terms_of, "doc_id long, toxic int, terms array<long>")
+    sample = materialize(terms.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")))
     size = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(size) < 2:
+        share = float(1 in size)
+        return FactorizationMachine({}, float(np.log((share + 1e-12) / (1 - share + 1e-12))), np.zeros(0), np.zeros((0, 1)))
     with_term = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("n"))
     a, b, p, n = F.col("p").cast("double"), F.col("n").cast("double"), size[1], size[0]
     evidence = (p + n) * (a * (n - b) - b * (p - a)) ** 2 / ((a + b) * (p + n - a - b + 1) * p * n)
     chosen = with_term.select("term", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
     terms = {r["term"]: i for i, r in enumerate(chosen.orderBy(F.desc("evidence"), "term").limit(n_features).collect())}
     wanted = F.array(*[F.lit(t) for t in terms]).cast("array<long>")
-    rows = sample.orderBy("row").select("toxic", F.array_intersect("terms", wanted).alias("terms")).collect()
+    rows = sample.orderBy("doc_id", "toxic").select("toxic", F.array_intersect("terms", wanted).alias("terms")).collect()
     y = np.array([r["toxic"] for r in rows], np.float32)
     found = [[terms[t] for t in r["terms"]] for r in rows]
     weight = np.where(y == 1, total[1] / size[1], total[0] / size[0]).astype(np.float32)
@@ -154,8 +162,11 @@ def score_texts(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and score."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most n_features weights and factors
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[["doc_id"]].assign(score=[shared.value.score(text) for text in frame["text"]])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                scores = [shared.value.score(text) for text in part.column(1).to_pylist()]
+                yield pa.record_batch([part.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
