@@ -36,11 +36,13 @@ class TextEncoder:
 
     ``encode_cuts`` gives the ids of many strings. ``keeps_space`` says that
     white space has ids of its own; otherwise the vocabulary ignores it.
+    ``remembered`` limits the cuts whose ids are kept.
     """
 
-    def __init__(self, encode_cuts: Callable[[list[str]], Iterable[bytes]], keeps_space: bool):
+    def __init__(self, encode_cuts: Callable[[list[str]], Iterable[bytes]], keeps_space: bool, remembered: int = REMEMBERED_CUTS):
         self._encode_cuts = encode_cuts
         self._keeps_space = keeps_space
+        self._remembered = remembered
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -56,7 +58,7 @@ class TextEncoder:
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(limits), ids.buffers()[2]])
 
     def _ids_of(self, cuts: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_CUTS:
+        if len(self._known) > self._remembered:
             self._known.clear()
         ids = list(map(self._known.get, cuts))
         missing = [i for i, found in enumerate(ids) if found is None]

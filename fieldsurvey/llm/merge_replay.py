@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Texts and characters whose words are replayed together.
 BLOCK_ROWS, BLOCK_CHARS = 2_000, 4_000_000
+#: Words whose ids a worker keeps at most.
+REMEMBERED_WORDS = 300_000
 
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -161,7 +163,7 @@ def replay_encoder(path: str, pattern: str) -> TextEncoder:
                 yield data[begin : ends[at]]
             begin = ends[at]
 
-    return TextEncoder(encode_cuts, keeps_space=True)
+    return TextEncoder(encode_cuts, keeps_space=True, remembered=REMEMBERED_WORDS)
 
 
 def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
