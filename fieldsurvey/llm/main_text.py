@@ -5,7 +5,8 @@ number of words and share of linked words, by the same figures of the blocks
 before and after it, and by the kind of page region it stands in. A decision
 tree, trained on a small table of labelled blocks, keeps or drops it.
 
-Defined cases: a NULL or empty page, and one without text, gives an empty text;
+Defined cases: an empty table gives no rows, and rows that share an id or have
+none are read each by itself; a NULL or empty page, and one without text, gives an empty text;
 unclosed and misnested tags, hidden ones too, end with the element around them,
 and a head also at the first tag or text that cannot stand in it; a page of any
 length is read whole.
@@ -14,13 +15,15 @@ length is read whole.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Tags that end the text block before them.
 BLOCK_TAGS = frozenset(
@@ -45,6 +48,11 @@ SIDE_WORDS = frozenset(
     "footer gdpr header masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn such a mark around or only describe a layout: "no-sidebar", "with-menu".
+NOT_MARKS = frozenset("has hide no show with without".split())
+#: Tags and words of regions whose own articles are teasers or comments; in other regions an article is the main text.
+CLOSED_TAGS = frozenset("aside footer form nav".split())
+CLOSED_WORDS = frozenset("ad ads advert advertisement advertising comment comments disqus promo promoted related replies respond sidebar sponsored widget".split())
 MAIN_TAGS = frozenset(("article", "main"))
 
 #: Labelled pages, made up for training: "+12" stands for a block of 12 words that belongs to the main text, "-3" for one
@@ -56,18 +64,25 @@ LABELLED_PAGES = """
 <div><a>-1</a> <a>-1</a> <a>-1</a></div><div><h1>+7</h1><p>+60</p><p>+35</p><p>+12</p><p>+48</p></div><div><a>-5</a></div><div><a>-7</a></div><div>-4</div>
 <ul><li><a>-2</a><li><a>-1</a><li><a>-3</a></ul><p>+40</p><p>+25 <a>+3</a></p><p>+70</p><ul><li><a>-6</a><li><a>-8</a><li><a>-5</a></ul><p>-5</p>
 <form><p>-14</p></form><article><p>+1</p></article><aside>-50</aside><article><p>+18</p><ul><li>+4<li>+2<li>+6</ul><p><a>+5</a></p></article>
+<p>+30</p>
+<h1>+6</h1><p>+70</p>
+<div><p>+60<p>+25<p>+35</div>
+<p>+9<p>+50<p>+20
 <div class=sidebar><h2>-3</h2><p>-28</p></div><div><p>+33</p><h2>+3</h2><p>+90</p></div><div class=footer>-16</div><table><tr><td><a>-2</a><td><a>-2</a></table>
 """
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, region) of each block; region: 1 main, -1 beside it, 0 unknown."""
+    """Collects (text, words, linked words, region) of each block; region: 1 main, -1 or -2 (closed) beside it, 0 unknown."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         #: Each open tag with the region and the hiding around it.
         self.open: list[tuple[str, int, bool]] = []
+        #: Where each tag is open, and where those blocks are that tags within a line do not end.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.walls: list[int] = []
         self.region = self.links = self.linked = 0
         self.hidden = False
         self.parts: list[str] = []
@@ -87,6 +102,9 @@ class _Blocks(HTMLParser):
                     self.close_tag(small)
         if tag in EMPTY_TAGS:
             return
+        self.places[tag].append(len(self.open))
+        if tag in BLOCK_TAGS and tag != "p":
+            self.walls.append(len(self.open))
         self.open.append((tag, self.region, self.hidden))
         if tag in HIDDEN_TAGS:
             self.hidden = True
@@ -97,24 +115,33 @@ class _Blocks(HTMLParser):
 
     def close_tag(self, tag: str) -> None:
         """End the innermost open ``tag`` with all that is open in it; paragraphs and tags within a line end no block around them."""
+        places = self.places[tag]
         small = tag == "p" or tag not in TRACKED_TAGS
-        for at in range(len(self.open) - 1, -1, -1):
-            name, region, hidden = self.open[at]
-            if name == tag:
-                self.region, self.hidden = region, hidden
-                del self.open[at:]
-                return
-            if small and name != "p" and name in BLOCK_TAGS:
-                return
+        if not places or (small and self.walls and self.walls[-1] > places[-1]):
+            return
+        start = places[-1]
+        _, self.region, self.hidden = self.open[start]
+        for name, *_ in self.open[start:]:
+            self.places[name].pop()
+        del self.open[start:]
+        while self.walls and self.walls[-1] >= start:
+            self.walls.pop()
 
     def _region(self, tag: str, attrs: list) -> int:
+        marks = [mark for k, v in attrs if k in ("class", "id", "role") for mark in (v or "").lower().split()]
+        if tag in MAIN_TAGS or "main" in marks:
+            return self.region if self.region == -2 else 1
         if self.region < 0 or tag == "body":
             return self.region
-        marks = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        beside = (tag in SIDE_TAGS) or bool(marks & SIDE_WORDS)
+        # A mark counts whole or by its last word: "site-footer", but neither "header-fixed" nor "no-sidebar".
+        parts = [re.split(r"[-_]+", mark) for mark in marks]
+        named = {own[-1] for own in parts if own[0] not in NOT_MARKS}
+        if tag in CLOSED_TAGS or named & CLOSED_WORDS:
+            return -2
+        beside = tag in SIDE_TAGS or named & SIDE_WORDS
         if beside and not (self.region > 0 and tag == "header"):  # an article's own header holds its title
             return -1
-        return 1 if tag in MAIN_TAGS or "main" in marks else self.region
+        return self.region
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -151,7 +178,7 @@ def block_features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
     """A row for each block: region, then words and share of linked words of it, the one before and the one after."""
     words = np.array([0, *(b[1] for b in blocks), 0], float)
     links = np.array([0, *(b[2] for b in blocks), 0], float) / np.maximum(words, 1)
-    own = [b[3] for b in blocks]
+    own = [max(b[3], -1) for b in blocks]
     return np.column_stack((own, words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]))
 
 
@@ -204,8 +231,11 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) as page_id, url and text."""
 
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[["page_id", "url"]].assign(text=[main_text(html) for html in frame["html"]])
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = pa.array([main_text(html) for html in part.column(2).to_pylist()], pa.string())
+                yield pa.record_batch([*part.columns[:2], texts], names=["page_id", "url", "text"])
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string")
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(extract, "page_id long, url string, text string")

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -110,14 +109,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_part", "_nth")]
     schema = T.StructType([*pieces.select(*own).schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_nth", T.LongType())])
 
-    def count_in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for frame in frames:
-            length = frame["length"].to_numpy()
-            yield frame.assign(_part=part, _nth=seen[length] + frame.groupby("length").cumcount().to_numpy())
+        for batch in batches:
+            length = batch.column(own.index("length")).to_numpy()
+            order, nth = np.argsort(length, kind="stable"), np.empty(len(length), np.int64)
+            nth[order] = np.arange(len(length)) - np.searchsorted(length[order], length[order])
+            added = [pa.array(np.full(len(length), part, np.int32)), pa.array(seen[length] + nth)]
+            yield pa.record_batch([*batch.columns, *added], names=[*own, "_part", "_nth"])
             seen += np.bincount(length, minlength=capacity + 1)
 
-    counted = materialize(pieces.select(*own).mapInPandas(count_in_task, schema))
+    counted = materialize(pieces.select(*own).mapInArrow(count_in_task, schema))
     by_task = materialize(counted.groupBy("length", "_part").agg(F.count("*").alias("n")))
     # At most one number for each possible length comes to the driver.
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -8,7 +8,8 @@ decides. URLs with the same indexed parts are judged once.
 
 Defined cases: a NULL URL or one without ``://`` has an empty host and path, fits
 no rule and no combination, and gets the default verdict; so does every URL
-if no URL is labelled; an empty table gives no rows.
+if no URL is labelled; an empty table gives no rows; rows that share an id, or
+are repeated, are judged each by itself.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from fieldsurvey.session import materialize
 
 Rule = tuple[str, str, str]  # host, path, verdict
 
+#: Labelled URLs that must share a part before it is combined with others, and parts of one URL that are combined at most.
+LEAST_URLS, COMBINED = 5, 10
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://``."""
@@ -49,13 +53,26 @@ def url_parts() -> Column:
     return F.array_distinct(F.concat(hosts, F.transform(segments, lambda x: F.concat(F.lit("path:"), x))))
 
 
+def telling_parts(labelled: DataFrame, min_support: float) -> list[str]:
+    """Parts that are frequent among ``labelled`` URLs (parts, verdict), those that go most often with one verdict first."""
+    least = max(min_support * labelled.count(), LEAST_URLS)
+    held = labelled.select(F.explode("parts").alias("part"), "verdict").groupBy("part", "verdict").agg(F.count("*").alias("n"))
+    frequent = held.groupBy("part").agg(F.sum("n").alias("n"), F.max("n").alias("most")).where(F.col("n") >= least)
+    return [r["part"] for r in frequent.orderBy(F.desc(F.col("most") / F.col("n")), F.desc("n"), "part").collect()]
+
+
 def mine_combinations(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Combinations of parts that go with a verdict: parts, verdict, confidence, support.
 
-    ``labelled`` has ``parts`` and ``verdict``. A combination is left out if a
-    smaller part of it leads to the same verdict with at least its confidence.
+    ``labelled`` has ``parts`` and ``verdict``. Combinations are made of the
+    ``COMBINED`` most telling parts of a URL, so long URLs cannot multiply them.
+    One is left out if a smaller part of it leads to the same verdict with at
+    least its confidence.
     """
     mark = "verdict:"
+    # How many parts are frequent depends on the support, not on the number of URLs.
+    telling = F.array(*map(F.lit, telling_parts(labelled, min_support))).cast("array<string>")
+    labelled = labelled.withColumn("parts", F.slice(F.array_intersect(telling, "parts"), 1, COMBINED))
     items = labelled.select(F.array_append("parts", F.concat(F.lit(mark), "verdict")).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
     rules = rules.where(F.col("consequent")[0].startswith(mark) & ~F.exists("antecedent", lambda x: x.startswith(mark)))

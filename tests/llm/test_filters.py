@@ -24,10 +24,10 @@ def test_toxic_pairs_are_learned_and_clean_texts_left_alone(spark):
         both = ("grumble" if i % 4 in (1, 3) else "", "neighbour" if i % 4 in (2, 3) else "")
         rows.append((i, f"{words(30, i)} {both[0]} {both[1]}", int(i % 4 == 3)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(table.where("doc_id < 900"), min_evidence=15)
+    model = toxicity.train(table, table.where("doc_id < 900"), min_evidence=15)
     held = toxicity.score_texts(table.where("doc_id >= 900"), model).join(table, "doc_id").toPandas()
     assert ((held["score"] >= 0.5) == (held["toxic"] == 1)).mean() > 0.95
-    assert toxicity.train(table.where("toxic = 0")).score("grumble neighbour") < 0.5
+    assert toxicity.train(table, table.where("toxic = 0")).score("grumble neighbour") < 0.5
     assert 0 <= model.score(None) == model.score("") <= 1
 
 
@@ -117,6 +117,34 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p>") == ""
 
 
+def test_main_text_is_found_on_pages_of_all_kinds():
+    long, short = words(60, 1), words(25, 2)
+    wrappers = ("page header-fixed", "content no-sidebar", "nav-open", "with-menu", "header", "")
+    for name in wrappers:
+        assert main_text.main_text(f"<nav><a>Home</a></nav><div class='{name}'><article><p>{long}</p><p>{short}</p></article></div>") == f"{long}\n\n{short}"
+    for page in (f"<p>{long}</p>", long, f"<html><body>{long}"):
+        assert main_text.main_text(page) == long
+    assert main_text.main_text(f"<h1>On words</h1><p>{long}</p><p>{short}</p>") == f"On words\n\n{long}\n\n{short}"
+    # Comments and teasers are often articles themselves.
+    beside = f"<div class=comments><article>{short}</article></div><aside><article>{short}</article></aside><div id=site-footer>{short}</div>"
+    assert main_text.main_text(f"<main><p>{long}</p></main>{beside}") == long
+
+
+def test_main_text_takes_linear_time_on_unclosed_tags():
+    for tags in ("<b>" * 100_000 + "</i>" * 100_000, "<div>" * 50_000 + "</section>" * 50_000, "<i><div>" + "<b>" * 100_000 + "</i>" * 100_000):
+        assert main_text.main_text(tags + f"<article><p>{words(60, 1)}</p></article>") == words(60, 1)
+
+
+def test_ids_beside_missing_and_repeated_ones_stay_as_they_are(spark):
+    large = 2**53 + 1
+    docs = spark.createDataFrame([(None, words(60, 1), "u"), (large, words(60, 2), "u"), (large, None, "u")], "doc_id long, text string, url string").coalesce(1)
+    model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [r["doc_id"] for r in toxicity.score_texts(docs, model).collect()] == [None, large, large]
+    pages = docs.select(F.col("doc_id").alias("page_id"), "url", F.col("text").alias("html"))
+    assert [r["page_id"] for r in main_text.extract_main_text(pages).collect()] == [None, large, large]
+    assert toxicity.score_texts(docs.where("false"), model).count() == main_text.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_main_text_survives_unclosed_hidden_tags():
     article = f"<article><p>{words(60, 1)}</p></article>"
     starts = ("<head><title>T</title><body>", "<head><meta charset=x>", "<div><button>Menu</div>", "<p><svg><path d=x></p>", "<body><button>Menu", "<div><noscript>Old</div>")
@@ -133,3 +161,12 @@ def test_urls_follow_the_longest_rule_and_else_what_was_mined(spark):
     assert found[61][2:] == (None, "block") and found[62][2:] == (None, "allow")
     assert found[63] == found[64] == ("", "", None, "allow") and found[65] == ("notbad.com", "", None, "allow")
     assert url_rules.judge_urls(table.where("false"), rules).count() == 0
+
+
+def test_few_long_urls_are_mined_quickly(spark):
+    long = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    rows = [(i, f"http://{host}.com/{long}") for i, host in enumerate(["a", "b", "bad", "bad", "a"] * 4)] + [(99, f"http://x.org/{long}")]
+    table = spark.createDataFrame(rows, "page_id long, url string")
+    found = url_rules.judge_urls(table, [("com", "/", "allow"), ("bad.com", "/", "block")]).collect()
+    assert [r["verdict"] for r in found if r["page_id"] in (2, 99)] == ["block", "allow"]
+    assert url_rules.judge_urls(table.where("page_id < 4"), [("com", "/", "allow")]).count() == 4
