@@ -7,7 +7,9 @@ the columns of ``documents``. ``folder`` holds the corpus tables, of which
 
 Defined cases: NULL and empty texts leave at the quality stage; an empty table
 passes through all stages; columns beyond those of ``documents`` are kept until
-the last stage, whatever their names.
+the last stage, whatever their names. Rows that share an id, or have none, are
+judged each by its own content; of rows that are repeated one stays after the
+near-duplicate stage.
 """
 
 from __future__ import annotations
@@ -16,29 +18,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey.llm import near_duplicates, packing, quality, reports, toxicity
-from fieldsurvey.session import join_path, new_work_folder
+from fieldsurvey.session import join_path, materialize, new_work_folder
 
 
-def _keep(docs: DataFrame, judged: DataFrame, kept: Column) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is ``kept`` in ``judged``."""
-    ids = judged.where(kept).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+def _content(docs: DataFrame) -> Column:
+    """A number that stands for a document by all that stages look at."""
+    return F.xxhash64(*[docs[c] for c in ("doc_id", "text", "lang", "source")])
+
+
+def _by_content(docs: DataFrame) -> DataFrame:
+    """``docs`` with their content's number as id, for operators that tell documents apart by it."""
+    return docs.select(_content(docs).alias("doc_id"), "text", "lang", "source")
+
+
+def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose content's number is a ``doc_id`` in ``kept``."""
+    return docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(), _content(docs) == F.col("_kept"), "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not find toxic."""
-    scores = toxicity.score_texts(docs, reports.toxicity_model(spark, folder))
-    return _keep(docs, scores, F.col("score") < 0.5)
+    return _keep(docs, toxicity.score_texts(_by_content(docs), reports.toxicity_model(spark, folder)).where("score < 0.5"))
 
 
 def drop_unusual(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the counts and are no outliers of their language and source."""
-    return _keep(docs, quality.judge_documents(docs), F.col("kept"))
+    return _keep(docs, quality.judge_documents(_by_content(docs)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near-duplicates."""
-    return _keep(docs, near_duplicates.group_duplicates(docs), F.col("doc_id").eqNullSafe(F.col("group_id")))
+    grouped = materialize(near_duplicates.group_duplicates(_by_content(docs)).select("doc_id", "group_id"))
+    ids = docs.select(_content(docs).alias("doc_id"), F.col("doc_id").alias("own"))
+    first = ids.join(grouped.distinct(), "doc_id").groupBy("group_id").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("doc_id"))
+    kept = materialize(first.join(grouped.groupBy("doc_id").agg(F.count("*").alias("n")), "doc_id"))
+    # Only rows that are repeated need to be compared whole.
+    repeated = _keep(docs, kept.where("n > 1")).dropDuplicates(["doc_id", "text", "lang", "source"])
+    return _keep(docs, kept.where("n = 1")).unionByName(repeated)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
