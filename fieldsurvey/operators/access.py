@@ -6,6 +6,8 @@ windows partitioned by country or year.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,3 +110,67 @@ SELECT name, n AS n_years,
        CASE WHEN years >= 2 THEN (n * sxy - sx * sy) / CAST(n * sxx - sx * sx AS DOUBLE) END AS slope
 FROM a
 """
+
+
+SAME_TOTAL = 1e-6
+
+
+def steady_runs(years: np.ndarray, shares: np.ndarray, break_cost: float, min_years: int) -> list[tuple[int, int, float | None]]:
+    """The best split of one series into runs with a straight line each, as (first position, end, slope).
+
+    It has the least total of squared residuals plus ``break_cost`` for each
+    break. Among equal totals fewer breaks win, then earlier ones.
+    """
+    n = len(years)
+
+    def line(i: int, j: int) -> tuple[float, float | None]:
+        x, y = years[i:j] - years[i:j].mean(), shares[i:j] - shares[i:j].mean()
+        if j - i < 2:
+            return 0.0, None
+        slope = float(x @ y / (x @ x))
+        return float(((y - slope * x) ** 2).sum()), slope
+
+    if n < 2 * min_years:
+        return [(0, n, line(0, n)[1])]
+    error = {(i, j): line(i, j)[0] for i in range(n) for j in range(i + min_years, n + 1)}
+    # rest[b][i]: the least error of the years from i on with b breaks.
+    rest = [{i: error[i, n] for i in range(n - min_years + 1)}]
+    while len(rest) < n // min_years:
+        fewer = rest[-1]
+        ways = {i: [error[i, j] + fewer[j] for j in fewer if (i, j) in error] for i in range(n)}
+        rest.append({i: min(totals) for i, totals in ways.items() if totals})
+    totals = [by_start[0] + breaks * break_cost for breaks, by_start in enumerate(rest)]
+    limit = min(totals) + SAME_TOTAL
+    breaks = next(b for b, total in enumerate(totals) if total <= limit)
+    runs, start, spent = [], 0, breaks * break_cost
+    for left in range(breaks, 0, -1):
+        end = next(j for j in sorted(rest[left - 1]) if (start, j) in error and spent + error[start, j] + rest[left - 1][j] <= limit)
+        runs.append((start, end, line(start, end)[1]))
+        spent += error[start, end]
+        start = end
+    return [*runs, (start, n, line(start, n)[1])]
+
+
+def access_trend_breaks(gwa: DataFrame, break_cost: float = 5.0, min_years: int = 3) -> DataFrame:
+    """Each country's periods of steady progress in basic water access, with their yearly change in points.
+
+    A new period starts where the pace changed enough to be worth
+    ``break_cost``. Countries are spread over tasks; each has one row a year.
+    """
+
+    def split(country: pd.DataFrame) -> pd.DataFrame:
+        country = country.sort_values("year")
+        years = country["year"].to_numpy()
+        runs = steady_runs(years.astype(float), country["share"].to_numpy(), break_cost, min_years)
+        return pd.DataFrame(
+            [
+                (country["name"].iloc[0], number, years[i], years[j - 1], j - i, None if slope is None else round(slope, 6) + 0.0)
+                for number, (i, j, slope) in enumerate(runs, start=1)
+            ],
+            columns=["name", "segment", "from_year", "to_year", "n_years", "slope"],
+        )
+
+    yearly = gwa.where("wat_bas_r IS NOT NULL").groupBy("name", "year").agg(F.max("wat_bas_r").alias("share"))
+    return yearly.groupBy("name").applyInPandas(
+        split, "name string, segment int, from_year int, to_year int, n_years bigint, slope double"
+    )

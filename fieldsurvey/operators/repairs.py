@@ -648,3 +648,101 @@ def queues_around_repairs(visits: DataFrame, history: DataFrame, bucket_days: in
         "source_id", "completed_at", F.coalesce("n_before", F.lit(0)).alias("n_before"), F.coalesce("n_after", F.lit(0)).alias("n_after"),
         "queue_before", "queue_after", (F.col("queue_after") - F.col("queue_before")).alias("change"),
     )
+
+
+def audited_source_types(audit: DataFrame, visits: DataFrame) -> DataFrame:
+    """The source types that auditors saw, as ``source_id`` and ``audited_type`` (trimmed, lower case).
+
+    Only sites count that hold a single source and whose audits agree. Sources
+    for which several sites name different types are left out.
+    """
+
+    def settled(rows: DataFrame, key: str, value: str) -> DataFrame:
+        found = rows.groupBy(key).agg(F.min(value).alias(value), F.max(value).alias("_last"))
+        return found.where(F.col(value) == F.col("_last")).drop("_last")
+
+    sites = settled(audit.select("location_id", folded("type_of_water_source").alias("audited_type")), "location_id", "audited_type")
+    sources = settled(visits.join(sites, "location_id", "left_semi"), "location_id", "source_id")
+    return settled(sources.join(sites, "location_id"), "source_id", "audited_type")
+
+
+def with_audited_types(src: DataFrame, audited: DataFrame) -> DataFrame:
+    """``src`` with the type that auditors saw, where there is one."""
+    return src.join(audited, "source_id", "left").select(
+        "source_id", F.coalesce("audited_type", "type_of_water_source").alias("type_of_water_source"), "number_of_people_served"
+    )
+
+
+def backlog_changes(needed: DataFrame, corrected: DataFrame, src: DataFrame) -> DataFrame:
+    """Each (source, improvement) that only one of two project lists holds: added if ``corrected`` does, else dropped."""
+    listed = needed.select("source_id", "improvement", F.lit(False).alias("new")).unionByName(
+        corrected.select("source_id", "improvement", F.lit(True).alias("new"))
+    )
+    found = listed.groupBy("source_id", "improvement").agg(F.min("new").alias("_all_new"), F.max("new").alias("_any_new"))
+    changed = found.where(F.col("_all_new") == F.col("_any_new"))
+    people = src.join(changed, "source_id", "left_semi").groupBy("source_id").agg(F.max("number_of_people_served").alias("people"))
+    return changed.join(people, "source_id", "left").select(
+        "source_id",
+        "improvement",
+        F.when(F.col("_any_new"), "added").otherwise("dropped").alias("change"),
+        F.coalesce("people", F.lit(0)).cast("bigint").alias("people_served"),
+    )
+
+
+BACKLOG_AFTER_AUDIT_SQL = (
+    "WITH a AS (SELECT location_id, min(lower(trim(type_of_water_source, ' '))) AS kind FROM auditor_report "
+    "GROUP BY 1 HAVING count(DISTINCT lower(trim(type_of_water_source, ' '))) = 1), "
+    "o AS (SELECT location_id, min(source_id) AS source_id FROM visits GROUP BY 1 HAVING count(DISTINCT source_id) = 1), "
+    "t AS (SELECT source_id, min(kind) AS kind FROM a JOIN o USING (location_id) GROUP BY 1 HAVING count(DISTINCT kind) = 1), "
+    "audited_source AS (SELECT w.source_id, coalesce(t.kind, w.type_of_water_source) AS type_of_water_source, "
+    "number_of_people_served FROM water_source w LEFT JOIN t ON t.source_id = w.source_id), "
+    "b AS (SELECT DISTINCT source_id, improvement FROM (" + PROJECT_BACKLOG_SQL + ")), "
+    "c AS (SELECT DISTINCT source_id, improvement FROM (" + PROJECT_BACKLOG_SQL.replace("water_source ws", "audited_source ws") + ")), "
+    "d AS (SELECT *, 'added' AS change FROM (FROM c EXCEPT FROM b) UNION ALL SELECT *, 'dropped' FROM (FROM b EXCEPT FROM c)) "
+    "SELECT source_id, improvement, change, CAST(coalesce((SELECT max(number_of_people_served) FROM water_source w "
+    "WHERE w.source_id = d.source_id), 0) AS BIGINT) AS people_served FROM d"
+)
+
+
+def repair_duration_by_work(classified: DataFrame) -> DataFrame:
+    """For each kind of work, the share of repairs still open after so many days.
+
+    A repair runs from its source's first valid update to the first one that
+    completes it. Unfinished repairs count up to the last update of any source
+    (the Kaplan-Meier estimate), so slow repairs do not go missing. There is
+    one row for each number of days after which a repair finished.
+    """
+    valid = classified.where(F.col("reject_reason").isNull())
+    last_seen = valid.agg(F.max("updated_at")).scalar()
+    # Of updates with the same time the latest id counts, as in the status history.
+    moments = valid.groupBy("source_id", "updated_at").agg(F.max(F.struct("update_id", "canonical_status", "improvement")).alias("_u"))
+    repairs = moments.groupBy("source_id").agg(
+        F.min("updated_at").alias("_start"),
+        F.min(F.when(F.col("_u.canonical_status") == "Complete", F.col("updated_at"))).alias("_finish"),
+        F.max(F.struct("updated_at", "_u.improvement"))["improvement"].alias("improvement"),
+    )
+    work, _ = _work_and_taps()
+    taken = F.coalesce("_finish", last_seen) - F.col("_start")
+    by_days = repairs.groupBy(work.alias("work"), F.extract(F.lit("DAY"), taken).cast("bigint").alias("days")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("_finish").alias("n_finished")
+    )
+    # From here on there is a row for each work and day, however many repairs there are.
+    at_least = Window.partitionBy("work").orderBy(F.desc("days"))
+    up_to = Window.partitionBy("work").orderBy("days")
+    finished = by_days.withColumn("n_open", F.sum("_n").over(at_least)).where("n_finished > 0")
+    return finished.select(
+        "work", "days", "n_open", "n_finished", F.product(1 - F.col("n_finished") / F.col("n_open")).over(up_to).alias("share_open")
+    )
+
+
+REPAIR_DURATION_BY_WORK_SQL = (
+    "WITH h AS (" + PROJECT_STATUS_HISTORY_SQL + "), u AS (" + APPLY_PROJECT_UPDATES_SQL + "), "
+    "r AS (SELECT source_id, min(valid_from) AS began, min(valid_from) FILTER (source_status = 'Complete') AS finished "
+    "FROM h GROUP BY 1), "
+    "d AS (SELECT regexp_replace(u.improvement, '^Install \\d+ taps nearby$', 'Install taps nearby') AS work, finished, "
+    "datesub('day', began, coalesce(finished, (SELECT max(updated_at) FROM u))) AS days FROM r JOIN u USING (source_id)), "
+    "n AS (SELECT work, days, count(finished) AS n_finished, "
+    "(SELECT count(*) FROM d o WHERE o.work = d.work AND o.days >= d.days) AS n_open FROM d GROUP BY work, days) "
+    "SELECT work, days, n_open, n_finished, product(1 - n_finished / n_open) OVER (PARTITION BY work ORDER BY days) AS share_open "
+    "FROM n WHERE n_finished > 0"
+)

@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey.operators import audit, cleaning, locations, planning, repairs, segments
-from fieldsurvey.session import join_path
+from fieldsurvey.operators import audit, cleaning, forecast, locations, planning, repairs, segments
+from fieldsurvey.session import join_path, materialize
 from fieldsurvey.sources import SURVEY_SCHEMAS, named_view, read_table, snapshot_table, stored_rows
 from fieldsurvey.sources.schemas import PROJECT_PROGRESS
 from fieldsurvey.streaming.updates import merge_updates, next_batch, project_status, rejected_updates
@@ -184,6 +184,33 @@ def project_backlog_job(
     return BacklogOutputs(projects, violations)
 
 
+def backlog_after_audit_job(
+    audit: DataFrame, visits: DataFrame, src: DataFrame, loc: DataFrame, repaired_poll: DataFrame, target_folder: str
+) -> DataFrame:
+    """Write the project table built with the source types that auditors saw, and return what changes by it.
+
+    Only projects of sources with an audited type can change, so only those are
+    built a second time with the surveyed types.
+    """
+    audited = materialize(repairs.audited_source_types(audit, visits))
+    projects = project_backlog_job(visits, repairs.with_audited_types(src, audited), loc, repaired_poll, target_folder, check=False).projects
+    of_audited = lambda rows: rows.join(audited, "source_id", "left_semi")
+    return repairs.backlog_changes(repairs.needed_projects(visits, of_audited(src), loc, repaired_poll), of_audited(projects), src)
+
+
+@dataclass(frozen=True)
+class QueueForecast:
+    expected: DataFrame
+    errors: DataFrame
+
+
+def expected_queue_job(visits: DataFrame, src: DataFrame, loc: DataFrame, target_folder: str) -> QueueForecast:
+    """Write the queue to expect at each shared tap and hour, and how far it is off on visits held out, beside plain means."""
+    cells = materialize(forecast.queue_cells(visits, src))
+    expected = write_table(forecast.expected_queues(cells, loc), join_path(target_folder, "expected_queue"))
+    return QueueForecast(expected, write_table(forecast.held_out_errors(cells, expected), join_path(target_folder, "held_out_errors")))
+
+
 def extend_project_backlog_job(
     visits: DataFrame, src: DataFrame, loc: DataFrame, repaired_poll: DataFrame, projects_path: str
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from fieldsurvey.operators import (
     access,
     approx,
     audit,
+    broken_taps,
     cleaning,
     locations,
     planning,
@@ -478,6 +479,17 @@ def project_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_table(history, new_work_folder(spark, "project_status_history"))
 
 
+def repair_duration_by_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind of work, the share of repairs still open after so many days."""
+    return repairs.repair_duration_by_work(repairs.classify_updates(*_t(spark, folder, "project_updates", "water_source")))
+
+
+def backlog_after_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the project table with the source types auditors saw, and list the projects that come and go."""
+    tables = _t(spark, folder, "auditor_report", "visits", "water_source", "locations", "well_pollution")
+    return jobs.backlog_after_audit_job(*tables[:-1], cleaning.repair_well_pollution(tables[-1]), new_work_folder(spark, "audited_backlog"))
+
+
 def province_repair_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Per province and kind of work, the projects and what they cost."""
     costs = scan_table(spark, table_path(folder, "repair_costs"), REPAIR_COSTS, "repair_costs")
@@ -512,6 +524,22 @@ def publish_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(jobs.publish_tables(relations, new_work_folder(spark, "published")))
 
 
+def expected_queue_by_tap_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue to expect at each shared tap and hour of day."""
+    tables = _t(spark, folder, "visits", "water_source", "locations")
+    return jobs.expected_queue_job(*tables, new_work_folder(spark, "queue_forecast")).expected
+
+
+def broken_tap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring broken home taps that probably share one cause, and the people on them."""
+    return broken_taps.broken_tap_clusters(*_t(spark, folder, "visits", "water_source", "locations"))
+
+
+def access_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's periods of steady progress in water access."""
+    return access.access_trend_breaks(*_t(spark, folder, "global_water_access"))
+
+
 def contaminated_wells_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and contaminated first-visited wells per town, and the people on contaminated ones."""
     visits, loc, src, poll = _t(spark, folder, "visits", "locations", "water_source", "well_pollution")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from fieldsurvey.operators import access, audit, cleaning, locations, planning, queues, repairs, water_sources
+from fieldsurvey.operators import access, audit, broken_taps, cleaning, locations, planning, queues, repairs, water_sources
 from fieldsurvey.plans import jobs, reports
 from fieldsurvey.sources import tables
 from fieldsurvey.streaming import alarms
@@ -100,6 +100,9 @@ CASES = {
     "national_headline_figures": planning.NATIONAL_HEADLINE_FIGURES_SQL,
     "fund_repairs_within_budget": repairs.FUND_REPAIRS_SQL,
     "queue_alarms_stream": alarms.QUEUE_ALARMS_SQL,
+    "backlog_after_audit": repairs.BACKLOG_AFTER_AUDIT_SQL,
+    "repair_duration_by_work": repairs.REPAIR_DURATION_BY_WORK_SQL,
+    "broken_tap_clusters": broken_taps.BROKEN_TAP_CLUSTERS_SQL,
     "project_status_history": repairs.PROJECT_STATUS_HISTORY_SQL,
     "province_repair_cost": repairs.PROVINCE_REPAIR_COST_SQL,
     "publish_report_tables": jobs.PUBLISHED_TABLES_SQL,
