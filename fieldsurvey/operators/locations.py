@@ -78,6 +78,16 @@ def _stripped(name: Column) -> Column:
     return F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")
 
 
+def without_accents(text: Column) -> Column:
+    """``text`` without accents. Spark has no Unicode decomposition, so this runs in Python."""
+
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: x and "".join(c for c in unicodedata.normalize("NFD", x) if not unicodedata.category(c).startswith("M")))
+
+    return plain(text)
+
+
 def place_spellings(loc: DataFrame) -> DataFrame:
     """Every stored (province, town, location type) with the spellings to use and its number of sites.
 
@@ -86,12 +96,6 @@ def place_spellings(loc: DataFrame) -> DataFrame:
     sites; ties go to the first by code point. Towns are alike within their
     province only. The table has one row per distinct place, not per site.
     """
-
-    @F.pandas_udf("string")
-    def without_accents(names: pd.Series) -> pd.Series:
-        # Spark has no Unicode decomposition; this sees each distinct place once.
-        return names.map(lambda x: x and "".join(c for c in unicodedata.normalize("NFD", x) if not unicodedata.category(c).startswith("M")))
-
     names = ["province_name", "town_name", "location_type"]
     places = loc.dropDuplicates(["location_id"]).groupBy(*names).agg(F.count(F.lit(1)).alias("n_sites"))
     places = places.select(
