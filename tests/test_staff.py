@@ -33,3 +33,7 @@ def test_pairs_equal_those_of_comparing_all(spark):
     assert len(want) > 500
     got = list(map(tuple, found.collect()))
     assert len(got) == len(want) and set(got) == want
+
+
+def test_no_staff(spark):
+    assert staff.staff_stored_twice(spark.createDataFrame([], S.EMPLOYEE)).collect() == []
