@@ -18,10 +18,12 @@ from fieldsurvey.operators import (
     audit,
     broken_taps,
     cleaning,
+    contamination,
     locations,
     planning,
     queues,
     repairs,
+    statements,
     water_sources,
 )
 from fieldsurvey.plans import jobs
@@ -540,6 +542,17 @@ def access_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return access.access_trend_breaks(*_t(spark, folder, "global_water_access"))
 
 
+def copied_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents' statements with the most similar ones from the rest of the audit."""
+    return statements.copied_statements(*_t(spark, folder, "auditor_report"))
+
+
+def well_contamination_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Traits of wells by how much they tell about contamination."""
+    visits, loc, src, poll = _t(spark, folder, "visits", "locations", "water_source", "well_pollution")
+    return contamination.well_contamination_factors(contamination.tested_wells(visits, loc, src, cleaning.repair_well_pollution(poll)))
+
+
 def contaminated_wells_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and contaminated first-visited wells per town, and the people on contaminated ones."""
     visits, loc, src, poll = _t(spark, folder, "visits", "locations", "water_source", "well_pollution")
