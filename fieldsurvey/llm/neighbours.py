@@ -18,7 +18,9 @@ asked for all that are found are returned; ties go to the smaller id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,10 @@ from fieldsurvey.session import materialize
 #: Links of a node, and nodes that one meeting compares at most; more are split into several meetings.
 LINKS = 48
 MEETING = 160
-#: Pivots of the first graph, how many of them a node is listed under, and how many listed nodes are compared at a time.
+#: Fewest pivots of the first graph, how many of them a node is listed under, and how many listed nodes are compared at a time.
 PIVOTS, LISTED, STRETCH = 256, 3, 1024
+#: The graph is done once a round replaces no more than this share of its links, and the search once no more than this share of walks goes on.
+SETTLED = 0.01
 
 
 def _rows(values: pa.Array, width: int) -> np.ndarray:
@@ -57,8 +61,12 @@ def _links(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
 
 
 def _first_links(nodes: DataFrame, width: int) -> DataFrame:
-    """Links between nodes listed under the same pivots, each list compared in stretches."""
-    pivots = np.array([r["unit"] for r in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()], np.float32)
+    """Links between nodes listed under the same pivots, each list compared in stretches.
+
+    Pivots grow with the square root of the number of nodes, and so do the lists.
+    """
+    wanted = max(PIVOTS, 2 * math.isqrt(nodes.count()))
+    pivots = np.array([r["unit"] for r in nodes.orderBy(F.xxhash64("node")).limit(wanted).collect()], np.float32)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def enlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +95,13 @@ def _first_links(nodes: DataFrame, width: int) -> DataFrame:
     return materialize(_nearest(found.groupBy("a", "b").agg(F.max("score").alias("score")), "a", LINKS, "b"))
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = 4) -> DataFrame:
-    """Links (a, b, score) from each of ``nodes`` (node, unit: one byte a coordinate) to its nearest found by NN-descent."""
+def neighbour_graph(nodes: DataFrame) -> DataFrame:
+    """Links (a, b, score) from each of ``nodes`` (node, unit: one byte a coordinate) to its nearest found by NN-descent.
+
+    Rounds go on until hardly any link changes. Two nodes that were both linked
+    to their host before the last round have met, so a host without a new link
+    invites nobody.
+    """
     first = nodes.first()
     if first is None:
         return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0.0).cast("float").alias("score"))
@@ -97,36 +110,40 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 4) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             guests = batch.column(0)
-            ids, least = (guests.flatten().field(i).to_numpy() for i in (0, 2))
+            ids, least, new = (guests.flatten().field(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
             x, limits = _rows(guests.flatten().field(1), width), guests.offsets.to_numpy() - guests.offsets[0].as_py()
             for start, end in zip(limits[:-1].tolist(), limits[1:].tolist()):
                 own, scores = ids[start:end], x[start:end] @ x[start:end].T
-                i, j = np.nonzero((scores > least[start:end, None]) & (own[:, None] != own))
+                fresh = new[start:end]
+                i, j = np.nonzero((scores > least[start:end, None]) & (own[:, None] != own) & (fresh[:, None] | fresh))
                 yield _links(own[i], own[j], scores[i, j])
 
-    graph = _first_links(nodes, width)
-    for turn in range(rounds):
+    graph = _first_links(nodes, width).withColumn("new", F.lit(True))
+    for turn in count():
         least = graph.groupBy("a").agg(F.when(F.count("*") >= LINKS, F.min("score")).otherwise(F.lit(-2.0)).cast("float").alias("least"))
         guests = nodes.join(least, nodes["node"] == least["a"], "left").select("node", "unit", F.coalesce("least", F.lit(-2.0).cast("float")).alias("least"))
-        both = graph.select(F.col("a").alias("host"), F.col("b").alias("guest")).unionByName(graph.select(F.col("b").alias("host"), F.col("a").alias("guest"))).distinct()
-        size = both.groupBy("host").agg(F.ceil(F.count("*") / MEETING).alias("tables"))
-        seated = both.join(size, "host").select("host", "guest", F.pmod(F.xxhash64("guest", F.lit(turn)), "tables").alias("table"))
-        meetings = seated.join(guests, seated["guest"] == guests["node"]).groupBy("host", "table").agg(F.collect_list(F.struct("node", "unit", "least")).alias("guests"))
+        both = graph.select(F.col("a").alias("host"), F.col("b").alias("guest"), "new").unionByName(graph.select(F.col("b").alias("host"), F.col("a").alias("guest"), "new"))
+        both = both.groupBy("host", "guest").agg(F.max("new").alias("new"))
+        size = both.groupBy("host").agg(F.ceil(F.count("*") / MEETING).alias("tables"), F.max("new").alias("any")).where("any")
+        seated = both.join(size, "host").select("host", "guest", "new", F.pmod(F.xxhash64("guest", F.lit(turn)), "tables").alias("table"))
+        meetings = seated.join(guests, seated["guest"] == guests["node"]).groupBy("host", "table").agg(F.collect_list(F.struct("node", "unit", "least", "new")).alias("guests"))
         nearer = meetings.select("guests").mapInArrow(meet, "a long, b long, score float")
         # A pair may come from several meetings, with scores that differ in the last digit.
-        graph = materialize(_nearest(graph.unionByName(nearer).groupBy("a", "b").agg(F.max("score").alias("score")), "a", LINKS, "b"))
-    return graph
+        links = graph.withColumn("new", F.lit(False)).unionByName(nearer.withColumn("new", F.lit(True)))
+        graph = materialize(_nearest(links.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new")), "a", LINKS, "b"))
+        if graph.where("new").count() <= SETTLED * graph.count():
+            return graph.drop("new")
 
 
 def _product(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def search(vectors: DataFrame, queries: Column, k: int = 20, opened: int = 10, steps: int = 4) -> DataFrame:
+def search(vectors: DataFrame, queries: Column, k: int = 20, opened: int = 10) -> DataFrame:
     """The ``k`` nearest other rows for each row of ``vectors`` (vec_id, embedding) that ``queries`` selects.
 
-    Returns query_id, rank (from 1), vec_id and score. In each of ``steps``
-    steps a walk opens ``opened`` nodes.
+    Returns query_id, rank (from 1), vec_id and score. At each step a walk opens
+    up to ``opened`` nodes; it ends once the ``k`` nearest it found are all opened.
     """
     rows = materialize(usable_vectors(vectors))
     own = F.col("embedding")
@@ -143,16 +160,19 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, opened: int = 10, s
     # Queries with equal vectors walk together; their last coordinate is 0, which leaves the inner product.
     asked = member.where(queries)
     walkers = materialize(asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("q"), F.slice("unit", 1, F.size("unit") - 1).alias("way"), "embedding"))
+    walks = walkers.count()
     places = nodes.select("node", "unit", F.sqrt(_product(F.col("unit"), F.col("unit"))).alias("length"))
     found = materialize(walkers.select("q", F.col("q").alias("node"), F.lit(0.0).alias("score"), F.lit(False).alias("opened")))
     # The longest vectors are likely answers anywhere: walks start from them too, unless all are about as long.
     uneven = longest > 1.02 * (lengths["least"] or longest)
     starts = [r["node"] for r in nodes.orderBy(F.desc(_product(own, own)), "node").limit(opened).collect()] if uneven else []
-    for step in range(steps):
-        front = _nearest(_nearest(found, "q", 2 * k, "node").where("not opened"), "q", opened, "node").select("q", "node")
+    for step in count():
+        front = _nearest(_nearest(found, "q", k, "node").where("not opened"), "q", opened, "node").select("q", "node")
         if step == 0 and starts:
             front = front.unionByName(walkers.select("q", F.explode(F.array(*map(F.lit, starts))).alias("node"))).distinct()
         front = materialize(front)
+        if front.select("q").distinct().count() <= SETTLED * walks:
+            break
         reached = front.join(graph, front["node"] == graph["a"]).select("q", F.col("b").alias("node")).distinct()
         reached = reached.join(found.select("q", "node"), ["q", "node"], "left_anti").join(places, "node").join(walkers.select("q", "way"), "q")
         scored = reached.select("q", "node", (_product(F.col("way"), F.slice("unit", 1, F.size("way"))) / F.col("length")).alias("score"), F.lit(False).alias("opened"))
