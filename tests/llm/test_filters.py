@@ -97,6 +97,13 @@ def test_nearest_vectors(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_nearest_of_equal_vectors_and_of_none(spark):
+    table = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(6)], "vec_id long, embedding array<float>")
+    found = neighbours.search(table, F.col("vec_id") == 1, k=3).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 0, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+    assert neighbours.search(table.where("false"), F.col("vec_id") == 1).collect() == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", b"same"), (2, None, b"same"), (3, "http://c/", b""), (4, "x", None), (5, "y", b"\r\n\r\nWARC/1.1\r\n")]
     table = spark.createDataFrame(pages, "record long, url string, payload binary")
