@@ -7,8 +7,9 @@ the k-th best score of any query in the group are cut out of the layout, so
 later dimensions are only read for the rest.
 
 Queries are taken in blocks of bounded size, each sent to all tasks and held
-against every candidate. A bounded sample of candidates gives every query a
-score to beat before the scan begins; it never changes the answer.
+against every candidate, and its answers are stored before the next block is
+fetched. A bounded sample of candidates gives every query a score to beat before
+the scan begins; it never changes the answer.
 
 Defined cases: a vector that is NULL, empty or holds a NULL takes no part, and
 shorter vectors count as ending in zeros. Queries that share an id are one
@@ -20,19 +21,21 @@ become its limit. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsurvey.session import materialize
+from fieldsurvey.session import materialize, new_work_folder
 
 #: Queries sent to all tasks at a time (some 4 MB at 64 dimensions), and how many are answered together.
 QUERY_BLOCK, QUERY_GROUP = 8_192, 32
 #: Candidates laid out together, dimensions added between two bounds, and candidates sampled for first scores.
 CANDIDATE_BLOCK, STEP, SAMPLED = 8_192, 8, 4_096
+#: Where the sample is cut: the first few candidates give scores that most of the others already fail to reach.
+SAMPLE_CUTS = (64, 512)
 
 #: Products of whole numbers are exact as doubles below this.
 EXACT = 2.0**53
@@ -57,6 +60,15 @@ def _left_over(rows: np.ndarray) -> np.ndarray:
     return np.sqrt(np.append(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1], np.zeros((len(rows), 1)), axis=1))
 
 
+def _best(q: np.ndarray, c: np.ndarray, scores: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The k best candidates ``c`` of each query ``q``, best first, and their places from 0."""
+    order = np.lexsort((c, -scores, q))
+    q = q[order]
+    place = np.arange(len(q)) - np.searchsorted(q, q)
+    best = place < k
+    return [q[best], c[order][best], scores[order][best]], place[best]
+
+
 class Answers:
     """The k best candidates found so far for each of a block of queries."""
 
@@ -78,7 +90,9 @@ class Answers:
             scores, at = self._products(queries[group], self.left[group], self.floor[group], layout, left, exact)
             near = (scores >= self.floor[group, None]) & (ids[at] != self.ids[group, None])
             q, c = np.nonzero(near)
-            fresh.append((q + start, ids[at[c]], scores[q, c].astype(object)))
+            # Cut to k at once: without a floor, or among equal vectors, every candidate is near.
+            (q, c, scores), _ = _best(q + start, ids[at[c]], scores[q, c], self.k)
+            fresh.append((q, c, scores.astype(object)))
         self._keep([np.concatenate(c) for c in zip(self.found, *fresh)])
 
     def _products(self, queries, query_left, floor, layout, left, exact) -> tuple[np.ndarray, np.ndarray]:
@@ -96,11 +110,8 @@ class Answers:
         return scores, at
 
     def _keep(self, found: list[np.ndarray]) -> None:
-        q, c, scores = found
-        order = np.lexsort((c, -scores, q))
-        q, c, scores = q[order], c[order], scores[order]
-        place = np.arange(len(q)) - np.searchsorted(q, q)
-        self.found = [x[place < self.k] for x in (q, c, scores)]
+        self.found, place = _best(*found, self.k)
+        q, _, scores = self.found
         full = place == self.k - 1
         self.floor[q[full]] = np.maximum(self.floor[q[full]], scores[full].astype(float))
 
@@ -131,10 +142,16 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     sample_ids, sampled = sample.column(0).to_numpy(), _matrix(sample.column(1).combine_chunks(), width)
     order = np.argsort(-(sampled.astype(float) ** 2).sum(0), kind="stable")
 
-    def answer(block: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    work = new_work_folder(spark, "products")
+
+    def answer(block: int) -> str:
+        """Store the answers to one block of queries; returns their path."""
         own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         first = Answers(own.column(0).to_numpy(), _matrix(own.column(1).combine_chunks(), width)[:, order], k)
-        first.meet(sample_ids, sampled[:, order])
+        for begin, end in pairwise((0, *SAMPLE_CUTS, SAMPLED)):
+            if begin < min(end, len(sample_ids)):
+                first.meet(sample_ids[begin:end], sampled[begin:end, order])
         sent = spark.sparkContext.broadcast((first.ids, first.queries, first.floor))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +164,9 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
                     answers.meet(part.column(0).to_numpy(), _matrix(part.column(1), width)[:, order])
             yield answers.rows()
 
-        return sound.mapInArrow(scan, _ANSWER)
+        found = sound.mapInArrow(scan, _ANSWER).select("query_id", rank.alias("rank"), "vec_id", "score")
+        found.where(F.col("rank") <= k).write.parquet(f"{work}/{block}")
+        sent.destroy()
+        return f"{work}/{block}"
 
-    found = reduce(DataFrame.unionByName, map(answer, range(blocks)))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return spark.read.parquet(*[answer(block) for block in range(blocks)])

@@ -1,5 +1,7 @@
 """The search for largest inner products against a plain search over all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +54,16 @@ def test_fewer_candidates_than_asked_for(spark):
     assert found(spark, [(0, [1]), (1, [2])], 5) == [(0, 1, 1, 2)]
     assert found(spark, [(0, [1])], 5) == []
     assert found(spark, [], 5) == []
+
+
+@pytest.mark.parametrize("same", [False, True])
+def test_memory_does_not_grow_with_all_pairs(same):
+    draw = np.random.default_rng(1)
+    queries, candidates = (np.ones((n, 8), np.int64) if same else draw.integers(-99, 99, (n, 8)) for n in (1_000, 4_000))
+    answers = exact_search.Answers(np.arange(1_000), queries, 5)
+    tracemalloc.start()
+    answers.meet(np.arange(1_000, 5_000), candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(answers.found[0]) == 5_000
+    assert peak < 30e6  # one number for each pair would take 32 MB
