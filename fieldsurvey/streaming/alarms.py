@@ -13,21 +13,13 @@ twice gives the same table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: What a queue of this many minutes or more counts as long, and how many in a row raise an alarm.
 LONG_QUEUE, IN_A_ROW = 30, 3
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
-_VISIT = "struct<at bigint, record_id bigint>"
-#: A row of long queues within a month: its first visits, length, longest queue, the visit that ended it and whether the month begins with it.
-LONG_ROWS = f"array<struct<first array<{_VISIT}>, n bigint, worst int, ended bigint, opens_month boolean>>"
 MONTH_VALUES = ["begins", "long_rows"]
 
 
@@ -40,20 +32,28 @@ def _time(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
-def long_rows(visits: np.ndarray, long_queue: int, in_a_row: int) -> list[dict]:
-    """The rows of long queues among ``visits`` (time, record id, queue), which are in order."""
-    is_long = visits[:, 2] >= long_queue
-    change = np.flatnonzero(np.diff(is_long, prepend=False, append=False))
-    return [
-        {
-            "first": [{"at": int(at), "record_id": int(record)} for at, record, _ in visits[begin : min(end, begin + in_a_row)]],
-            "n": int(end - begin),
-            "worst": int(visits[begin:end, 2].max()),
-            "ended": int(visits[end, 0]) if end < len(visits) else None,
-            "opens_month": begin == 0,
-        }
-        for begin, end in zip(change[::2].tolist(), change[1::2].tolist())
-    ]
+def long_rows(visits: Column, long_queue: int, in_a_row: int) -> Column:
+    """The rows of long queues among ``visits`` (array of at, record_id and queue), which are in order.
+
+    Each has its first visits, length, longest queue, the time of the visit that
+    ended it and whether ``visits`` begin with it.
+    """
+    is_long = lambda i: F.coalesce(F.get(visits, i)["queue"] >= long_queue, F.lit(False))  # nothing lies before the first or after the last
+    places = F.sequence(F.lit(0), F.size(visits))
+    begins = F.filter(places, lambda i: is_long(i) & ~is_long(i - 1))
+    ends = F.filter(places, lambda i: ~is_long(i) & is_long(i - 1))
+
+    def described(begin: Column, end: Column) -> Column:
+        first = F.transform(F.slice(visits, begin + 1, F.least(end - begin, F.lit(in_a_row))), lambda v: F.struct(v["at"].alias("at"), v["record_id"].alias("record_id")))
+        return F.struct(
+            first.alias("first"),
+            (end - begin).cast("long").alias("n"),
+            F.array_max(F.transform(F.slice(visits, begin + 1, end - begin), lambda v: v["queue"])).alias("worst"),
+            F.get(visits, end)["at"].alias("ended"),
+            (begin == 0).alias("opens_month"),
+        )
+
+    return F.zip_with(begins, ends, described)
 
 
 def long_queue_updates(visits: DataFrame, long_queue: int = LONG_QUEUE, in_a_row: int = IN_A_ROW) -> DataFrame:
@@ -62,20 +62,10 @@ def long_queue_updates(visits: DataFrame, long_queue: int = LONG_QUEUE, in_a_row
     ``visits`` is a stream in which every record comes once. Visits without a
     queue time, or with a negative one, are left out.
     """
-
-    def update(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        fresh = [frame[["at", "record_id", "time_in_queue"]].to_numpy(np.int64) for frame in arrived]
-        known = np.frombuffer(state.get[0], np.int64).reshape(-1, 3) if state.exists else np.empty((0, 3), np.int64)
-        held = np.concatenate([known, *fresh])
-        held = held[np.lexsort((held[:, 1], held[:, 0]))]
-        state.update((held.tobytes(),))
-        yield pd.DataFrame({"source_id": [key[0]], "month": [key[1]], "begins": [held[0, 0]], "long_rows": [long_rows(held, long_queue, in_a_row)]})
-
     month = (F.year("time_of_record") * 12 + F.month("time_of_record")).cast("int")
-    queues = visits.where("time_in_queue >= 0").select("source_id", month.alias("month"), _micros(F.col("time_of_record")).alias("at"), "record_id", "time_in_queue")
-    return queues.groupBy("source_id", "month").applyInPandasWithState(
-        update, f"source_id string, month int, begins bigint, long_rows {LONG_ROWS}", "queues binary", "update", GroupStateTimeout.NoTimeout
-    )
+    visit = F.struct(_micros(F.col("time_of_record")).alias("at"), "record_id", F.col("time_in_queue").alias("queue"))
+    held = visits.where("time_in_queue >= 0").groupBy("source_id", month.alias("month")).agg(F.sort_array(F.collect_list(visit)).alias("held"))
+    return held.select("source_id", "month", F.get("held", F.lit(0))["at"].alias("begins"), long_rows(F.col("held"), long_queue, in_a_row).alias("long_rows"))
 
 
 def alarm_table(months: DataFrame, in_a_row: int = IN_A_ROW) -> DataFrame:

@@ -63,6 +63,12 @@ def test_alarms_follow_late_visits_and_survive_a_stop(spark):
     assert table() == plain_alarms(visits)
 
 
+def test_keeping_alarms_calls_no_python_for_each_source(spark, tmp_path):
+    updates = alarms.long_queue_updates(read_stream(spark, str(tmp_path), S.VISITS))
+    plan = updates._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_reopened_repairs_count_as_neither_before_nor_after(spark):
     day = lambda n: datetime(2022, 1, 1) + timedelta(days=n)
     periods = [("a", "Backlog", 0, 10), ("a", "Complete", 10, 20), ("a", "In progress", 20, 500), ("a", "Complete", 500, None), ("b", "Complete", 5, None), ("c", "Backlog", 0, None)]
