@@ -7,9 +7,7 @@ documents each pair of ids is linked tells which B tokens stand for an A token.
 
 Texts are cut in front of a space or line break that follows another character:
 no token of either vocabulary reaches over such a place, so each distinct cut is
-aligned once. The spans that both libraries report say where tokens end while
-every character is a byte. In other cuts, characters that several A tokens
-share and the B tokens of single bytes are measured by their decoded bytes.
+aligned once. Tokens are measured by their decoded bytes.
 
 Both vocabularies see the text behind one space, which sentencepiece adds by
 itself. Defined cases: a text that is NULL or empty, or whose bytes the tokens of
@@ -93,26 +91,24 @@ class Aligner:
                     found[i] = self._known[cuts[i]] = own
         for at in range(0, len(missing), 5_000):
             part = missing[at : at + 5_000]
-            encoded = self._a.encode_batch([cuts[i] for i in part], add_special_tokens=False)
+            encoded = self._a.encode_batch_fast([cuts[i] for i in part], add_special_tokens=False)
             # The space that sentencepiece adds is the cut's own first one, if it has one.
-            pieces = self._b.encode([cuts[i].removeprefix(" ") for i in part], return_type="offset_mapping", num_threads=1)
+            pieces = self._b.encode([cuts[i].removeprefix(" ") for i in part], out_type=int, num_threads=1)
             for i, a, b in zip(part, encoded, pieces):
-                found[i] = own = self._aligned(cuts[i], a.ids, a.offsets, b["ids"], b["offsets"])
+                found[i] = own = self._aligned(cuts[i], a.ids, b)
                 if len(cuts[i]) <= REMEMBERED_LENGTH:
                     self._known[cuts[i]] = own
         return found
 
-    def _aligned(self, cut: str, a: list[int], a_spans: list[tuple], b: list[int], b_spans: list[tuple]) -> AlignedCut | None:
-        spaced = cut[0] == " "
-        if not spaced:
-            b, b_spans = b[1:], b_spans[1:]  # the added space, a token of its own before a line break
+    def _aligned(self, cut: str, a: list[int], b: list[int]) -> AlignedCut | None:
+        if cut[0] != " ":
+            b = b[1:]  # the added space, a token of its own before a line break
         data, a_bytes, b_bytes = cut.encode(), [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        if len(data) == len(cut):
-            a_ends, b_ends = [end for _, end in a_spans], [end + spaced for _, end in b_spans]
-        else:
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
+        if len(a) == 1 or len(b) == 1:  # one group
+            return len(a), len(b), 1, f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("q", [x << 32 | y for x in a for y in b]).tobytes()
+        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
         groups, pairs, i, j = [], array("q"), 0, 0
         shared = b_ends if len(b_ends) < 20 else set(b_ends)
         for end_a, end in enumerate(a_ends, 1):

@@ -72,3 +72,13 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     aligned = token_alignment.align_texts(none, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
     assert token_alignment.pair_counts(aligned).count() == 0
+
+
+def test_alignment_asks_the_libraries_for_ids_alone(monkeypatch):
+    aligner = token_alignment.Aligner(vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    encode, asked = aligner._b.encode, []
+    monkeypatch.setattr(aligner._b, "encode", lambda texts, **how: asked.append(how) or encode(texts, **how))
+    words = ["antidisestablishmentarianism", "naïve", "the"]
+    expected = [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in plain_groups(word)) for word in words]
+    assert [cut[3] for cut in aligner.align([f" {word}" for word in words])] == expected
+    assert asked and not any("return_type" in how for how in asked)  # spans cost more than the ids themselves
