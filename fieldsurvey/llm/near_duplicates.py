@@ -44,6 +44,9 @@ BANDS, BAND_SLOTS = 24, 5
 #: Bins in which the texts that hold a run are counted.
 RARITY_BINS = 1 << 20
 
+#: Texts and characters whose runs a task holds at a time: signing needs many times the memory of a text.
+BLOCK_ROWS, BLOCK_CHARS = 500, 1_000_000
+
 #: Links that one task holds while they are connected.
 LINKS_IN_TASK = 200_000
 
@@ -128,18 +131,16 @@ def _signed(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]
     return digest.view(np.int64), list(keys.view(np.int64)), [row.tobytes() for row in sketch]
 
 
-def sign_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the multiset of runs, band keys and sketch of every whole text."""
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_blocks(batches, rows=BLOCK_ROWS, size=BLOCK_CHARS):
+        digest, keys, sketch = _signed(part.column(1))
+        bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, np.concatenate(keys))
+        yield pa.record_batch([part.column(0), pa.array(digest[:, 0]), pa.array(digest[:, 1]), bands, pa.array(sketch, pa.binary())], names=["doc_id", "d1", "d2", "bands", "sketch"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            for at in range(0, block.num_rows, 2_000):
-                part = block.slice(at, 2_000)
-                digest, keys, sketch = _signed(part.column(1))
-                bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, np.concatenate(keys))
-                yield pa.record_batch([part.column(0), pa.array(digest[:, 0]), pa.array(digest[:, 1]), bands, pa.array(sketch, pa.binary())], names=["doc_id", "d1", "d2", "bands", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, bands array<long>, sketch binary")
+def sign_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, digest of the multiset of runs, band keys and sketch of every whole text."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign, "doc_id long, d1 long, d2 long, bands array<long>, sketch binary")
 
 
 def weighted_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -239,10 +240,9 @@ def rarest_runs(docs: DataFrame, threshold: float) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(RARITY_BINS, np.int64)
-        for block in text_blocks(batches):
-            for at in range(0, block.num_rows, 2_000):
-                _, runs, _ = weighted_runs(block.column(1).slice(at, 2_000))
-                held += np.bincount((runs % _U(RARITY_BINS)).astype(np.int64), minlength=RARITY_BINS)
+        for part in text_blocks(batches, rows=BLOCK_ROWS, size=BLOCK_CHARS):
+            _, runs, _ = weighted_runs(part.column(1))
+            np.add.at(held, (runs % _U(RARITY_BINS)).astype(np.int64), 1)
         used = np.flatnonzero(held)
         yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(held[used])], names=["bin", "n"])
 
@@ -252,25 +252,23 @@ def rarest_runs(docs: DataFrame, threshold: float) -> DataFrame:
     rarity[counted.column(0).to_numpy()] = np.ceil(np.log2(counted.column(1).to_numpy()))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            for at in range(0, block.num_rows, 2_000):
-                part = block.slice(at, 2_000)
-                owner, runs, counts = weighted_runs(part.column(1))
-                first = np.repeat(np.cumsum(counts) - counts, counts)
-                owner, runs = np.repeat(owner, counts), np.repeat(runs, counts)
-                level = rarity[(runs % _U(RARITY_BINS)).astype(np.int64)]
-                runs = _mix(runs ^ _mix((np.arange(len(runs)) - first).astype(_U)))
-                order = np.lexsort((runs, level, owner))
-                owner, runs, level = owner[order], runs[order], level[order]
-                size = np.bincount(owner, minlength=part.num_rows)
-                place = np.arange(len(runs)) - (np.cumsum(size) - size)[owner]
-                size = size[owner]
-                left = size - place + 1e-6
-                # A run that no other text holds (level 0) cannot be shared.
-                kept = (left >= threshold * size) & (level > 0)
-                early = left >= 2 * threshold / (1 + threshold) * size
-                columns = [runs.view(np.int64), part.column(0).to_numpy()[owner], size.astype(np.int32), place.astype(np.int32), early]
-                yield pa.record_batch([pa.array(c[kept]) for c in columns], names=["run", "id", "size", "place", "early"])
+        for part in text_blocks(batches, rows=BLOCK_ROWS, size=BLOCK_CHARS):
+            owner, runs, counts = weighted_runs(part.column(1))
+            first = np.repeat(np.cumsum(counts) - counts, counts)
+            owner, runs = np.repeat(owner, counts), np.repeat(runs, counts)
+            level = rarity[(runs % _U(RARITY_BINS)).astype(np.int64)]
+            runs = _mix(runs ^ _mix((np.arange(len(runs)) - first).astype(_U)))
+            order = np.lexsort((runs, level, owner))
+            owner, runs, level = owner[order], runs[order], level[order]
+            size = np.bincount(owner, minlength=part.num_rows)
+            place = np.arange(len(runs)) - (np.cumsum(size) - size)[owner]
+            size = size[owner]
+            left = size - place + 1e-6
+            # A run that no other text holds (level 0) cannot be shared.
+            kept = (left >= threshold * size) & (level > 0)
+            early = left >= 2 * threshold / (1 + threshold) * size
+            columns = [runs.view(np.int64), part.column(0).to_numpy()[owner], size.astype(np.int32), place.astype(np.int32), early]
+            yield pa.record_batch([pa.array(c[kept]) for c in columns], names=["run", "id", "size", "place", "early"])
 
     return docs.mapInArrow(rank, "run long, id long, size int, place int, early boolean")
 

@@ -34,7 +34,7 @@ _WORDS = re.compile(r"\w+").findall
 #: Lengths of word beginnings that are terms, and how often one must occur to count as coming back.
 STEMS = (4, 5, 6, 7)
 COMES_BACK = 3
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def _hashed(term: str) -> int:

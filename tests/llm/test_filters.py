@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def test_near_duplicates_are_linked_without_losing_any(spark):
     assert near_duplicates.group_duplicates(docs.where("false")).count() == 0
 
 
+def test_signing_holds_few_texts_at_a_time():
+    texts = pa.record_batch([pa.array(range(2_000)), pa.array([words(200, i) for i in range(2_000)])], names=["doc_id", "text"])
+    tracemalloc.start()
+    signed = sum(part.num_rows for part in near_duplicates._sign(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == 2_000
+    assert peak < 30e6  # 400,000 word runs at once take more than 60 MB
+
+
 def test_near_duplicates_are_found_among_thousands_of_form_letters(spark):
     # Made-up letters: all are 0.74 similar, and each of the last hundred is 0.81 similar to one other.
     form = words(86, 4)
