@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldsurvey.functions import folded
 from fieldsurvey.operators.locations import CLEAN_PLACE_NAMES_SQL, clean_place_names, place_spellings
+from fieldsurvey.session import materialize
 
 STREET = ["province", "town", "street"]
 
@@ -40,8 +41,8 @@ def broken_tap_clusters(visits: DataFrame, src: DataFrame, loc: DataFrame, max_g
         F.max(folded("type_of_water_source") == "tap_in_home_broken").alias("_broken"), people.alias("people")
     )
     placed = visits.where("visit_count = 1").select("source_id", "location_id").join(taps.where("_broken"), "source_id")
-    # Only sites of broken taps are parsed, but spellings are counted over all sites.
-    sites = street_addresses(clean_place_names(loc, place_spellings(loc)))
+    # Only sites of broken taps are parsed, but spellings are counted over all sites, once.
+    sites = street_addresses(clean_place_names(loc, materialize(place_spellings(loc))))
     at = placed.join(sites, "location_id").select("source_id", "people", *STREET, "number")
 
     in_order = Window.partitionBy(*STREET).orderBy("number")

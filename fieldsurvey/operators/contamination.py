@@ -88,8 +88,8 @@ def well_contamination_factors(wells: DataFrame) -> DataFrame:
     """The factors of ``tested_wells`` by importance: how far accuracy falls when wells exchange their values at random.
 
     ``accuracy`` is the share of wells judged rightly by trees fitted without
-    them, ``baseline`` that of the commoner outcome. Without wells both are
-    NULL and no factor has importance.
+    them, ``baseline`` that of the commoner outcome. Without wells there is
+    nothing to tell, so no factor is listed.
     """
     fold = F.pmod(F.xxhash64("source_id"), F.lit(FOLDS)).cast("int")
     wells = materialize(_with_counts(materialize(wells.withColumn("fold", fold))))
@@ -97,10 +97,10 @@ def well_contamination_factors(wells: DataFrame) -> DataFrame:
     n, bad = (sum(c[i] for c in counts.values()) for i in (0, 1))
     right = dict.fromkeys([None, *FACTORS], 0)
     judged = [_judged(wells, fold, n - size, bad - own, size) for fold, (size, own) in counts.items()]
+    rows = []
     if judged:
         totals = reduce(DataFrame.unionByName, judged).groupBy("factor").agg(F.sum("right").alias("right"))
         right |= {r["factor"]: r["right"] for r in totals.collect()}
-    accuracy, baseline = (right[None] / n, max(bad, n - bad) / n) if n else (None, None)
-    ranked = sorted(FACTORS, key=lambda f: right[f])
-    rows = [(f, i, (right[None] - right[f]) / max(n, 1), accuracy, baseline) for i, f in enumerate(ranked, start=1)]
+        ranked = sorted(FACTORS, key=lambda f: right[f])
+        rows = [(f, i, (right[None] - right[f]) / n, right[None] / n, max(bad, n - bad) / n) for i, f in enumerate(ranked, start=1)]
     return wells.sparkSession.createDataFrame(rows, "factor string, position int, importance double, accuracy double, baseline double")
