@@ -550,7 +550,8 @@ def copied_statements(spark: SparkSession, folder: str) -> DataFrame:
 def well_contamination_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Traits of wells by how much they tell about contamination."""
     visits, loc, src, poll = _t(spark, folder, "visits", "locations", "water_source", "well_pollution")
-    return contamination.well_contamination_factors(contamination.tested_wells(visits, loc, src, cleaning.repair_well_pollution(poll)))
+    factors = contamination.well_contamination_factors(contamination.tested_wells(visits, loc, src, cleaning.repair_well_pollution(poll)))
+    return factors.where("accuracy is not null")  # without wells there is nothing to tell
 
 
 def contaminated_wells_by_town(spark: SparkSession, folder: str) -> DataFrame:
